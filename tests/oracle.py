@@ -91,4 +91,6 @@ def assert_same(spark_df, root: str, sql: str, columns: list[str] | None = None)
 
 
 def sql_text(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    from wayfarer.plans.reference_sql import statement
+
+    return statement(name)

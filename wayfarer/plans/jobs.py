@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.functions.timefns import ts_lit
-from wayfarer.operators import ranking
-from wayfarer.operators.snapshots import latest_snapshot
-from wayfarer.session import ensure_utc
+from wayfarer.operators import itinerary, ranking, recommend, upkeep
+from wayfarer.operators.snapshots import latest_snapshot, newest_by_service
+from wayfarer.session import ensure_utc, work_dir
+from wayfarer.sources.warehouse import Timer, Warehouse, audit_row
 from wayfarer.tables import Tables
 
 
@@ -70,3 +71,126 @@ def best_routes(spark: SparkSession, root: str, as_of=None, scope: str = "next")
     """Per user, the top-ranked route of the next appointment that has routes."""
     t, now = _ctx(spark, root, as_of)
     return _best(t, now, scope)
+
+
+# ---------------------------------------------------------------- itineraries
+
+
+def first_transit_legs(spark: SparkSession, root: str) -> DataFrame:
+    """Each option's first leg under each of the four transit rules."""
+    t, _ = _ctx(spark, root)
+    return itinerary.first_transit_legs(t.route_legs).drop("to_name")
+
+
+def walking_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Total walking minutes of every route option."""
+    t, _ = _ctx(spark, root)
+    return itinerary.walking_minutes(t.route_options, t.route_legs)
+
+
+def route_modes(spark: SparkSession, root: str) -> DataFrame:
+    """Mode label, rail label and walk-only flag per option."""
+    t, _ = _ctx(spark, root)
+    return itinerary.route_modes(t.route_legs)
+
+
+def merge_rail_legs(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive rail legs collapsed into single segments."""
+    t, _ = _ctx(spark, root)
+    return itinerary.merge_rail_legs(t.route_legs)
+
+
+def itinerary_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """One compact itinerary line per option."""
+    t, _ = _ctx(spark, root)
+    return itinerary.itinerary_summaries(t.route_options, t.route_legs)
+
+
+def journey_steps(spark: SparkSession, root: str) -> DataFrame:
+    """Step-by-step directions with display names."""
+    t, _ = _ctx(spark, root)
+    return itinerary.journey_steps(t.route_legs)
+
+
+# ---------------------------------------------------------------- recommendations
+
+
+def _by_service(t: Tables, now) -> DataFrame:
+    return newest_by_service(t.bus_arrivals, now)
+
+
+def live_departures(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Next two departures of the first transit leg of each recommended route."""
+    t, now = _ctx(spark, root, as_of)
+    return recommend.live_departures(_best(t, now), t.route_legs, _by_service(t, now), now)
+
+
+def leave_now_arrivals(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Arrival time and slack when leaving now on the recommended route."""
+    t, now = _ctx(spark, root, as_of)
+    return recommend.leave_now_arrivals(_best(t, now), t.route_legs, _by_service(t, now), now)
+
+
+def rain_walk_warnings(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Warnings for long walking legs of options whose destination expects rain."""
+    t, now = _ctx(spark, root, as_of)
+    return recommend.rain_walk_warnings(_enriched(t, now), t.route_legs)
+
+
+def route_disruptions(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Active heavy alerts matched to the options whose rail lines they affect."""
+    t, now = _ctx(spark, root, as_of)
+    return recommend.route_disruptions(t.route_legs, ranking.active_alerts(t.train_alerts, now))
+
+
+def alternatives_by_duration(spark: SparkSession, root: str, as_of=None, k: int | None = None) -> DataFrame:
+    """Each next appointment's other options by planned duration."""
+    t, now = _ctx(spark, root, as_of)
+    return recommend.alternatives_by_duration(_best(t, now), _enriched(t, now, future_only=True), k)
+
+
+def alternatives_by_arrival(spark: SparkSession, root: str, as_of=None, k: int | None = 3) -> DataFrame:
+    """Each next appointment's other options by duration plus the first bus wait."""
+    t, now = _ctx(spark, root, as_of)
+    return recommend.alternatives_by_arrival(_best(t, now), _enriched(t, now, future_only=True), t.route_legs,
+                                             _by_service(t, now), k)
+
+
+def route_notes(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Ordered human notes for each alternative of each next appointment."""
+    t, now = _ctx(spark, root, as_of)
+    by_service = _by_service(t, now)
+    alts = recommend.alternatives_by_arrival(_best(t, now), _enriched(t, now, future_only=True), t.route_legs,
+                                             by_service, 3)
+    dis = recommend.route_disruptions(t.route_legs, ranking.active_alerts(t.train_alerts, now))
+    return recommend.route_notes(alts, t.route_legs, by_service, dis)
+
+
+def _recommendation_rows(t: Tables, now) -> DataFrame:
+    best = _best(t, now)
+    warnings = recommend.rain_walk_warnings(_enriched(t, now, future_only=True), t.route_legs)
+    dis = recommend.route_disruptions(t.route_legs, ranking.active_alerts(t.train_alerts, now))
+    return recommend.recommendations(best, t.route_legs, warnings, dis, now)
+
+
+def build_recommendations(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """One recommendation per user's next appointment, upserted by event_id into the
+    warehouse's recommendations table, with an audit row for the stage."""
+    t, now = _ctx(spark, root, as_of)
+    wh = Warehouse(spark, warehouse or work_dir(spark, "warehouse"))
+    with Timer() as tm:
+        rows = wh.write("recommendations_batch", _recommendation_rows(t, now))
+        stored = upkeep.upsert(wh.read("recommendations"), rows, ["event_id"])
+        wh.write("recommendations", stored)
+        n = rows.count()
+    wh.append("pipeline_runs", audit_row(spark, "transform", n, tm.ms, "success" if n else "error",
+                                         None if n else "no route rows"))
+    return rows
+
+
+def recommendation_documents(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """One nested document per appointment with routes: header, recommended route, alternatives."""
+    t, now = _ctx(spark, root, as_of)
+    ranked = ranking.with_reason(_enriched(t, now))
+    wx = ranking.latest_weather_by_event(t.calendar_events, t.weather_forecast, now)
+    return recommend.recommendation_documents(ranked, t.calendar_events, t.route_legs, _by_service(t, now), wx)

@@ -1,0 +1,23 @@
+"""DuckDB statements of what some jobs return, used to test the Spark plans.
+
+Each ``sql/{name}.sql`` states one job's result over the stored tables,
+registered as views under their table names.  A statement may use another
+one as a subquery by writing ``{{other_name}}``.
+"""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+SQL_DIR = Path(__file__).resolve().parent / "sql"
+_REF = re.compile(r"\{\{(\w+)\}\}")
+
+
+def statement(name: str) -> str:
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    return _REF.sub(lambda m: "(" + statement(m.group(1)) + ")", text)
+
+
+def names() -> list[str]:
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
