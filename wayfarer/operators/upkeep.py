@@ -46,18 +46,27 @@ def newest_per_key(df: DataFrame, keys: list[str], order_by: list[Column]) -> Da
 def upsert(current: DataFrame, updates: DataFrame, keys: list[str], order_by: list[Column] | None = None) -> DataFrame:
     """Insert-or-replace by key; the last write wins.
 
-    ``updates`` are first reduced to one row per key (by ``order_by``, newest
-    first), stored rows whose key is updated are replaced, and exact repeated
-    stored rows are reduced to one.  Replaying the same updates is a no-op.
+    Stored and new rows are unioned and reduced to one row per key in a
+    single map-side-combined aggregation: new rows beat stored ones, and among
+    new rows the largest ``order_by`` (e.g. the newest landing) wins.  Exact
+    repeated stored rows collapse into one, and replaying the same updates is
+    a no-op.  ``order_by`` columns must be timestamps or numbers.
     """
     cols = current.columns
-    upd = updates.select(*cols)
-    if order_by:
-        upd = newest_per_key(upd, keys, order_by)
-    else:
-        upd = upd.dropDuplicates(keys)
-    kept = current.join(upd.select(*keys), on=keys, how="left_anti").dropDuplicates()
-    return kept.unionByName(upd)
+    others = [c for c in cols if c not in keys]
+    order_by = order_by or []
+    n = len(order_by)
+    cur = current.select(*cols, F.struct(F.lit(0).alias("p"), *[F.lit(None).cast("double").alias(f"o{i}") for i in range(n)])
+                         .alias("_ord"))
+    upd = updates.select(*cols, F.struct(F.lit(1).alias("p"), *[o.cast("double").alias(f"o{i}") for i, o in enumerate(order_by)])
+                         .alias("_ord"))
+    u = cur.unionByName(upd)
+    # The row's own values end the ordering so that equal keys resolve deterministically.
+    order = F.struct("_ord", *[F.col(c) for c in others]) if others else F.col("_ord")
+    g = u.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("_r")) if others else u.select(*keys).distinct()
+    if not others:
+        return g.select(*cols)
+    return g.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others]).select(*cols)
 
 
 def merge_columns(current: DataFrame, updates: DataFrame, keys: list[str], columns: list[str],

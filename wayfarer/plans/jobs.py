@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.functions.timefns import ts_lit
-from wayfarer.operators import itinerary, ranking, recommend, upkeep
+from wayfarer.functions.timefns import local_date, ts_lit
+from wayfarer.operators import itinerary, places, ranking, recommend, upkeep
 from wayfarer.operators.snapshots import latest_snapshot, newest_by_service
 from wayfarer.session import ensure_utc, work_dir
+from wayfarer.sources import feeds
 from wayfarer.sources.warehouse import Timer, Warehouse, audit_row
 from wayfarer.tables import Tables
 
@@ -194,3 +195,250 @@ def recommendation_documents(spark: SparkSession, root: str, as_of=None) -> Data
     ranked = ranking.with_reason(_enriched(t, now))
     wx = ranking.latest_weather_by_event(t.calendar_events, t.weather_forecast, now)
     return recommend.recommendation_documents(ranked, t.calendar_events, t.route_legs, _by_service(t, now), wx)
+
+
+# ---------------------------------------------------------------- feeds
+
+
+def _wh(spark: SparkSession, warehouse: str | None) -> Warehouse:
+    return Warehouse(spark, warehouse or work_dir(spark, "warehouse"))
+
+
+def _opt_lit(as_of):
+    return None if as_of is None else ts_lit(as_of)
+
+
+def _calendar_upsert(t: Tables, now, feed_clock):
+    """New calendar rows (geocoded, with weather area) and the stored table before the upsert."""
+    items = feeds.calendar_items(t.payloads, feed_clock)
+    stored = t.calendar_events
+    answers = feeds.geocode_answers(t.payloads, feed_clock)
+    reuse = (items.join(stored.filter(F.col("dest_lat").isNotNull() & F.col("dest_lng").isNotNull())
+                        .select("event_id", "location_raw", "dest_lat", "dest_lng"),
+                        on=["event_id", "location_raw"], how="inner"))
+    misses = items.join(reuse.select("event_id"), on="event_id", how="left_anti")
+    loc = places.geocode(misses.select(F.col("location_raw").alias("address")), answers)
+    direct = (misses.join(loc.filter(F.col("lat").isNotNull()).select(F.col("address").alias("location_raw"), "lat", "lng"),
+                          on="location_raw", how="inner")
+              .withColumnRenamed("lat", "dest_lat").withColumnRenamed("lng", "dest_lng"))
+    rest = misses.join(direct.select("event_id"), on="event_id", how="left_anti")
+    work = places.geocode(t.users.select(F.col("work_address").alias("address")), answers).filter(F.col("lat").isNotNull())
+    via_work = (rest.drop("location_raw")
+                .join(t.users.select("user_id", F.col("work_address").alias("location_raw")), on="user_id", how="inner")
+                .join(work.select(F.col("address").alias("location_raw"), F.col("lat").alias("dest_lat"),
+                                  F.col("lng").alias("dest_lng")), on="location_raw", how="inner"))
+    cols = ["event_id", "user_id", "title", "start_time", "location_raw", "dest_lat", "dest_lng", "fetched_at"]
+    located = reuse.select(*cols).unionByName(direct.select(*cols)).unionByName(via_work.select(*cols))
+    areas = places.assign_weather_areas(located, feeds.weather_areas(t.payloads, feed_clock))
+    new = located.join(areas.select("event_id", "nearest_weather_area"), on="event_id", how="left").select(
+        "event_id", "user_id", "title", "start_time", "location_raw", "dest_lat", "dest_lng", "nearest_weather_area",
+        F.col("fetched_at").alias("ingested_at"))
+    return new, stored
+
+
+def ingest_calendar_events(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Landed calendar responses geocoded and upserted into the appointment table."""
+    t, now = _ctx(spark, root, as_of)
+    wh = _wh(spark, warehouse)
+    with Timer() as tm:
+        new, stored = _calendar_upsert(t, now, _opt_lit(as_of))
+        new = wh.write("calendar_events_batch", new)
+        out = wh.write("calendar_events", upkeep.upsert(stored, new, ["event_id"]))
+        n = new.count()
+    wh.append("pipeline_runs", audit_row(spark, "calendar", n, tm.ms, "success" if n else "error",
+                                         None if n else "no events"))
+    return out
+
+
+def ingest_route_options(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Landed itineraries replace each refreshed event's option set."""
+    t, _ = _ctx(spark, root, as_of)
+    wh = _wh(spark, warehouse)
+    with Timer() as tm:
+        new = wh.write("route_options_batch", feeds.load_route_options(t.payloads, _opt_lit(as_of)))
+        refreshed = new.select("event_id").distinct()
+        out = wh.write("route_options", upkeep.replace_children(t.route_options, new, "event_id", refreshed))
+        n = new.count()
+    wh.append("pipeline_runs", audit_row(spark, "routes", n, tm.ms, "success" if n else "error",
+                                         None if n else "no itineraries"))
+    return out
+
+
+def ingest_route_legs(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Landed itinerary legs replace the stored legs of every refreshed event."""
+    t, _ = _ctx(spark, root, as_of)
+    wh = _wh(spark, warehouse)
+    clock = _opt_lit(as_of)
+    new_legs = feeds.load_route_legs(t.payloads, clock)
+    refreshed = feeds.refreshed_route_events(t.payloads, clock)
+    stale_opts = (t.route_options.join(refreshed, on="event_id", how="left_semi").select("option_id")
+                  .unionByName(new_legs.select("option_id")).distinct())
+    kept = t.route_legs.join(stale_opts, on="option_id", how="left_anti")
+    return wh.write("route_legs", kept.unionByName(new_legs.select(*kept.columns)))
+
+
+def ingest_bus_arrivals(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Landed arrival polls upserted into the arrival history, one row per key."""
+    t, _ = _ctx(spark, root, as_of)
+    wh = _wh(spark, warehouse)
+    with Timer() as tm:
+        new = feeds.load_bus_arrivals(t.payloads, _opt_lit(as_of))
+        out = wh.write("bus_arrivals", upkeep.upsert(t.bus_arrivals, new, ["bus_stop_code", "service_no", "fetched_at"],
+                                                     [F.col("landed_at")]))
+        n = new.select("bus_stop_code", "service_no", "fetched_at").distinct().count()
+    wh.append("pipeline_runs", audit_row(spark, "bus_arrivals", n, tm.ms, "success"))
+    return out
+
+
+def ingest_train_alerts(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Landed alert polls upserted by alert id, with severity."""
+    t, _ = _ctx(spark, root, as_of)
+    wh = _wh(spark, warehouse)
+    with Timer() as tm:
+        new = feeds.load_train_alerts(t.payloads, _opt_lit(as_of))
+        out = wh.write("train_alerts", upkeep.upsert(t.train_alerts, new, ["alert_id"],
+                                                     [F.col("pos"), F.col("fetched_at"), F.col("landed_at")]))
+        n = new.select("alert_id").distinct().count()
+    wh.append("pipeline_runs", audit_row(spark, "train_alerts", n, tm.ms, "success"))
+    return out
+
+
+def ingest_weather_forecasts(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Landed forecasts upserted on (area, valid_start, fetched_at), keeping every poll."""
+    t, _ = _ctx(spark, root, as_of)
+    wh = _wh(spark, warehouse)
+    with Timer() as tm:
+        new = feeds.load_weather(t.payloads, _opt_lit(as_of))
+        out = wh.write("weather_forecast", upkeep.upsert(t.weather_forecast, new, ["area", "valid_start", "fetched_at"],
+                                                         [F.col("landed_at")]))
+        n = new.select("area", "valid_start", "fetched_at").distinct().count()
+    wh.append("pipeline_runs", audit_row(spark, "weather", n, tm.ms, "success" if n else "error",
+                                         None if n else "no items"))
+    return out
+
+
+def clean_stop_catalog(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """One clean row per bus stop, written as a table."""
+    t, _ = _ctx(spark, root)
+    return _wh(spark, warehouse).write("bus_stops_clean", feeds.clean_stop_catalog(t.bus_stops))
+
+
+def detect_origins(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Every user's trip origin from the newest usable position fix."""
+    t, now = _ctx(spark, root, as_of)
+    return feeds.detect_origins(t.users, t.payloads, now)
+
+
+def daily_steps(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Steps per user and local day from landed wearable samples."""
+    t, now = _ctx(spark, root, as_of)
+    return feeds.daily_steps(t.payloads, now)
+
+
+# ---------------------------------------------------------------- places
+
+
+def address_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Every address text expanded into its ordered search terms."""
+    t, _ = _ctx(spark, root)
+    texts = places.user_addresses(t.users).unionByName(
+        t.calendar_events.select(F.col("location_raw").alias("address")))
+    return places.address_candidates(texts.filter(F.col("address").isNotNull()).distinct())
+
+
+def geocode_addresses(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Each home and work address resolved from landed geocoder responses."""
+    t, now = _ctx(spark, root, as_of)
+    return places.geocode(places.user_addresses(t.users), feeds.geocode_answers(t.payloads, now))
+
+
+def assign_weather_areas(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Each appointment's nearest forecast area."""
+    t, now = _ctx(spark, root, as_of)
+    return places.assign_weather_areas(t.calendar_events, feeds.weather_areas(t.payloads, now))
+
+
+def next_events(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Each user's next usable appointment."""
+    t, now = _ctx(spark, root, as_of)
+    return places.next_events(t.calendar_events, now)
+
+
+def _origins(t: Tables, now) -> DataFrame:
+    return feeds.detect_origins(t.users, t.payloads, now)
+
+
+def default_destinations(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Default commute for users without a usable upcoming appointment."""
+    t, now = _ctx(spark, root, as_of)
+    resolved = places.geocode(places.user_addresses(t.users), feeds.geocode_answers(t.payloads, now))
+    return places.default_destinations(t.users, places.next_events(t.calendar_events, now), resolved,
+                                       _origins(t, now), as_of)
+
+
+def purge_stale_events(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Remove future appointments other than each user's active one, with their options and legs."""
+    t, now = _ctx(spark, root, as_of)
+    wh = _wh(spark, warehouse)
+    stale = wh.write("stale_events", places.stale_events(t.calendar_events, places.next_events(t.calendar_events, now), now))
+    counts = places.purge_counts(stale, t.route_options, t.route_legs)
+    out = wh.write("purge_report", counts)
+    events = wh.write("calendar_events", t.calendar_events.join(stale.select("event_id"), on="event_id", how="left_anti"))
+    options = wh.write("route_options", t.route_options.join(stale.select("event_id"), on="event_id", how="left_anti"))
+    wh.write("route_legs", t.route_legs.join(options.select("option_id"), on="option_id", how="left_semi"))
+    del events
+    return out
+
+
+def destination_shifts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Appointments whose destination moved more than 50 m in the newly landed calendar batch."""
+    t, now = _ctx(spark, root, as_of)
+    new, stored = _calendar_upsert(t, now, _opt_lit(as_of))
+    return places.destination_shifts(stored, new)
+
+
+def _points(t: Tables, now) -> DataFrame:
+    return _origins(t, now).select("user_id", F.col("origin_lat").alias("p_lat"), F.col("origin_lng").alias("p_lng"))
+
+
+def _stops(t: Tables) -> DataFrame:
+    return places.searchable_stops(feeds.clean_stop_catalog(t.bus_stops))
+
+
+def nearest_stops(spark: SparkSession, root: str, as_of=None, k: int = 5) -> DataFrame:
+    """The five nearest bus stops to every user's origin."""
+    t, now = _ctx(spark, root, as_of)
+    return places.nearest_stops(_points(t, now), _stops(t), k)
+
+
+def first_live_stop(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per user, the nearest candidate stop whose arrival service answered."""
+    t, now = _ctx(spark, root, as_of)
+    cand = places.nearest_stops(_points(t, now), _stops(t), 5)
+    p = t.payloads.filter((F.col("feed") == "bus_arrivals") & (F.col("fetched_at") <= now))
+    resp = feeds.newest(p.select("user_id", F.col("request_key").alias("bus_stop_code"), "fetched_at", "landed_at",
+                                 "http_status"), ["user_id", "bus_stop_code"])
+    return places.first_live_stop(cand, resp.select("user_id", "bus_stop_code", "http_status"))
+
+
+def match_stop_names(spark: SparkSession, root: str) -> DataFrame:
+    """Stop names of bus legs matched to catalogue stop codes."""
+    t, _ = _ctx(spark, root)
+    return places.match_stop_names(t.route_legs.filter(F.col("mode") == "BUS"), t.bus_stops)
+
+
+def walk_alternatives(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Walking offered instead of the recommended route."""
+    t, now = _ctx(spark, root, as_of)
+    return places.walk_alternatives(_best(t, now), t.calendar_events, _origins(t, now), itinerary.route_modes(t.route_legs))
+
+
+def fitness_context(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Today's step progress and recovery band for every offered walk."""
+    t, now = _ctx(spark, root, as_of)
+    walks = places.walk_alternatives(_best(t, now), t.calendar_events, _origins(t, now),
+                                     itinerary.route_modes(t.route_legs))
+    today = local_date(now)
+    steps = feeds.daily_steps(t.payloads, now).filter(F.col("day") == today)
+    rec = feeds.recovery_scores(t.payloads, today, now)
+    return places.fitness_context(walks, steps, rec)
