@@ -132,7 +132,7 @@ def nearest_minute_join(left: DataFrame, right: DataFrame, keys: list[str], left
     order = F.struct(F.unix_micros(F.col(right_ts)).alias("_u"), *[F.col(c) for c in tie_cols])
     # Earliest row per key and minute: the only candidate that can win in its minute.
     first_in_minute = (rm.groupBy(*keys, "_m").agg(F.min_by(F.struct(*right_cols), order).alias("_x"))
-                       .select(*keys, "_m", *[F.col(f"_x.{c}").alias(c) for c in right_cols]))
+                       .select(*keys, "_m", *[F.col(f"_x.{c}").alias(c) for c in right_cols if c not in keys]))
     lm = left.withColumn("_lm", F.floor(F.unix_seconds(F.col(left_ts)) / 60).cast("long"))
     cols_m = right_cols + ["_m"]
     back = asof_join(lm, first_in_minute, keys, left_id, F.col("_lm"), F.col("_m"), cols_m,

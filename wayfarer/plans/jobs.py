@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.functions.timefns import local_date, ts_lit
-from wayfarer.operators import itinerary, places, ranking, recommend, upkeep
+from wayfarer.ml import features as mlf
+from wayfarer.ml import models
+from wayfarer.operators import itinerary, outcomes, places, ranking, recommend, upkeep
 from wayfarer.operators.snapshots import latest_snapshot, newest_by_service
 from wayfarer.session import ensure_utc, work_dir
 from wayfarer.sources import feeds
@@ -442,3 +444,224 @@ def fitness_context(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     steps = feeds.daily_steps(t.payloads, now).filter(F.col("day") == today)
     rec = feeds.recovery_scores(t.payloads, today, now)
     return places.fitness_context(walks, steps, rec)
+
+
+# ---------------------------------------------------------------- outcomes
+
+
+def asof_bus_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Per prediction with a boarding stop, the last snapshot at or before the appointment start."""
+    t, _ = _ctx(spark, root)
+    return outcomes.asof_bus_snapshots(outcomes.boarding_trips(t.predictions, t.calendar_events), t.bus_arrivals)
+
+
+def nearest_bus_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Per prediction with a boarding stop, the snapshot nearest in time to the start."""
+    t, _ = _ctx(spark, root)
+    return outcomes.nearest_bus_snapshots(outcomes.boarding_trips(t.predictions, t.calendar_events), t.bus_arrivals)
+
+
+def disruptions_during_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Heavy alerts on each rail trip's line during the trip."""
+    t, _ = _ctx(spark, root)
+    trips = outcomes.rail_trips(t.predictions, t.calendar_events, t.route_options, t.route_legs)
+    return outcomes.disruptions_during_trip(trips, t.train_alerts)
+
+
+def backfill_crowds(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Missing crowd levels of past trips filled from the nearest snapshot; predictions rewritten."""
+    t, now = _ctx(spark, root, as_of)
+    wh = _wh(spark, warehouse)
+    out = wh.write("crowd_backfill", outcomes.backfill_crowds(t.predictions, t.calendar_events, t.bus_arrivals, now))
+    wh.write("predictions", upkeep.merge_columns(t.predictions, out.select("prediction_id", "actual_crowd"),
+                                                 ["prediction_id"], ["actual_crowd"], insert=False))
+    return out
+
+
+def backfill_durations(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Missing actual minutes of past appointments filled by first transit mode; predictions rewritten."""
+    t, now = _ctx(spark, root, as_of)
+    wh = _wh(spark, warehouse)
+    out = wh.write("duration_backfill", outcomes.backfill_durations(
+        t.predictions, t.calendar_events, t.route_options, t.route_legs, t.bus_arrivals, t.train_alerts, now))
+    wh.write("predictions", upkeep.merge_columns(t.predictions, out.select("prediction_id", "actual_min"),
+                                                 ["prediction_id"], ["actual_min"], insert=False))
+    return out
+
+
+def evaluate_predictions(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Seven-day error and crowd accuracy; stamps mae_7day on the window rows and audits the run."""
+    t, now = _ctx(spark, root, as_of)
+    wh = _wh(spark, warehouse)
+    with Timer() as tm:
+        result = wh.write("evaluation", outcomes.evaluate(t.predictions, now))
+        rows = result.collect()
+    if rows:
+        mae = rows[0]["mae"]
+        stamp = outcomes.evaluation_window(t.predictions, now).select("prediction_id", F.lit(mae).alias("mae_7day"))
+        wh.write("predictions", upkeep.merge_columns(t.predictions, stamp, ["prediction_id"], ["mae_7day"], insert=False))
+        wh.append("pipeline_runs", audit_row(spark, "model_evaluate", rows[0]["n_labelled"], tm.ms, "success",
+                                             f"mae={mae:.2f}"))
+    else:
+        wh.append("pipeline_runs", audit_row(spark, "model_evaluate", 0, tm.ms, "skipped", "fewer than 7 labelled rows"))
+    return result
+
+
+def event_predictions(spark: SparkSession, root: str, event_id: str | None = None,
+                      prediction_id: str | None = None) -> DataFrame:
+    """Predicted and actual outcomes per option, ordered by planned duration."""
+    t, _ = _ctx(spark, root)
+    return outcomes.event_predictions(t.predictions, t.route_options, event_id, prediction_id)
+
+
+# ---------------------------------------------------------------- models
+
+
+def _scoring_inputs(t: Tables, now) -> DataFrame:
+    names = places.match_stop_names(t.route_legs.filter(F.col("mode") == "BUS"), t.bus_stops)
+    wx = ranking.latest_weather_by_event(t.calendar_events, t.weather_forecast, now)
+    return mlf.scoring_inputs(t.route_options, t.calendar_events, t.route_legs, _by_service(t, now), names, wx, now)
+
+
+def scoring_inputs(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Model inputs for every option of every future appointment."""
+    t, now = _ctx(spark, root, as_of)
+    return _scoring_inputs(t, now).drop("start_time")
+
+
+def duration_features(spark: SparkSession, root: str, as_of=None, week_start: str = "monday") -> DataFrame:
+    """The eleven ordered journey-time features per scored option."""
+    t, now = _ctx(spark, root, as_of)
+    return mlf.duration_features(_scoring_inputs(t, now), week_start)
+
+
+def _crowd_features(t: Tables, now, week_start: str = "monday") -> DataFrame:
+    recs = _recommendation_rows(t, now).select("event_id", "leave_by")
+    return mlf.crowd_features(_scoring_inputs(t, now), recs, week_start)
+
+
+def crowd_features(spark: SparkSession, root: str, as_of=None, week_start: str = "monday") -> DataFrame:
+    """The ten ordered crowd features per scored option."""
+    t, now = _ctx(spark, root, as_of)
+    return _crowd_features(t, now, week_start)
+
+
+def duration_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled journey-time rows with features as of each appointment start."""
+    t, _ = _ctx(spark, root)
+    return mlf.duration_training_set(t.predictions, t.calendar_events, t.route_options, t.bus_arrivals, t.weather_forecast)
+
+
+def crowd_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled crowd rows with their crowd features."""
+    t, _ = _ctx(spark, root)
+    return mlf.crowd_training_set(t.predictions, t.calendar_events, t.route_options, t.bus_arrivals, t.weather_forecast)
+
+
+def cold_start_durations(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Rule-based journey-time labels for unlabelled trips."""
+    t, now = _ctx(spark, root, as_of)
+    return mlf.cold_start_durations(mlf.duration_features(_scoring_inputs(t, now)))
+
+
+def cold_start_crowds(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Stand-in crowd labels drawn from rule-chosen priors."""
+    t, now = _ctx(spark, root, as_of)
+    return mlf.cold_start_crowds(_crowd_features(t, now))
+
+
+def _blend(t: Tables, now, n: int = 500) -> DataFrame:
+    observed = mlf.duration_training_set(t.predictions, t.calendar_events, t.route_options, t.bus_arrivals,
+                                         t.weather_forecast)
+    feats = mlf.duration_features(_scoring_inputs(t, now))
+    return mlf.blend_training_rows(observed, feats, mlf.cold_start_durations(feats), n)
+
+
+def blend_training_rows(spark: SparkSession, root: str, as_of=None, n: int = 500) -> DataFrame:
+    """Observed journey-time rows plus a fixed number of cold-start rows."""
+    t, now = _ctx(spark, root, as_of)
+    return _blend(t, now, n)
+
+
+def _crowd_rows(t: Tables, now, n: int = 500) -> DataFrame:
+    observed = mlf.crowd_training_set(t.predictions, t.calendar_events, t.route_options, t.bus_arrivals,
+                                      t.weather_forecast)
+    feats = _crowd_features(t, now)
+    cold = (mlf.cold_start_crowds(feats).join(feats.select("option_id", "features"), on="option_id")
+            .withColumn("_h", F.xxhash64("option_id", F.lit(43))).orderBy("_h", "option_id").limit(n)
+            .select(F.col("option_id").alias("prediction_id"), "features", F.col("label").cast("double").alias("label")))
+    return observed.unionByName(cold)
+
+
+def _model_dir(spark: SparkSession, model_dir: str | None) -> str:
+    return model_dir or work_dir(spark, "models")
+
+
+def train_duration_model(spark: SparkSession, root: str, as_of=None, model_dir: str | None = None) -> DataFrame:
+    """Fit and save the journey-time forest; report normalised feature importances."""
+    t, now = _ctx(spark, root, as_of)
+    d = _model_dir(spark, model_dir)
+    wh = Warehouse(spark, d)
+    rows = wh.write("duration_training_rows", _blend(t, now))
+    model = models.fit_duration_model(rows)
+    models.save(model, f"{d}/{models.DURATION_MODEL}")
+    return models.feature_importances(spark, model)
+
+
+def train_crowd_model(spark: SparkSession, root: str, as_of=None, model_dir: str | None = None) -> DataFrame:
+    """Fit and save the crowd forest; report training rows and recall per class."""
+    t, now = _ctx(spark, root, as_of)
+    d = _model_dir(spark, model_dir)
+    wh = Warehouse(spark, d)
+    rows = wh.write("crowd_training_rows", _crowd_rows(t, now))
+    model = models.fit_crowd_model(rows)
+    models.save(model, f"{d}/{models.CROWD_MODEL}")
+    return models.crowd_training_report(model, rows)
+
+
+def _models_exist(spark: SparkSession, d: str) -> bool:
+    wh = Warehouse(spark, d)
+    fs, P = wh._fs, wh._Path
+    return all(fs.exists(P(f"{d}/{m}/metadata")) for m in (models.DURATION_MODEL, models.CROWD_MODEL))
+
+
+def _score(spark: SparkSession, t: Tables, now, d: str) -> DataFrame:
+    inputs = _scoring_inputs(t, now)
+    dur = models.predict_minutes(models.load(f"{d}/{models.DURATION_MODEL}"), mlf.duration_features(inputs))
+    recs = _recommendation_rows(t, now).select("event_id", "leave_by")
+    crowd = models.predict_crowd(models.load(f"{d}/{models.CROWD_MODEL}"), mlf.crowd_features(inputs, recs))
+    base = inputs.select("option_id", "event_id", "boarding_stop_code", "alighting_stop_code", "transit_service_no")
+    j = base.join(dur, on="option_id").join(crowd, on="option_id")
+    return j.select(F.concat("option_id", F.lit("_pred")).alias("prediction_id"), "event_id", "option_id", "predicted_min",
+                    "predicted_crowd", F.lit(models.MODEL_VERSION).alias("model_version"), now.alias("predicted_at"),
+                    "boarding_stop_code", "alighting_stop_code", "transit_service_no")
+
+
+PREDICT_COLUMNS = ["event_id", "option_id", "predicted_min", "predicted_crowd", "model_version", "predicted_at",
+                   "boarding_stop_code", "alighting_stop_code", "transit_service_no"]
+
+
+def predict_journeys(spark: SparkSession, root: str, as_of=None, model_dir: str | None = None,
+                     warehouse: str | None = None) -> DataFrame:
+    """Score future options with the saved models and merge them into predictions, keeping actuals.
+
+    With no ``model_dir`` the two models are first trained into a fresh folder.
+    Nothing is scored when either saved model is missing.
+    """
+    t, now = _ctx(spark, root, as_of)
+    if model_dir is None:
+        model_dir = _model_dir(spark, None)
+        train_duration_model(spark, root, as_of, model_dir)
+        train_crowd_model(spark, root, as_of, model_dir)
+    wh = _wh(spark, warehouse)
+    if not _models_exist(spark, model_dir):
+        wh.append("pipeline_runs", audit_row(spark, "model_predict", 0, 0, "skipped", "models missing"))
+        return spark.createDataFrame([], "prediction_id string, event_id string, option_id string, predicted_min int, "
+                                         "predicted_crowd string, model_version string, predicted_at timestamp, "
+                                         "boarding_stop_code string, alighting_stop_code string, transit_service_no string")
+    with Timer() as tm:
+        scored = wh.write("scored", _score(spark, t, now, model_dir))
+        wh.write("predictions", upkeep.merge_columns(t.predictions, scored, ["prediction_id"], PREDICT_COLUMNS, insert=True))
+        n = scored.count()
+    wh.append("pipeline_runs", audit_row(spark, "model_predict", n, tm.ms, "success"))
+    return scored
