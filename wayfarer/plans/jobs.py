@@ -8,10 +8,12 @@ feed rows fetched later are invisible, so history can be replayed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayfarer.functions.timefns import local_date, ts_lit
+from wayfarer.functions.timefns import local_date, ts_lit, utc_date
 from wayfarer.ml import features as mlf
 from wayfarer.ml import models
 from wayfarer.operators import itinerary, outcomes, places, ranking, recommend, upkeep
@@ -19,7 +21,7 @@ from wayfarer.operators.snapshots import latest_snapshot, newest_by_service
 from wayfarer.session import ensure_utc, work_dir
 from wayfarer.sources import feeds
 from wayfarer.sources.warehouse import Timer, Warehouse, audit_row
-from wayfarer.tables import Tables
+from wayfarer.tables import PRIMARY_KEYS, SCHEMAS, Tables, table_path
 
 
 def _ctx(spark: SparkSession, root: str, as_of=None):
@@ -665,3 +667,284 @@ def predict_journeys(spark: SparkSession, root: str, as_of=None, model_dir: str
         n = scored.count()
     wh.append("pipeline_runs", audit_row(spark, "model_predict", n, tm.ms, "success"))
     return scored
+
+
+# ---------------------------------------------------------------- table upkeep
+
+
+FEED_SOURCES = ["calendar", "routes", "bus_arrivals", "train_alerts", "weather"]
+
+
+def _feed_counts(t: Tables, now, clock) -> dict:
+    """Per source, a thunk counting the new rows its ingest job derives from the batch."""
+    return {
+        "calendar": lambda: _calendar_upsert(t, now, clock)[0].count(),
+        "routes": lambda: feeds.load_route_options(t.payloads, clock).count(),
+        "bus_arrivals": lambda: feeds.load_bus_arrivals(t.payloads, clock).select(
+            "bus_stop_code", "service_no", "fetched_at").distinct().count(),
+        "train_alerts": lambda: feeds.load_train_alerts(t.payloads, clock).select("alert_id").distinct().count(),
+        "weather": lambda: feeds.load_weather(t.payloads, clock).select("area", "valid_start", "fetched_at").distinct().count(),
+    }
+
+
+EMPTY_MESSAGES = {"calendar": "no events", "routes": "no itineraries", "weather": "no items"}
+
+
+def audit_feed_runs(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """One audit row per feed for the batch fetched by ``as_of``; a failing feed does not stop the others."""
+    t, now = _ctx(spark, root, as_of)
+    wh = _wh(spark, warehouse)
+    rows = []
+    for source, count in _feed_counts(t, now, ts_lit(as_of)).items():
+        with Timer() as tm:
+            try:
+                n, err = int(count()), None
+            except Exception as exc:  # a broken feed is reported, the next one still runs
+                n, err = 0, f"{type(exc).__name__}: {str(exc)[:200]}"
+        if err is not None:
+            status, msg = "error", err
+        elif n == 0 and source in EMPTY_MESSAGES:
+            status, msg = "error", EMPTY_MESSAGES[source]
+        else:
+            status, msg = "success", None
+        rows.append(audit_row(spark, source, n, tm.ms, status, msg))
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    out = wh.write("audit_batch", out)
+    wh.append("pipeline_runs", out)
+    return out
+
+
+def archive_landed_feeds(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
+    """Archive payloads by feed and UTC date, twice, and count what the archive holds per feed and date.
+
+    Rerunning a batch rewrites only that batch's own partitions, so the second
+    write leaves the archive unchanged.
+    """
+    t, _ = _ctx(spark, root)
+    path = archive or work_dir(spark, "archive")
+    archive_feed(t.payloads, path)
+    archive_feed(t.payloads, path)
+    scanned = spark.read.parquet(path)
+    return scanned.groupBy("feed", "date").agg(F.count("*").alias("rows"))
+
+
+def archive_feed(payloads: DataFrame, path: str, batch_id: str | None = None) -> None:
+    """Write a batch under ``feed=/date=/batch=``; a rerun of the same batch replaces only its partitions."""
+    if batch_id is None:
+        r = payloads.agg(F.count("*").alias("n"), F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi"),
+                         F.sum(F.xxhash64(*payloads.columns).bitwiseAND(F.lit(0xFFFFFFF))).alias("h")).collect()[0]
+        digest = hashlib.sha1(f"{r['n']}|{r['lo']}|{r['hi']}|{r['h']}".encode()).hexdigest()[:16]
+        batch_id = f"{r['n']}-{digest}"
+    (payloads.withColumn("date", utc_date(F.col("fetched_at"))).withColumn("batch", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed", "date", "batch")
+     .parquet(path))
+
+
+def recent_runs(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The newest audit rows with a health flag."""
+    t, _ = _ctx(spark, root)
+    r = t.pipeline_runs
+    top = r.orderBy(F.col("ran_at").desc_nulls_last(), F.col("run_id").desc()).limit(k)
+    w = Window.orderBy(F.col("ran_at").desc_nulls_last(), F.col("run_id").desc())
+    # The window runs over the k rows left after the limit.
+    return top.withColumn("pos", F.row_number().over(w)).select(
+        "pos", "run_id", "source", "status", "rows_upserted", "error_msg", "ran_at",
+        F.coalesce(F.col("status").isin("ok", "success"), F.lit(False)).alias("healthy"))
+
+
+REFERENCES = [
+    ("calendar_events", "user_id", "users", "user_id"),
+    ("route_options", "event_id", "calendar_events", "event_id"),
+    ("route_legs", "option_id", "route_options", "option_id"),
+    ("predictions", "event_id", "calendar_events", "event_id"),
+    ("predictions", "option_id", "route_options", "option_id"),
+]
+
+
+def key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Null or duplicate primary keys and dangling references across the stored tables."""
+    t, _ = _ctx(spark, root)
+    keys = {k: v for k, v in PRIMARY_KEYS.items() if k != "recommendations"}
+    tables = {name: getattr(t, name) for name in keys}
+    return upkeep.key_violations(tables, keys, REFERENCES)
+
+
+# Columns whose missing values default to the time of the run.
+DEFAULT_TIMESTAMPS = {
+    "calendar_events": ["ingested_at"],
+    "route_options": ["fetched_at"],
+    "route_legs": ["fetched_at"],
+    "predictions": ["predicted_at"],
+    "pipeline_runs": ["ran_at"],
+}
+CONFORMED = ["calendar_events", "route_options", "route_legs", "weather_forecast", "bus_arrivals", "train_alerts",
+             "predictions", "pipeline_runs"]
+
+
+def conform_schemas(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Rewrite stored tables in the current schemas: add missing nullable columns, cast,
+    and fill default timestamps; report what changed per table."""
+    ensure_utc(spark)
+    now = ts_lit(as_of)
+    wh = _wh(spark, warehouse)
+    out = []
+    for name in CONFORMED:
+        raw = spark.read.parquet(table_path(root, name))
+        schema = SCHEMAS[name]
+        have = {f.name: f.dataType for f in raw.schema.fields}
+        added = [f.name for f in schema.fields if f.name not in have]
+        cast = [f.name for f in schema.fields if f.name in have and have[f.name] != f.dataType]
+        fills = [c for c in DEFAULT_TIMESTAMPS.get(name, [])]
+        conformed = upkeep.conform_schema(raw, schema, {c: now for c in fills})
+        written = wh.write(name, conformed)
+        filled = (raw.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in fills if c in have]).collect()[0].asDict()
+                  if any(c in have for c in fills) else {})
+        n_filled = int(sum(filled.values())) + (written.count() * len([c for c in fills if c not in have]))
+        out.append((name, written.count(), added, cast, n_filled))
+    return spark.createDataFrame(out, "table_name string, rows long, columns_added array<string>, "
+                                      "columns_cast array<string>, timestamps_filled long")
+
+
+# ---------------------------------------------------------------- end-to-end runs
+
+
+def _learn(spark: SparkSession, t: Tables, now, as_of, wh: Warehouse, model_dir: str) -> list[tuple]:
+    """Train, score, backfill and evaluate in that order, each step reading the previous one's table."""
+    stages = []
+    with Timer() as tm:
+        rows = wh.write("duration_training_rows", _blend(t, now))
+        models.save(models.fit_duration_model(rows), f"{model_dir}/{models.DURATION_MODEL}")
+        crows = wh.write("crowd_training_rows", _crowd_rows(t, now))
+        models.save(models.fit_crowd_model(crows), f"{model_dir}/{models.CROWD_MODEL}")
+    stages.append(("train", rows.count() + crows.count(), tm.ms))
+    with Timer() as tm:
+        scored = wh.write("scored", _score(spark, t, now, model_dir))
+        preds = wh.write("predictions", upkeep.merge_columns(t.predictions, scored, ["prediction_id"], PREDICT_COLUMNS))
+    stages.append(("predict", scored.count(), tm.ms))
+    t = t.replaced(predictions=preds)
+    with Timer() as tm:
+        bd = wh.write("duration_backfill", outcomes.backfill_durations(
+            t.predictions, t.calendar_events, t.route_options, t.route_legs, t.bus_arrivals, t.train_alerts, now))
+        preds = wh.write("predictions", upkeep.merge_columns(t.predictions, bd.select("prediction_id", "actual_min"),
+                                                             ["prediction_id"], ["actual_min"], insert=False))
+        t = t.replaced(predictions=preds)
+        bc = wh.write("crowd_backfill", outcomes.backfill_crowds(t.predictions, t.calendar_events, t.bus_arrivals, now))
+        preds = wh.write("predictions", upkeep.merge_columns(t.predictions, bc.select("prediction_id", "actual_crowd"),
+                                                             ["prediction_id"], ["actual_crowd"], insert=False))
+        t = t.replaced(predictions=preds)
+    stages.append(("backfill", bd.filter("filled").count() + bc.filter("filled").count(), tm.ms))
+    with Timer() as tm:
+        ev = outcomes.evaluate(t.predictions, now).collect()
+        if ev:
+            stamp = outcomes.evaluation_window(t.predictions, now).select("prediction_id", F.lit(ev[0]["mae"]).alias("mae_7day"))
+            wh.write("predictions", upkeep.merge_columns(t.predictions, stamp, ["prediction_id"], ["mae_7day"], insert=False))
+    stages.append(("evaluate", ev[0]["n_labelled"] if ev else 0, tm.ms))
+    for name, n, ms in stages:
+        wh.append("pipeline_runs", audit_row(spark, f"model_{name}", n, ms, "success"))
+    return stages
+
+
+def learn_cycle(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Train both models, score future options, backfill outcomes and evaluate; one row per stage."""
+    t, now = _ctx(spark, root, as_of)
+    wh = _wh(spark, warehouse)
+    stages = _learn(spark, t, now, as_of, wh, f"{wh.root}/models")
+    return spark.createDataFrame([(i + 1, n, r, ms) for i, (n, r, ms) in enumerate(stages)],
+                                 "step int, stage string, rows long, duration_ms long")
+
+
+def commute_batch_run(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """The scheduled batch: ingest every feed, purge stale appointments, recommend, then learn.
+
+    Each stage writes its tables to the warehouse and the next stage reads
+    them back, so a lost executor recomputes at most one stage.  Returns the
+    audit rows of the run.
+    """
+    t, now = _ctx(spark, root, as_of)
+    wh = _wh(spark, warehouse)
+    clock = ts_lit(as_of)
+    stage = []
+
+    def run(source, fn):
+        with Timer() as tm:
+            try:
+                n, status, msg = fn(), "success", None
+            except Exception as exc:  # one failing feed must not stop the others
+                n, status, msg = 0, "error", f"{type(exc).__name__}: {str(exc)[:200]}"
+        stage.append(audit_row(spark, source, n, tm.ms, status, msg))
+
+    def calendar():
+        new, stored = _calendar_upsert(t, now, clock)
+        ev = wh.write("calendar_events", upkeep.upsert(stored, new, ["event_id"]))
+        return new.count() if ev is not None else 0
+
+    run("calendar", calendar)
+    t1 = t.replaced(calendar_events=wh.read("calendar_events")) if wh.exists("calendar_events") else t
+
+    def routes():
+        new = feeds.load_route_options(t1.payloads, clock)
+        refreshed = feeds.refreshed_route_events(t1.payloads, clock)
+        opts = wh.write("route_options", upkeep.replace_children(t1.route_options, new, "event_id", refreshed))
+        new_legs = feeds.load_route_legs(t1.payloads, clock)
+        stale = (t1.route_options.join(refreshed, on="event_id", how="left_semi").select("option_id")
+                 .unionByName(new_legs.select("option_id")).distinct())
+        kept = t1.route_legs.join(stale, on="option_id", how="left_anti")
+        wh.write("route_legs", kept.unionByName(new_legs.select(*kept.columns)).join(
+            opts.select("option_id"), on="option_id", how="left_semi"))
+        return new.count()
+
+    def arrivals():
+        new = feeds.load_bus_arrivals(t1.payloads, clock)
+        wh.write("bus_arrivals", upkeep.upsert(t1.bus_arrivals, new, ["bus_stop_code", "service_no", "fetched_at"],
+                                               [F.col("landed_at")]))
+        return new.count()
+
+    def alerts():
+        new = feeds.load_train_alerts(t1.payloads, clock)
+        wh.write("train_alerts", upkeep.upsert(t1.train_alerts, new, ["alert_id"],
+                                               [F.col("pos"), F.col("fetched_at"), F.col("landed_at")]))
+        return new.count()
+
+    def weather():
+        new = feeds.load_weather(t1.payloads, clock)
+        wh.write("weather_forecast", upkeep.upsert(t1.weather_forecast, new, ["area", "valid_start", "fetched_at"],
+                                                   [F.col("landed_at")]))
+        return new.count()
+
+    for source, fn in [("routes", routes), ("bus_arrivals", arrivals), ("train_alerts", alerts), ("weather", weather)]:
+        run(source, fn)
+    fresh = {n: wh.read(n) for n in ["route_options", "route_legs", "bus_arrivals", "train_alerts", "weather_forecast"]
+             if wh.exists(n)}
+    t2 = t1.replaced(**fresh)
+
+    def purge():
+        stale = wh.write("stale_events", places.stale_events(t2.calendar_events, places.next_events(t2.calendar_events, now), now))
+        ev = wh.write("calendar_events", t2.calendar_events.join(stale, on="event_id", how="left_anti"))
+        op = wh.write("route_options", t2.route_options.join(stale, on="event_id", how="left_anti"))
+        wh.write("route_legs", t2.route_legs.join(op.select("option_id"), on="option_id", how="left_semi"))
+        del ev
+        return stale.count()
+
+    run("purge", purge)
+    t3 = t2.replaced(calendar_events=wh.read("calendar_events"), route_options=wh.read("route_options"),
+                     route_legs=wh.read("route_legs"))
+
+    def recommend_stage():
+        rows = wh.write("recommendations_batch", _recommendation_rows(t3, now))
+        wh.write("recommendations", upkeep.upsert(wh.read("recommendations"), rows, ["event_id"]))
+        return rows.count()
+
+    run("transform", recommend_stage)
+
+    def learn():
+        return sum(n for _, n, _ in _learn(spark, t3, now, as_of, wh, f"{wh.root}/models"))
+
+    run("model", learn)
+    out = stage[0]
+    for r in stage[1:]:
+        out = out.unionByName(r)
+    out = wh.write("batch_audit", out)
+    wh.append("pipeline_runs", out)
+    return out

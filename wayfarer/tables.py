@@ -102,12 +102,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class Tables:
     """Lazy accessor for the stored tables under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
         self.spark, self.root = spark, root
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(overrides or {})
+
+    def replaced(self, **tables: DataFrame) -> "Tables":
+        """The same folder with some tables replaced, e.g. by freshly written versions."""
+        return Tables(self.spark, self.root, {**self._cache, **tables})
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name in ("spark", "root"):
+        if name.startswith("_") or name in ("spark", "root", "replaced"):
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
