@@ -12,6 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wayfarer.functions.timefns import local_date, ts_lit, utc_date
 from wayfarer.ml import features as mlf
@@ -20,6 +21,8 @@ from wayfarer.operators import itinerary, outcomes, places, ranking, recommend,
 from wayfarer.operators.snapshots import latest_snapshot, newest_by_service
 from wayfarer.session import ensure_utc, work_dir
 from wayfarer.sources import feeds
+from wayfarer.streaming import feeds as sfeeds
+from wayfarer.streaming import tracking
 from wayfarer.sources.warehouse import Timer, Warehouse, audit_row
 from wayfarer.tables import PRIMARY_KEYS, SCHEMAS, Tables, table_path
 
@@ -948,3 +951,109 @@ def commute_batch_run(spark: SparkSession, root: str, as_of=None, warehouse: str
     out = wh.write("batch_audit", out)
     wh.append("pipeline_runs", out)
     return out
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _replay_stream(spark: SparkSession, t: Tables, parse, base: DataFrame, keys, order, log_schema, purpose: str,
+                   waves: int = 4) -> DataFrame:
+    """Land the payload history in waves and keep a table current with a restarted stream.
+
+    The stream runs after the first half of the waves has landed, stops, and is
+    started again from its checkpoint after the rest has landed; a third run
+    with nothing new must change nothing.
+    """
+    d = work_dir(spark, purpose)
+    landing, log, ckpt = f"{d}/landing", f"{d}/log", f"{d}/checkpoint"
+    parts = sfeeds.landing_waves(t.payloads, waves)
+    half = max(1, waves // 2)
+    for w in parts[:half]:
+        sfeeds.land(w, landing)
+    sfeeds.stream_feed(spark, landing, log, ckpt, parse)
+    for w in parts[half:]:
+        sfeeds.land(w, landing)
+    sfeeds.stream_feed(spark, landing, log, ckpt, parse)
+    sfeeds.stream_feed(spark, landing, log, ckpt, parse)
+    return sfeeds.current_table(spark, base, log, keys, order, log_schema)
+
+
+def stream_bus_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """The arrival table kept current by a checkpointed stream over landed payloads."""
+    t, _ = _ctx(spark, root)
+    schema = T.StructType(SCHEMAS["bus_arrivals"].fields + [T.StructField("landed_at", T.TimestampType())])
+    return _replay_stream(spark, t, lambda df: feeds.load_bus_arrivals(df), t.bus_arrivals,
+                          ["bus_stop_code", "service_no", "fetched_at"], [F.col("landed_at")], schema, "stream-arrivals")
+
+
+def stream_train_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The alert table kept current by a checkpointed stream over landed payloads."""
+    t, _ = _ctx(spark, root)
+    schema = T.StructType(SCHEMAS["train_alerts"].fields + [T.StructField("landed_at", T.TimestampType()),
+                                                            T.StructField("pos", T.IntegerType())])
+    return _replay_stream(spark, t, lambda df: feeds.load_train_alerts(df), t.train_alerts, ["alert_id"],
+                          [F.col("pos"), F.col("fetched_at"), F.col("landed_at")], schema, "stream-alerts")
+
+
+def event_changes(spark: SparkSession, root: str) -> DataFrame:
+    """A change row whenever a tracked user's appointment key appears, changes or disappears."""
+    t, _ = _ctx(spark, root)
+    return tracking.event_changes(t.observations)
+
+
+def stable_events(spark: SparkSession, root: str, checks: int = 5) -> DataFrame:
+    """Appointments confirmed on their sixth consecutive check."""
+    t, _ = _ctx(spark, root)
+    return tracking.stable_events(t.observations, checks)
+
+
+def trip_phases(spark: SparkSession, root: str) -> DataFrame:
+    """Every tracking tick with the user's trip phase and the refresh flag."""
+    t, _ = _ctx(spark, root)
+    return tracking.trip_phases(t.observations)
+
+
+def live_recommendations(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Recommendations recomputed only for appointments whose routes or weather changed.
+
+    Route and weather payloads are streamed in landing order; each micro-batch
+    names the changed appointments, their new itineraries replace the stored
+    ones, and only those appointments are re-ranked and re-recommended.
+    Returns every recommendation row written, with its micro-batch and cause.
+    """
+    t, now = _ctx(spark, root, as_of)
+    d = work_dir(spark, "live")
+    landing, out_dir, ckpt = f"{d}/landing", f"{d}/recommendations", f"{d}/checkpoint"
+    for w in sfeeds.landing_waves(t.payloads.filter(F.col("feed").isin("routes", "weather")), 4):
+        sfeeds.land(w, landing)
+    src = spark.readStream.schema(SCHEMAS["payloads"]).option("maxFilesPerTrigger", 1).parquet(landing)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        changed = (batch.filter(F.col("feed").isin("routes", "weather") & (F.col("http_status") == 200)
+                                & F.col("event_id").isNotNull())
+                   .groupBy("event_id").agg(F.when(F.bool_or(F.col("feed") == "routes"), F.lit("routes"))
+                                            .otherwise(F.lit("weather")).alias("cause")))
+        new_opts = feeds.load_route_options(batch)
+        refreshed = new_opts.select("event_id").distinct()
+        opts = upkeep.replace_children(t.route_options, new_opts, "event_id", refreshed)
+        new_legs = feeds.load_route_legs(batch)
+        stale = t.route_options.join(refreshed, on="event_id", how="left_semi").select("option_id").unionByName(
+            new_legs.select("option_id")).distinct()
+        legs = t.route_legs.join(stale, on="option_id", how="left_anti").unionByName(new_legs.select(*t.route_legs.columns))
+        events = t.calendar_events.join(changed, on="event_id", how="left_semi")
+        t2 = t.replaced(route_options=opts.join(changed, on="event_id", how="left_semi"), route_legs=legs,
+                        calendar_events=events)
+        rows = recommend.recommendations(
+            ranking.best_routes(ranking.with_reason(_enriched(t2, now)), now, "all"), t2.route_legs,
+            recommend.rain_walk_warnings(_enriched(t2, now), t2.route_legs),
+            recommend.route_disruptions(t2.route_legs, ranking.active_alerts(t2.train_alerts, now)), now)
+        (rows.join(changed, on="event_id", how="inner").withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}"))
+
+    q = src.writeStream.foreachBatch(sink).option("checkpointLocation", ckpt).trigger(availableNow=True).start()
+    q.awaitTermination()
+    try:
+        return spark.read.parquet(out_dir).drop("batch")
+    except Exception:  # no payload changed any appointment
+        return spark.createDataFrame([], T.StructType(SCHEMAS["recommendations"].fields + [
+            T.StructField("cause", T.StringType()), T.StructField("batch_id", T.IntegerType())]))
