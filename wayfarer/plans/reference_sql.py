@@ -2,7 +2,8 @@
 
 Each ``sql/{name}.sql`` states one job's result over the stored tables,
 registered as views under their table names.  A statement may use another
-one as a subquery by writing ``{{other_name}}``.
+one as a subquery by writing ``{{other_name}}``; names starting with ``_``
+are shared subqueries rather than job results.
 """
 
 from __future__ import annotations
@@ -20,4 +21,5 @@ def statement(name: str) -> str:
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    """Statements of job results; files starting with '_' are shared subqueries."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))

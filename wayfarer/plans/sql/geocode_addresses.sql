@@ -1,21 +1,14 @@
 -- Home and work addresses resolved by the first search term whose top hit is in the service area.
-WITH ans AS (
+WITH addr_input AS (SELECT home_address AS address FROM users UNION ALL SELECT work_address FROM users),
+ans AS (
   SELECT request_key AS term, body,
          row_number() OVER (PARTITION BY request_key ORDER BY fetched_at DESC, landed_at DESC) AS rn
   FROM payloads WHERE feed = 'geocode' AND http_status = 200 AND request_key IS NOT NULL
     AND fetched_at <= TIMESTAMPTZ '2025-03-30 00:00:00+00'
-), hit AS (
+), geo_answers AS (
   SELECT term,
-         TRY_CAST(trim(json_extract_string(body, '$.results[0].LATITUDE')) AS DOUBLE) AS lat,
-         TRY_CAST(trim(json_extract_string(body, '$.results[0].LONGITUDE')) AS DOUBLE) AS lng
-  FROM ans WHERE rn = 1 AND json_valid(body)
-), c AS (
-  SELECT * FROM {{address_candidates}}
-  WHERE address IN (SELECT home_address FROM users UNION SELECT work_address FROM users)
-), r AS (
-  SELECT c.address, hit.lat, hit.lng, c.term, row_number() OVER (PARTITION BY c.address ORDER BY c.priority) AS rn
-  FROM c JOIN hit ON hit.term = c.term
-  WHERE hit.lat BETWEEN 1.15 AND 1.47 AND hit.lng BETWEEN 103.6 AND 104.1
+         CASE WHEN json_valid(body) THEN TRY_CAST(trim(json_extract_string(body, '$.results[0].LATITUDE')) AS DOUBLE) END AS lat,
+         CASE WHEN json_valid(body) THEN TRY_CAST(trim(json_extract_string(body, '$.results[0].LONGITUDE')) AS DOUBLE) END AS lng
+  FROM ans WHERE rn = 1
 )
-SELECT a.address, r.lat, r.lng, r.term
-FROM (SELECT DISTINCT address FROM c) a LEFT JOIN r ON r.address = a.address AND r.rn = 1
+SELECT * FROM {{_geocode}}

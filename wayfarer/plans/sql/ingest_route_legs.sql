@@ -1,5 +1,5 @@
 -- Route legs after replacing the legs of every refreshed appointment.
-WITH it AS (SELECT * FROM {{route_itineraries}}),
+WITH it AS (SELECT * FROM {{_route_itineraries}}),
 l AS (
   SELECT event_id, n, fetched_at, j, legs[j] AS leg
   FROM (SELECT *, json_extract(it, '$.legs[*]') AS legs FROM it), LATERAL (SELECT unnest(generate_series(1, len(legs))) AS j)

@@ -1,5 +1,5 @@
 -- Route options after replacing the option set of every refreshed appointment.
-WITH it AS (SELECT * FROM {{route_itineraries}}),
+WITH it AS (SELECT * FROM {{_route_itineraries}}),
 new AS (
   SELECT event_id || '_ROUTE_' || n AS option_id, event_id,
          coalesce(round_even(TRY_CAST(json_extract(it, '$.duration') AS DOUBLE) / 60, 0), 0)::INTEGER AS total_duration_min,
