@@ -1,5 +1,5 @@
--- One row per stop code cut at its first '.', from its first catalogue row.
-SELECT split_part(BusStopCode, '.', 1) AS BusStopCode,
-       arg_min(Description, catalog_pos) AS Description, arg_min(Latitude, catalog_pos) AS Latitude,
-       arg_min(Longitude, catalog_pos) AS Longitude, min(catalog_pos) AS catalog_pos
-FROM bus_stops GROUP BY 1
+-- One row per stop code cut at its first '.', copied from its first catalogue row (nulls included).
+SELECT BusStopCode, Description, Latitude, Longitude, catalog_pos FROM (
+  SELECT split_part(BusStopCode, '.', 1) AS BusStopCode, Description, Latitude, Longitude, catalog_pos,
+         row_number() OVER (PARTITION BY split_part(BusStopCode, '.', 1) ORDER BY catalog_pos) AS rn
+  FROM bus_stops) WHERE rn = 1
