@@ -7,11 +7,11 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from wayfarer.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from wayfarer.session import build_session
+
     s = build_session("local[4]", shuffle_partitions=8, app="wayfarer-tests")
     if not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wayfarer-test-ckpt-"))
