@@ -66,57 +66,71 @@ def asof_join(left: DataFrame, right: DataFrame, keys: list[str], left_id: str,
 
     ``backward``: the newest right row with time <= the left time (inclusive).
     ``forward``: the oldest right row with time > the left time (strict).
+    ``both``: both answers from the same two passes.
     ``left_t`` and ``right_t`` are integer time columns (e.g. epoch micros).
-    ``right_order`` adds tie-breakers: a larger value wins backward, a smaller forward.
-    Null keys never match; there is no tolerance.  Returns (left_id, _r) where
-    ``_r`` is a struct of ``right_cols`` (null without a match).
+    ``right_order`` adds tie-breakers among right rows of equal time: a larger
+    value wins backward, a smaller one forward.  Null keys never match; there
+    is no tolerance.  Returns (left_id, _r), or (left_id, _rb, _rf) for
+    ``both``, where each is a struct of ``right_cols`` (null without a match).
     """
     right_order = right_order or []
     ro_names = [f"_o{i}" for i in range(len(right_order))]
     lt, rt = _prep(left, right, keys, left_id, left_t, right_t, right_cols,
                    [o.alias(n) for o, n in zip(right_order, ro_names)], bucket)
-    backward = direction == "backward"
+    want_b, want_f = direction in ("backward", "both"), direction in ("forward", "both")
+    r_type, id_type = rt.schema["_r"].dataType, lt.schema["_lid"].dataType
 
-    # Pass 1: inside the left row's own bucket.
+    # Pass 1: inside the left row's own bucket.  At equal times right rows sort
+    # first, which makes the backward frame inclusive and the forward one strict.
     l1 = lt.select(*keys, "_b", "_t", F.lit(1).alias("_tag"), *[F.lit(None).alias(n) for n in ro_names],
-                   "_lid", F.lit(None).cast(rt.schema["_r"].dataType).alias("_r"))
-    r1 = rt.select(*keys, "_b", "_t", F.lit(0).alias("_tag"), *ro_names,
-                   F.lit(None).cast(lt.schema["_lid"].dataType).alias("_lid"), "_r")
+                   "_lid", F.lit(None).cast(r_type).alias("_r"))
+    r1 = rt.select(*keys, "_b", "_t", F.lit(0).alias("_tag"), *ro_names, F.lit(None).cast(id_type).alias("_lid"), "_r")
     u = l1.unionByName(r1)
-    if backward:
-        w = (Window.partitionBy(*keys, "_b").orderBy("_t", "_tag", *ro_names)
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        same = F.last("_r", ignorenulls=True).over(w)
+    w = Window.partitionBy(*keys, "_b").orderBy("_t", "_tag", *ro_names)
+    cols = []
+    if want_b:
+        cols.append(F.last("_r", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_sb"))
+    if want_f:
+        if ro_names:
+            wf = Window.partitionBy(*keys, "_b").orderBy("_t", "_tag", *[F.col(n).desc() for n in ro_names])
+        else:
+            wf = w
+        cols.append(F.first("_r", ignorenulls=True).over(wf.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("_sf"))
+    p1 = u.select(*keys, "_b", "_tag", "_lid", *cols).filter("_tag = 1").drop("_tag")
+
+    # Pass 2: carry in from other buckets through one summary row per key and
+    # bucket; range frames on the bucket number exclude the row's own bucket.
+    aggs = []
+    if want_b:
+        aggs.append(F.max_by("_r", F.struct("_t", *ro_names)).alias("_cb"))
+    if want_f:
+        aggs.append(F.min_by("_r", F.struct("_t", *[-F.col(n) for n in ro_names])).alias("_cf"))
+    summ = rt.groupBy(*keys, "_b").agg(*aggs)
+    need_cond = None
+    if want_b:
+        need_cond = F.col("_sb").isNull()
+    if want_f:
+        need_cond = F.col("_sf").isNull() if need_cond is None else (need_cond | F.col("_sf").isNull())
+    need = p1.filter(need_cond)
+    summ_cols = [c for c in ("_cb", "_cf") if c in summ.columns]
+    l2 = need.select(*keys, "_b", F.lit(1).alias("_tag"), "_lid", *[F.lit(None).cast(r_type).alias(c) for c in summ_cols])
+    r2 = summ.select(*keys, "_b", F.lit(0).alias("_tag"), F.lit(None).cast(id_type).alias("_lid"), *summ_cols)
+    w2 = Window.partitionBy(*keys).orderBy("_b")
+    carry = []
+    if want_b:
+        carry.append(F.last("_cb", ignorenulls=True).over(w2.rangeBetween(Window.unboundedPreceding, -1)).alias("_kb"))
+    if want_f:
+        carry.append(F.first("_cf", ignorenulls=True).over(w2.rangeBetween(1, Window.unboundedFollowing)).alias("_kf"))
+    p2 = l2.unionByName(r2).select("_tag", "_lid", *carry).filter("_tag = 1").drop("_tag")
+    j = p1.join(p2, on="_lid", how="left")
+    out = [F.col("_lid").alias(left_id)]
+    if direction == "both":
+        out += [F.coalesce("_sb", "_kb").alias("_rb"), F.coalesce("_sf", "_kf").alias("_rf")]
+    elif want_b:
+        out.append(F.coalesce("_sb", "_kb").alias("_r"))
     else:
-        w = (Window.partitionBy(*keys, "_b").orderBy("_t", "_tag", *[F.col(n).desc() for n in ro_names])
-             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-        same = F.first("_r", ignorenulls=True).over(w)
-    p1 = u.withColumn("_same", same).filter("_tag = 1").select(*keys, "_b", "_lid", "_same")
-
-    # Pass 2: carry in from other buckets via one summary row per key and bucket.
-    sort_key = F.struct("_t", *ro_names)
-    if backward:
-        summ = rt.groupBy(*keys, "_b").agg(F.max_by("_r", sort_key).alias("_r"))
-    else:
-        summ = rt.groupBy(*keys, "_b").agg(F.min_by("_r", F.struct("_t", *[-F.col(n) for n in ro_names])).alias("_r"))
-    need = p1.filter(F.col("_same").isNull())
-    if backward:
-        # Summaries of earlier buckets only: at equal bucket the left row sorts first.
-        l2 = need.select(*keys, "_b", F.lit(0).alias("_tag"), "_lid", F.lit(None).cast(summ.schema["_r"].dataType).alias("_r"))
-        r2 = summ.select(*keys, "_b", F.lit(1).alias("_tag"), F.lit(None).cast(need.schema["_lid"].dataType).alias("_lid"), "_r")
-        w2 = (Window.partitionBy(*keys).orderBy("_b", "_tag").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        carry = F.last("_r", ignorenulls=True).over(w2)
-        tag_left = 0
-    else:
-        l2 = need.select(*keys, "_b", F.lit(1).alias("_tag"), "_lid", F.lit(None).cast(summ.schema["_r"].dataType).alias("_r"))
-        r2 = summ.select(*keys, "_b", F.lit(0).alias("_tag"), F.lit(None).cast(need.schema["_lid"].dataType).alias("_lid"), "_r")
-        w2 = (Window.partitionBy(*keys).orderBy("_b", "_tag").rowsBetween(Window.currentRow, Window.unboundedFollowing))
-        carry = F.first("_r", ignorenulls=True).over(w2)
-        tag_left = 1
-    p2 = (l2.unionByName(r2).withColumn("_carry", carry).filter(F.col("_tag") == tag_left)
-          .select("_lid", "_carry"))
-    out = p1.join(p2, on="_lid", how="left").select("_lid", F.coalesce("_same", "_carry").alias("_r"))
-    return out.withColumnRenamed("_lid", left_id)
+        out.append(F.coalesce("_sf", "_kf").alias("_r"))
+    return j.select(*out)
 
 
 def nearest_minute_join(left: DataFrame, right: DataFrame, keys: list[str], left_id: str, left_ts: str,
@@ -135,13 +149,9 @@ def nearest_minute_join(left: DataFrame, right: DataFrame, keys: list[str], left
                        .select(*keys, "_m", *[F.col(f"_x.{c}").alias(c) for c in right_cols if c not in keys]))
     lm = left.withColumn("_lm", F.floor(F.unix_seconds(F.col(left_ts)) / 60).cast("long"))
     cols_m = right_cols + ["_m"]
-    back = asof_join(lm, first_in_minute, keys, left_id, F.col("_lm"), F.col("_m"), cols_m,
-                     direction="backward", bucket=1440)
-    fwd = asof_join(lm, first_in_minute, keys, left_id, F.col("_lm"), F.col("_m"), cols_m,
-                    direction="forward", bucket=1440)
-    j = (lm.select(left_id, "_lm")
-         .join(back.withColumnRenamed("_r", "_rb"), on=left_id, how="left")
-         .join(fwd.withColumnRenamed("_r", "_rf"), on=left_id, how="left"))
+    both = asof_join(lm, first_in_minute, keys, left_id, F.col("_lm"), F.col("_m"), cols_m,
+                     direction="both", bucket=1440)
+    j = lm.select(left_id, "_lm").join(both, on=left_id, how="left")
     db = F.col("_lm") - F.col("_rb._m")
     df_ = F.col("_rf._m") - F.col("_lm")
     use_back = F.col("_rb").isNotNull() & (F.col("_rf").isNull() | (db <= df_))

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -118,24 +119,6 @@ class TripState:
     checks: int = 0
 
 
-def _ts(v) -> float | None:
-    if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return pd.Timestamp(v).timestamp()
-
-
-def _key_text(event_id, lat, lng) -> str | None:
-    if event_id is None or (isinstance(event_id, float) and pd.isna(event_id)):
-        return None
-    return f"{event_id}|{lat:.4f}|{lng:.4f}" if lat is not None and lng is not None and not pd.isna(lat) and not pd.isna(lng) \
-        else f"{event_id}|None|None"
-
-
 def step(state: TripState, t: float, key: str | None, leave_by: float | None, start: float | None,
          arrival: float | None) -> tuple[TripState, bool]:
     """Apply one tick to a user's state: rules left to right, at most one phase change.
@@ -216,17 +199,44 @@ STATE_FIELDS = [("phase", T.StringType()), ("candidate", T.StringType()), ("coun
 STATE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in STATE_FIELDS])
 
 
+def _epoch_seconds(col: pd.Series) -> np.ndarray:
+    """Seconds since the epoch as floats, NaN for missing values (vectorised)."""
+    v = col.to_numpy()
+    if v.dtype.kind != "M":
+        v = pd.to_datetime(col, utc=True).dt.tz_localize(None).to_numpy()
+    out = v.astype("datetime64[us]").astype("int64") / 1e6
+    out[np.isnat(v)] = np.nan
+    return out
+
+
+def _keys(pdf: pd.DataFrame) -> list:
+    def fmt(x):
+        return "None" if x is None or x != x else f"{x:.4f}"
+
+    return [None if e is None or e != e else f"{e}|{fmt(a)}|{fmt(o)}"
+            for e, a, o in zip(pdf["event_id"].tolist(), pdf["dest_lat"].tolist(), pdf["dest_lng"].tolist())]
+
+
 def run_ticks(user_id, pdf: pd.DataFrame, state: TripState, last_t: float | None = None):
-    """Apply a user's ticks in time order; ticks not newer than ``last_t`` are dropped as late."""
-    pdf = pdf.sort_values("observed_at")
+    """Apply a user's ticks in time order; ticks not newer than ``last_t`` are dropped as late.
+
+    Columns are converted once per group; only the state transition itself
+    runs per tick.
+    """
+    pdf = pdf.sort_values("observed_at", kind="stable").reset_index(drop=True)
+    t_arr = _epoch_seconds(pdf["observed_at"])
+    lb, st, ea = (_epoch_seconds(pdf[c]) for c in ("leave_by", "start_time", "estimated_arrival"))
+    keys = _keys(pdf)
+    obs_at, events = pdf["observed_at"].tolist(), pdf["event_id"].tolist()
+    nan = lambda v: None if v != v else float(v)
     rows = []
-    for r in pdf.itertuples(index=False):
-        t = _ts(r.observed_at)
+    for i in range(len(pdf)):
+        t = float(t_arr[i])
         if last_t is not None and t <= last_t:
             continue
-        key = _key_text(r.event_id, r.dest_lat, r.dest_lng)
-        state, refresh = step(state, t, key, _ts(r.leave_by), _ts(r.start_time), _ts(r.estimated_arrival))
-        rows.append((user_id, r.observed_at, r.event_id, state.phase, refresh))
+        state, refresh = step(state, t, keys[i], nan(lb[i]), nan(st[i]), nan(ea[i]))
+        ev = events[i]
+        rows.append((user_id, obs_at[i], None if ev is None or ev != ev else ev, state.phase, refresh))
         last_t = t
     return rows, state, last_t
 
