@@ -53,6 +53,10 @@ def _prep(left: DataFrame, right: DataFrame, keys: list[str], left_id: str, left
         cond = F.col(k).isNotNull()
         not_null = cond if not_null is None else (not_null & cond)
     r = right if not_null is None else right.filter(not_null)
+    # Only right rows whose key some left row asks for take part: for a few
+    # thousand trips this prunes most of a large snapshot table before it is
+    # shuffled into the window.
+    r = r.join(lt.select(*keys).distinct(), on=keys, how="left_semi")
     order = [right_t.alias("_t")] + [o for o in right_order]
     rt = r.select(*[F.col(k) for k in keys], *order, F.struct(*[F.col(c) for c in right_cols]).alias("_r"))
     rt = rt.withColumn("_b", F.floor(F.col("_t") / bucket))
@@ -142,7 +146,9 @@ def nearest_minute_join(left: DataFrame, right: DataFrame, keys: list[str], left
     ``tie_cols``.  Returns (left_id, _r, minutes_apart).
     """
     tie_cols = tie_cols or []
-    rm = right.withColumn("_m", F.floor(F.unix_seconds(F.col(right_ts)) / 60).cast("long"))
+    asked = left.select(*keys).filter(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)).distinct()
+    rm = (right.join(asked, on=keys, how="left_semi")
+          .withColumn("_m", F.floor(F.unix_seconds(F.col(right_ts)) / 60).cast("long")))
     order = F.struct(F.unix_micros(F.col(right_ts)).alias("_u"), *[F.col(c) for c in tie_cols])
     # Earliest row per key and minute: the only candidate that can win in its minute.
     first_in_minute = (rm.groupBy(*keys, "_m").agg(F.min_by(F.struct(*right_cols), order).alias("_x"))
