@@ -122,3 +122,12 @@ def test_trip_phase_stream_equals_batch(spark):
     assert streamed == batch
     phases = {r[3] for r in batch}
     assert {"EVENT_DETECTED_BURST", "WATCHING", "LEAVE_WINDOW", "IN_TRANSIT", "ARRIVAL_VERIFY"} <= phases
+
+
+def test_trip_phase_job_replays_weekly_and_equals_batch(spark, sf001):
+    from wayfarer.plans import jobs
+    from wayfarer.tables import Tables
+
+    job = sorted(map(tuple, jobs.trip_phases(spark, sf001).collect()))
+    batch = sorted(map(tuple, tracking.trip_phases(Tables(spark, sf001).observations).collect()))
+    assert job == batch

@@ -102,8 +102,11 @@ def asof_join(left: DataFrame, right: DataFrame, keys: list[str], left_id: str,
         cols.append(F.first("_r", ignorenulls=True).over(wf.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("_sf"))
     p1 = u.select(*keys, "_b", "_tag", "_lid", *cols).filter("_tag = 1").drop("_tag")
 
-    # Pass 2: carry in from other buckets through one summary row per key and
-    # bucket; range frames on the bucket number exclude the row's own bucket.
+    # Pass 2: carry in from other buckets.  The carry is computed on a grid of
+    # one row per (key, bucket) -- the right side's per-bucket summaries plus
+    # the buckets left rows ask about -- so the window holds one row per day
+    # of a key, however many snapshots or left rows that key has; left rows
+    # then pick their carry up with an equi-join on (key, bucket).
     aggs = []
     if want_b:
         aggs.append(F.max_by("_r", F.struct("_t", *ro_names)).alias("_cb"))
@@ -117,15 +120,19 @@ def asof_join(left: DataFrame, right: DataFrame, keys: list[str], left_id: str,
         need_cond = F.col("_sf").isNull() if need_cond is None else (need_cond | F.col("_sf").isNull())
     need = p1.filter(need_cond)
     summ_cols = [c for c in ("_cb", "_cf") if c in summ.columns]
-    l2 = need.select(*keys, "_b", F.lit(1).alias("_tag"), "_lid", *[F.lit(None).cast(r_type).alias(c) for c in summ_cols])
-    r2 = summ.select(*keys, "_b", F.lit(0).alias("_tag"), F.lit(None).cast(id_type).alias("_lid"), *summ_cols)
+    asked = need.select(*keys, "_b").distinct()
+    grid = summ.withColumn("_ask", F.lit(False)).unionByName(
+        asked.select(*keys, "_b", *[F.lit(None).cast(r_type).alias(c) for c in summ_cols], F.lit(True).alias("_ask")))
     w2 = Window.partitionBy(*keys).orderBy("_b")
     carry = []
     if want_b:
         carry.append(F.last("_cb", ignorenulls=True).over(w2.rangeBetween(Window.unboundedPreceding, -1)).alias("_kb"))
     if want_f:
         carry.append(F.first("_cf", ignorenulls=True).over(w2.rangeBetween(1, Window.unboundedFollowing)).alias("_kf"))
-    p2 = l2.unionByName(r2).select("_tag", "_lid", *carry).filter("_tag = 1").drop("_tag")
+    # Range frames skip the row's own bucket, so an asked row gets the same carry
+    # as a summary row of its bucket; keeping only asked rows leaves one per (key, bucket).
+    carried = grid.select(*keys, "_b", "_ask", *carry).filter("_ask").drop("_ask")
+    p2 = need.select(*keys, "_b", "_lid").join(carried, on=[*keys, "_b"], how="inner").drop(*keys, "_b")
     j = p1.join(p2, on="_lid", how="left")
     out = [F.col("_lid").alias(left_id)]
     if direction == "both":

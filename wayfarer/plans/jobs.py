@@ -1007,10 +1007,22 @@ def stable_events(spark: SparkSession, root: str, checks: int = 5) -> DataFrame:
     return tracking.stable_events(t.observations, checks)
 
 
-def trip_phases(spark: SparkSession, root: str) -> DataFrame:
-    """Every tracking tick with the user's trip phase and the refresh flag."""
+def trip_phases(spark: SparkSession, root: str, period_days: int = 7) -> DataFrame:
+    """Every tracking tick with the user's trip phase and the refresh flag.
+
+    The ticks are replayed through the stateful stream one period (a week by
+    default) per micro-batch, so a user's state carries across periods while
+    no task holds more than one period of one user's ticks.
+    """
     t, _ = _ctx(spark, root)
-    return tracking.trip_phases(t.observations)
+    d = work_dir(spark, "trip-phases")
+    landing, out, ckpt = f"{d}/landing", f"{d}/phases", f"{d}/checkpoint"
+    tracking.land_by_period(t.observations, landing, period_days)
+    src = spark.readStream.schema(SCHEMAS["observations"]).option("maxFilesPerTrigger", 1).parquet(landing)
+    q = (tracking.trip_phases_stream(src, watermark=f"{period_days} days").writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.schema(tracking.PHASE_SCHEMA).parquet(out)
 
 
 def live_recommendations(spark: SparkSession, root: str, as_of=None) -> DataFrame:

@@ -258,6 +258,22 @@ def trip_phases(obs: DataFrame) -> DataFrame:
     return ticks.groupBy("user_id").applyInPandas(per_user, PHASE_SCHEMA)
 
 
+def land_by_period(obs: DataFrame, landing: str, days: int = 7) -> int:
+    """Write ticks into ``landing`` as one file per period of ``days`` UTC days, in period order.
+
+    Returns the number of periods.  Each period is its own write, so file
+    times follow the periods and a file-source stream with one file per
+    trigger replays the history period by period.  A task then holds at most
+    one period of one user's ticks, which the tick rate bounds.
+    """
+    period = F.floor(F.unix_seconds("observed_at") / (86400 * days))
+    periods = [r[0] for r in obs.select(period.alias("p")).distinct().orderBy("p").collect()]
+    for p in periods:
+        (obs.filter(period == p).repartition(1).sortWithinPartitions("user_id", "observed_at")
+         .write.mode("append").parquet(landing))
+    return len(periods)
+
+
 def trip_phases_stream(tick_stream: DataFrame, watermark: str = "10 minutes") -> DataFrame:
     """Streaming trip phases: per-user state carried across micro-batches.
 
