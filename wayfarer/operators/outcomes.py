@@ -204,3 +204,18 @@ def event_predictions(predictions: DataFrame, options: DataFrame, event_id: str
     return j.withColumn("pos", F.row_number().over(w)).select(
         "event_id", "pos", "prediction_id", "option_id", "total_duration_min", "predicted_min", "actual_min",
         "predicted_crowd", "actual_crowd", "model_version", "mae_7day", "predicted_at")
+
+
+def prediction_error_by_mode(predictions: DataFrame, legs: DataFrame, as_of: Column, days: int = 7) -> DataFrame:
+    """Seven-day journey-time error per first transit mode of the predicted option.
+
+    Labelled rows of the evaluation window, grouped by the mode of the option's
+    first BUS/MRT/LRT leg ('NONE' without one): rows, MAE, mean signed error
+    (positive when journeys took longer than predicted).
+    """
+    lab = evaluation_window(predictions, as_of, days).filter(F.col("actual_min").isNotNull())
+    fl = first_leg(legs, "transit").select("option_id", F.col("mode").alias("transit_mode"))
+    j = lab.join(fl, on="option_id", how="left").withColumn("transit_mode", F.coalesce("transit_mode", F.lit("NONE")))
+    err = F.col("actual_min") - F.col("predicted_min")
+    return j.groupBy("transit_mode").agg(F.count("*").alias("rows"), F.avg(F.abs(err)).alias("mae"),
+                                         F.avg(err).alias("mean_error"))

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from wayfarer.functions.geo import EARTH_RADIUS_M, haversine_m, within_bounds
 from wayfarer.functions.text import normalise_name, strip_ws
-from wayfarer.functions.timefns import LOCAL_OFFSET_S, add_minutes, to_utc_datetime
+from wayfarer.functions.timefns import LOCAL_OFFSET_S, to_utc_datetime, ts_lit
 
 POSTCODE = r"\b(\d{6})\b"
 
@@ -122,8 +122,6 @@ def default_destinations(users: DataFrame, next_ev: DataFrame, resolved: DataFra
             "user_id", *[F.lit(None).cast(t).alias(c) for c, t in [
                 ("event_id", "string"), ("title", "string"), ("start_time", "timestamp"), ("location_raw", "string"),
                 ("dest_lat", "double"), ("dest_lng", "double")]])
-    from wayfarer.functions.timefns import ts_lit
-
     u = users.join(next_ev.select("user_id"), on="user_id", how="left_anti").select("user_id", F.col(col).alias("address"))
     u = u.join(resolved.filter(F.col("lat").isNotNull()), on="address", how="inner")
     if kind == "HOME" and h >= 18:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.text import RAIL_HEADWAYS, plain_int
-from wayfarer.functions.timefns import add_minutes, local_clock
+from wayfarer.functions.timefns import add_minutes, local_clock, local_hour
 from wayfarer.operators.itinerary import first_leg, route_modes
 
 BUS_GRACE_MIN = 5
@@ -205,3 +205,31 @@ def recommendation_documents(ranked: DataFrame, events: DataFrame, legs: DataFra
         F.col("_best.route").alias("recommended_route"),
         F.transform("_alts", lambda x: x["route"]).alias("alternative_routes"),
     )
+
+
+def service_wait_profile(arrivals: DataFrame, as_of: Column, long_wait_min: int = LONG_WAIT_MIN) -> DataFrame:
+    """Typical waits and crowding per bus service and local hour of the poll.
+
+    Copies of one (stop, service, poll time) count once.  Per service and hour:
+    polls, mean and maximum first-bus wait, the share of polls over the
+    long-wait threshold and the shares of seats, standing and limited standing
+    among polls with a known load.  The aggregation combines map-side, so a busy
+    interchange adds partial rows, not a hot task.
+    """
+    a = (arrivals.filter(F.col("fetched_at") <= as_of)
+         .dropDuplicates(["bus_stop_code", "service_no", "fetched_at"]))
+    known = F.col("load").isin("SEA", "SDA", "LSD")
+    g = a.groupBy("service_no", local_hour(F.col("fetched_at")).alias("local_hour")).agg(
+        F.count("*").alias("polls"),
+        F.avg("next_bus_mins").alias("mean_wait_min"),
+        F.max("next_bus_mins").alias("max_wait_min"),
+        F.avg((F.col("next_bus_mins") > long_wait_min).cast("double")).alias("long_wait_share"),
+        F.count_if(known).alias("_known"),
+        F.count_if(F.col("load") == "SEA").alias("_sea"),
+        F.count_if(F.col("load") == "SDA").alias("_sda"),
+        F.count_if(F.col("load") == "LSD").alias("_lsd"),
+    )
+    share = lambda c: F.when(F.col("_known") > 0, F.col(c) / F.col("_known"))
+    return g.select("service_no", "local_hour", "polls", "mean_wait_min", "max_wait_min", "long_wait_share",
+                    share("_sea").alias("seats_share"), share("_sda").alias("standing_share"),
+                    share("_lsd").alias("limited_share"))

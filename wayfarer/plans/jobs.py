@@ -390,10 +390,9 @@ def purge_stale_events(spark: SparkSession, root: str, as_of=None, warehouse: st
     stale = wh.write("stale_events", places.stale_events(t.calendar_events, places.next_events(t.calendar_events, now), now))
     counts = places.purge_counts(stale, t.route_options, t.route_legs)
     out = wh.write("purge_report", counts)
-    events = wh.write("calendar_events", t.calendar_events.join(stale.select("event_id"), on="event_id", how="left_anti"))
+    wh.write("calendar_events", t.calendar_events.join(stale.select("event_id"), on="event_id", how="left_anti"))
     options = wh.write("route_options", t.route_options.join(stale.select("event_id"), on="event_id", how="left_anti"))
     wh.write("route_legs", t.route_legs.join(options.select("option_id"), on="option_id", how="left_semi"))
-    del events
     return out
 
 
@@ -880,8 +879,9 @@ def commute_batch_run(spark: SparkSession, root: str, as_of=None, warehouse: str
 
     def calendar():
         new, stored = _calendar_upsert(t, now, clock)
-        ev = wh.write("calendar_events", upkeep.upsert(stored, new, ["event_id"]))
-        return new.count() if ev is not None else 0
+        new = wh.write("calendar_events_batch", new)
+        wh.write("calendar_events", upkeep.upsert(stored, new, ["event_id"]))
+        return new.count()
 
     run("calendar", calendar)
     t1 = t.replaced(calendar_events=wh.read("calendar_events")) if wh.exists("calendar_events") else t
@@ -924,10 +924,9 @@ def commute_batch_run(spark: SparkSession, root: str, as_of=None, warehouse: str
 
     def purge():
         stale = wh.write("stale_events", places.stale_events(t2.calendar_events, places.next_events(t2.calendar_events, now), now))
-        ev = wh.write("calendar_events", t2.calendar_events.join(stale, on="event_id", how="left_anti"))
+        wh.write("calendar_events", t2.calendar_events.join(stale, on="event_id", how="left_anti"))
         op = wh.write("route_options", t2.route_options.join(stale, on="event_id", how="left_anti"))
         wh.write("route_legs", t2.route_legs.join(op.select("option_id"), on="option_id", how="left_semi"))
-        del ev
         return stale.count()
 
     run("purge", purge)
@@ -1069,3 +1068,18 @@ def live_recommendations(spark: SparkSession, root: str, as_of=None) -> DataFram
     except Exception:  # no payload changed any appointment
         return spark.createDataFrame([], T.StructType(SCHEMAS["recommendations"].fields + [
             T.StructField("cause", T.StringType()), T.StructField("batch_id", T.IntegerType())]))
+
+
+# ---------------------------------------------------------------- profiles
+
+
+def service_wait_profile(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Typical first-bus waits and crowding per service and local hour."""
+    t, now = _ctx(spark, root, as_of)
+    return recommend.service_wait_profile(t.bus_arrivals, now)
+
+
+def prediction_error_by_mode(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Seven-day journey-time error per first transit mode."""
+    t, now = _ctx(spark, root, as_of)
+    return outcomes.prediction_error_by_mode(t.predictions, t.route_legs, now)
