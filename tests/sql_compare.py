@@ -91,6 +91,6 @@ def assert_same(spark_df, root: str, sql: str, columns: list[str] | None = None)
 
 
 def sql_text(name: str) -> str:
-    from wayfarer.plans.reference_sql import statement
+    from wayfarer.plans.statements import statement
 
     return statement(name)

@@ -248,7 +248,7 @@ def test_backfill_rail_and_walk_rules(spark):
     assert got == {"p1": 44, "p2": 47, "p3": 60, "p4": 40}
 
 
-def test_haversine_matches_reference_distance(spark):
+def test_haversine_known_distance(spark):
     df = spark.createDataFrame([(1.30, 103.8, 1.31, 103.8)], "a double, b double, c double, d double")
     d = df.select(haversine_m(F.col("a"), F.col("b"), F.col("c"), F.col("d")).alias("m")).collect()[0]["m"]
     assert abs(d - 1111.95) < 0.01
