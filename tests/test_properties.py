@@ -163,3 +163,20 @@ def test_event_changes_and_confirmations_match_brute_force(spark):
             prev = key
     assert changes == want_changes
     assert confirms == want_confirms
+
+
+def test_partitioned_upsert_rewrites_only_touched_days(spark):
+    import tempfile
+
+    from wayfarer.sources.warehouse import Warehouse
+
+    d1, d2 = T0, T0 + timedelta(days=1)
+    seed = spark.createDataFrame([("k1", 1, d1), ("k2", 2, d2)], "k string, v int, t timestamp").withColumn("date", F.to_date("t"))
+    upd = spark.createDataFrame([("k2", 20, d2, d2), ("k3", 3, d2, d2)], "k string, v int, t timestamp, landed_at timestamp")
+    upd = upd.withColumn("date", F.to_date("t"))
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wayfarer-part-test-"))
+    out = wh.upsert_partitioned("tbl", upd, ["k", "t"], [F.col("landed_at")], ["k", "v", "t"], seed=seed)
+    got = sorted((r["k"], r["v"]) for r in out.collect())
+    assert got == [("k1", 1), ("k2", 20), ("k3", 3)]
+    again = wh.upsert_partitioned("tbl", upd, ["k", "t"], [F.col("landed_at")], ["k", "v", "t"])
+    assert sorted((r["k"], r["v"]) for r in again.collect()) == got

@@ -24,6 +24,7 @@ from wayfarer.sources import feeds
 from wayfarer.streaming import feeds as sfeeds
 from wayfarer.streaming import tracking
 from wayfarer.sources.warehouse import Timer, Warehouse, audit_row
+from wayfarer.operators.upkeep import conform_schema
 from wayfarer.tables import PRIMARY_KEYS, SCHEMAS, Tables, table_path
 
 
@@ -899,9 +900,13 @@ def commute_batch_run(spark: SparkSession, root: str, as_of=None, warehouse: str
         return new.count()
 
     def arrivals():
-        new = feeds.load_bus_arrivals(t1.payloads, clock)
-        wh.write("bus_arrivals", upkeep.upsert(t1.bus_arrivals, new, ["bus_stop_code", "service_no", "fetched_at"],
-                                               [F.col("landed_at")]))
+        # The arrival history is the largest table: keep it partitioned by UTC
+        # date and rewrite only the days this batch touches.
+        new = wh.write("bus_arrivals_batch", feeds.load_bus_arrivals(t1.payloads, clock)
+                       .withColumn("date", utc_date(F.col("fetched_at"))))
+        wh.upsert_partitioned("bus_arrivals_by_date", new, ["bus_stop_code", "service_no", "fetched_at"],
+                              [F.col("landed_at")], SCHEMAS["bus_arrivals"].fieldNames(),
+                              seed=t1.bus_arrivals.withColumn("date", utc_date(F.col("fetched_at"))))
         return new.count()
 
     def alerts():
@@ -911,15 +916,20 @@ def commute_batch_run(spark: SparkSession, root: str, as_of=None, warehouse: str
         return new.count()
 
     def weather():
-        new = feeds.load_weather(t1.payloads, clock)
-        wh.write("weather_forecast", upkeep.upsert(t1.weather_forecast, new, ["area", "valid_start", "fetched_at"],
-                                                   [F.col("landed_at")]))
+        new = wh.write("weather_batch", feeds.load_weather(t1.payloads, clock)
+                       .withColumn("date", utc_date(F.col("fetched_at"))))
+        wh.upsert_partitioned("weather_forecast_by_date", new, ["area", "valid_start", "fetched_at"],
+                              [F.col("landed_at")], SCHEMAS["weather_forecast"].fieldNames(),
+                              seed=t1.weather_forecast.withColumn("date", utc_date(F.col("fetched_at"))))
         return new.count()
 
     for source, fn in [("routes", routes), ("bus_arrivals", arrivals), ("train_alerts", alerts), ("weather", weather)]:
         run(source, fn)
-    fresh = {n: wh.read(n) for n in ["route_options", "route_legs", "bus_arrivals", "train_alerts", "weather_forecast"]
-             if wh.exists(n)}
+    fresh = {n: wh.read(n) for n in ["route_options", "route_legs", "train_alerts"] if wh.exists(n)}
+    for n in ["bus_arrivals", "weather_forecast"]:
+        live = f"{wh.root}/{n}_by_date/live"
+        if wh._fs.exists(wh._Path(f"{live}/_SUCCESS")):
+            fresh[n] = conform_schema(spark.read.parquet(live), SCHEMAS[n])
     t2 = t1.replaced(**fresh)
 
     def purge():

@@ -63,6 +63,36 @@ class Warehouse:
         w.parquet(path)
         return self.spark.read.parquet(path)
 
+    def upsert_partitioned(self, name: str, updates: DataFrame, keys: list[str], order: list, columns: list[str],
+                           part_col: str = "date", seed: DataFrame | None = None) -> DataFrame:
+        """Upsert into a date-partitioned table, rewriting only the partitions the updates touch.
+
+        ``columns`` are the table's columns; ``updates`` carries them, ``part_col``
+        and whatever ``order`` needs.  The first call seeds the table from
+        ``seed`` (a full write, once).  Later calls read only the touched
+        partitions (partition pruning), merge them with the updates into a new
+        staging folder, and swap them into the live table with a dynamic
+        partition overwrite, so a batch costs the days it touches rather than
+        the whole history.  Returns a scan of the live table.
+        """
+        from wayfarer.operators.upkeep import upsert
+
+        cols = [c for c in columns if c != part_col] + [part_col]
+        live = f"{self.root}/{name}/live"
+        if not self._fs.exists(self._Path(f"{live}/_SUCCESS")):
+            base = seed.select(*cols) if seed is not None else updates.select(*cols).limit(0)
+            base.write.mode("errorifexists").partitionBy(part_col).parquet(live)
+        touched = [r[0] for r in updates.select(part_col).distinct().collect()]
+        if not touched:
+            return self.spark.read.parquet(live)
+        current = self.spark.read.parquet(live).filter(F.col(part_col).isin(touched)).select(*cols)
+        merged = upsert(current, updates, keys + [part_col], order)
+        staging = f"{self.root}/{name}/staging-{uuid.uuid4().hex[:12]}"
+        merged.write.mode("errorifexists").partitionBy(part_col).parquet(staging)
+        (self.spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(part_col).parquet(live))
+        return self.spark.read.parquet(live)
+
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(f"{self.root}/{name}/log")
         self._fs.create(self._Path(f"{self.root}/{name}/log/_SUCCESS"), True).close()
