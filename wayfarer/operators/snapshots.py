@@ -113,14 +113,8 @@ def asof_join(left: DataFrame, right: DataFrame, keys: list[str], left_id: str,
     if want_f:
         aggs.append(F.min_by("_r", F.struct("_t", *[-F.col(n) for n in ro_names])).alias("_cf"))
     summ = rt.groupBy(*keys, "_b").agg(*aggs)
-    need_cond = None
-    if want_b:
-        need_cond = F.col("_sb").isNull()
-    if want_f:
-        need_cond = F.col("_sf").isNull() if need_cond is None else (need_cond | F.col("_sf").isNull())
-    need = p1.filter(need_cond)
     summ_cols = [c for c in ("_cb", "_cf") if c in summ.columns]
-    asked = need.select(*keys, "_b").distinct()
+    asked = lt.select(*keys, "_b").distinct()
     grid = summ.withColumn("_ask", F.lit(False)).unionByName(
         asked.select(*keys, "_b", *[F.lit(None).cast(r_type).alias(c) for c in summ_cols], F.lit(True).alias("_ask")))
     w2 = Window.partitionBy(*keys).orderBy("_b")
@@ -132,8 +126,7 @@ def asof_join(left: DataFrame, right: DataFrame, keys: list[str], left_id: str,
     # Range frames skip the row's own bucket, so an asked row gets the same carry
     # as a summary row of its bucket; keeping only asked rows leaves one per (key, bucket).
     carried = grid.select(*keys, "_b", "_ask", *carry).filter("_ask").drop("_ask")
-    p2 = need.select(*keys, "_b", "_lid").join(carried, on=[*keys, "_b"], how="inner").drop(*keys, "_b")
-    j = p1.join(p2, on="_lid", how="left")
+    j = p1.join(carried, on=[*keys, "_b"], how="left")
     out = [F.col("_lid").alias(left_id)]
     if direction == "both":
         out += [F.coalesce("_sb", "_kb").alias("_rb"), F.coalesce("_sf", "_kf").alias("_rf")]
