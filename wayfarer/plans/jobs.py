@@ -282,7 +282,11 @@ def ingest_route_legs(spark: SparkSession, root: str, as_of=None, warehouse: str
     stale_opts = (t.route_options.join(refreshed, on="event_id", how="left_semi").select("option_id")
                   .unionByName(new_legs.select("option_id")).distinct())
     kept = t.route_legs.join(stale_opts, on="option_id", how="left_anti")
-    return wh.write("route_legs", kept.unionByName(new_legs.select(*kept.columns)))
+    # Only legs of options that exist after the same batch's option refresh remain.
+    options = upkeep.replace_children(t.route_options, feeds.load_route_options(t.payloads, clock), "event_id", refreshed)
+    legs = kept.unionByName(new_legs.select(*kept.columns)).join(options.select("option_id"), on="option_id",
+                                                                    how="left_semi")
+    return wh.write("route_legs", legs)
 
 
 def ingest_bus_arrivals(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:

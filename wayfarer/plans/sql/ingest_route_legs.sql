@@ -24,5 +24,7 @@ l AS (
   SELECT option_id FROM route_options WHERE event_id IN (SELECT DISTINCT event_id FROM it)
   UNION SELECT option_id FROM new
 )
-SELECT * FROM route_legs WHERE option_id NOT IN (SELECT option_id FROM stale)
-UNION ALL SELECT * EXCLUDE (event_id) FROM new
+SELECT * FROM (
+  SELECT * FROM route_legs WHERE option_id NOT IN (SELECT option_id FROM stale)
+  UNION ALL SELECT * EXCLUDE (event_id) FROM new
+) WHERE option_id IN (SELECT option_id FROM {{ingest_route_options}})
