@@ -33,6 +33,21 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keep_chosen(docs: DataFrame, report: DataFrame, chosen: Column, id_col: str, mark: Column, mark_col: str) -> DataFrame:
+    """The whole rows of documents that a report chose.
+
+    Rows are found by id and by a mark of their text (``mark`` here, ``mark_col`` in the
+    report), so ids may repeat. Of rows that are alike in both, one stays.
+    """
+    rows = docs.select(F.struct("*").alias("input"), F.col(id_col).alias("id"), mark.alias("mark"))
+    wanted = report.where(chosen).select(F.col("doc_id").alias("chosen_id"), F.col(mark_col).alias("chosen_mark"))
+    same = F.col("id").eqNullSafe(F.col("chosen_id")) & F.col("mark").eqNullSafe(F.col("chosen_mark"))
+    kept = rows.join(wanted, same, "left_semi")
+    if not report.groupBy("doc_id", mark_col).count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["id", "mark"])
+    return kept.select("input.*")
+
+
 def match_spans(text: Column, pattern: str, keep=None) -> Column:
     """Start and end (exclusive, in code points) of every leftmost non-overlapping match.
 

@@ -95,7 +95,8 @@ def identities(
     final = done[0].withColumn("level", F.lit(0))
     for at, part in enumerate(done[1:], 1):
         final = final.unionByName(part.withColumn("level", F.lit(at)))
-    return rows.withColumn("level", level).join(final.select("row", "level", "name"), ["row", "level"]).drop("level")
+    rows = rows.withColumn("level", level).join(final.select("row", "level", "name"), ["row", "level"]).drop("level")
+    return staged(rows, "identities")
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
@@ -106,6 +107,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = identities(docs, id_col, text_col, **options)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.col("row")))
     groups = rows.groupBy("n_blocks", "name").agg(first.alias("first"), F.count(F.lit(1)).alias("group_size"))
+    # With a written table on each side of the join, Spark can split the rows of a very large group.
+    groups = staged(groups, "copy-groups")
     return rows.join(groups, ["n_blocks", "name"]).select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256",

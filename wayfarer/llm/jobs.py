@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.llm import identity, licenses, mixing, quality, secrets, sharding
+from wayfarer.llm import extraction, identity, jaccard, licenses, mixing, pieces, quality, scoring, secrets, sharding
 
 SHARDS = 40
 #: Licence phrases that always count, by label.
@@ -71,3 +74,42 @@ def license_labels(spark: SparkSession, root: str) -> DataFrame:
 def copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of equal texts every document belongs to, and which one of it stays."""
     return identity.exact_copies(_documents(spark, root))
+
+
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model scores of every document, learnt from about four fifths of them.
+
+    A document is held out from learning where the checksum of its id leaves 1 when
+    divided by 5.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    rows = scoring.score(_documents(spark, root), held_out)
+    return rows.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    rows = jaccard.near_copies(_documents(spark, root), size=3, percent=90)
+    return rows.select("doc_id", "n_shingles", "component_id")
+
+
+def model_path(folder: str | None = None) -> str:
+    """The SentencePiece model in a folder of tokenizers, by default the one that TOKENIZER_DIR names."""
+    return f"{folder or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+
+
+def _digests(codec: pieces.Codec, ids: list[int]) -> tuple[int, str, str]:
+    listed = ",".join(map(str, ids)).encode()
+    return len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(codec.decode(ids).encode()).hexdigest()
+
+
+def token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text they decode to."""
+    return pieces.encode(
+        _documents(spark, root), model_path(), _digests, "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return extraction.extract(spark.read.parquet(f"{root}/pages.parquet"))

@@ -43,15 +43,19 @@ RULES = (
 )
 
 
-def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", whole: bool = False) -> DataFrame:
     """Counts and ratios of every text; one row per input row.
 
+    With ``whole``, the input row comes along as the struct ``input``.
+
     A three-word window that occurs twice or more marks its words as repeated.
     Equal windows have equal hashes, so only texts with fewer distinct hashes than
     windows can have one; these compare the windows themselves.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
+    along = ["doc_id", "input"] if whole else ["doc_id"]
+    row = [F.struct("*").alias("input")] if whole else []
+    rows = docs.select(F.col(id_col).alias("doc_id"), *row, text.alias("text"))
     rows = rows.select("*", words_of(F.col("text")).alias("words"))
     lines = F.filter(F.split("text", "\n", -1), lambda x: F.regexp_like(x, F.lit(r"[^\x20\x09-\x0D]")))
     starts = F.slice("words", F.lit(1), F.greatest(F.size("words") - 2, F.lit(0)))
@@ -64,7 +68,7 @@ def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     )
     stop = [w for x in STOP_WORDS for w in (x, x.capitalize(), x.upper())]
     rows = rows.select(
-        "doc_id",
+        *along,
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
@@ -87,7 +91,7 @@ def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     covered = F.size(F.array_distinct(F.flatten(F.transform("ordered", repeated))))
     n = F.greatest(F.col("n_words"), F.lit(1))
     return rows.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+        *along, "n_words", "word_chars", "n_symbols", "n_dup_lines",
         F.when(F.col("ordered").isNull(), 0).otherwise(covered).cast("long").alias("n_repeat_words"),
         (F.col("word_chars") / n).alias("mean_word_length"),
         (F.col("n_symbols") / n).alias("symbols_per_word"),
@@ -111,7 +115,15 @@ def broken_rules(rules=RULES) -> Column:
     return F.array_compact(F.array(*broken))
 
 
-def judge(docs: DataFrame, rules=RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Measures of every text, the rules it breaks and whether it is kept (breaks none)."""
-    rows = measures(docs, id_col, text_col).withColumn("broken", broken_rules(rules))
-    return rows.withColumn("kept", F.size("broken") == 0)
+def judge(
+    docs: DataFrame, rules=RULES, id_col: str = "doc_id", text_col: str = "text", whole: bool = False
+) -> DataFrame:
+    """Measures of every text, the rules it breaks and whether it is kept (breaks none).
+
+    The query's observed metrics ``quality rules`` count the texts seen and kept. Because
+    they count all texts, Spark also leaves a later filter on the verdict above the
+    measures, rather than working these out again inside it.
+    """
+    rows = measures(docs, id_col, text_col, whole).withColumn("broken", broken_rules(rules))
+    rows = rows.withColumn("kept", F.size("broken") == 0)
+    return rows.observe("quality rules", F.count(F.lit(1)).alias("seen"), F.count_if("kept").alias("kept"))
