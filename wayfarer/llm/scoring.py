@@ -29,7 +29,7 @@ from wayfarer.llm.common import staged
 #: Bytes of context that the longest predictions use.
 ORDER = 5
 #: Bytes of text in a block, about; one task holds one block.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 64_000_000
 #: Bytes of text whose contexts are counted at a time.
 CHUNK_BYTES = 4_000_000
 #: Marks the start and end of a text; no UTF-8 text has this byte.
