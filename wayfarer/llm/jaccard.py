@@ -79,7 +79,7 @@ def bands(tokens: np.ndarray, count: int) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Shingles and bands of every document, with a row number that is fixed once written."""
+    """Digest and bands of every document's shingles, with a row number that is fixed once written."""
     count = bands_for(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,27 +93,27 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     "n": pa.array([len(s) for s in sets], pa.int64()),
                     "digest": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                     "bands": pa.array([bands(s, count).view(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64())),
-                    "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
                 })
 
     kind = dict(docs.dtypes)["doc_id"]
     rows = docs.select("*", F.xxhash64("text").alias("text_hash"), F.monotonically_increasing_id().alias("row"))
     return staged(rows.mapInArrow(
-        run, f"row long, doc_id {kind}, text_hash long, n long, digest binary, bands array<long>, shingles array<long>"
-    ), "shingles")
+        run, f"row long, doc_id {kind}, text_hash long, n long, digest binary, bands array<long>"
+    ), "shingle-bands")
 
 
-def open_groups(table: pa.Table, percent: int) -> pa.Table:
+def open_groups(table: pa.Table, size: int, percent: int) -> pa.Table:
     """Links that join the documents of two groups, or of one with itself.
 
     A document is compared with a group's members only if its overlap with the union of
     their shingles is large enough for a link.
     """
     nodes, side = table["node"].to_numpy(), table["side"].to_numpy()
-    lists = table["shingles"].combine_chunks()
-    tokens, place = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    starts = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-    sizes = np.diff(starts)
+    codes = WordCodes()
+    sets = [shingles(text.as_py(), size, codes) for text in table["text"]]
+    tokens, place = np.unique(np.concatenate(sets), return_inverse=True)
+    sizes = np.array([len(s) for s in sets])
+    starts = np.concatenate([[0], np.cumsum(sizes)])
     last = side.max()
     members = np.flatnonzero(side == last)
     inside = np.concatenate([place[starts[m] : starts[m + 1]] for m in members])
@@ -153,20 +153,23 @@ def near_copies(
     of at least ``percent`` hundredths. ``component_id`` is the least id of the component,
     and exactly one row of it is ``first``. ``text_hash`` tells rows with the same id apart.
     """
-    sets = _sets(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), size, percent)
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    sets = _sets(texts, size, percent)
     least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
     classes = staged(
         sets.where("n > 0").groupBy("digest").agg(F.min("row").alias("node"), least.alias("least")), "shingle-classes"
     )
     nodes = staged(
         sets.join(classes.select(F.col("node").alias("row")), "row", "left_semi").select(
-            F.col("row").alias("node"), "n", "bands", F.get("bands", F.lit(0)).alias("kin")
+            F.col("row").alias("node"), "doc_id", "text_hash", "n", "bands", F.get("bands", F.lit(0)).alias("kin")
         ), "nodes")
     parts = nodes.groupBy("kin").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).cast("long").alias("parts"))
     parts = staged(parts.where("parts > 1"), "large-kin")
     part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
     nodes = staged(
-        nodes.join(parts, "kin", "left").select("node", F.xxhash64("kin", part).alias("group"), "bands"), "groups"
+        nodes.join(parts, "kin", "left").select(
+            "node", "doc_id", "text_hash", F.xxhash64("kin", part).alias("group"), "bands"
+        ), "groups"
     )
     matrix = nodes.select("group", F.explode("bands").alias("token")).groupBy("token", "group").agg(
         F.count(F.lit(1)).alias("docs")
@@ -176,9 +179,13 @@ def near_copies(
     pairs = matrix.join(other, "token").where("group < other or (group = other and docs > 1)")
     pairs = staged(pairs.select("group", "other").distinct(), "group-pairs")
     sides = pairs.select("group", "other", F.posexplode(F.array_distinct(F.array("group", "other"))).alias("side", "of"))
-    opened = nodes.select("node", F.col("group").alias("of")).join(sides, "of").select("group", "other", "side", "node")
-    opened = opened.join(sets.select(F.col("row").alias("node"), "shingles"), "node")
-    links = opened.groupBy("group", "other").applyInArrow(lambda table: open_groups(table, percent), "a long, b long")
+    opened = nodes.select("node", "doc_id", "text_hash", F.col("group").alias("of")).join(sides, "of")
+    opened = opened.withColumnRenamed("doc_id", "id").withColumnRenamed("text_hash", "hash")
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    opened = texts.join(opened, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+    links = opened.select("group", "other", "side", "node", "text").groupBy("group", "other").applyInArrow(
+        lambda table: open_groups(table, size, percent), "a long, b long"
+    )
     roots = components(links)
     classes = staged(
         classes.join(roots, "node", "left").select("digest", "least", F.coalesce("root", "node").alias("root")), "rooted"
