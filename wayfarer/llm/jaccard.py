@@ -91,6 +91,7 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "row": part["row"], "doc_id": part["doc_id"], "text_hash": part["text_hash"],
                     "n": pa.array([len(s) for s in sets], pa.int64()),
+                    "kin": pa.array([int(s[0] >> np.uint64(1)) if len(s) else None for s in sets], pa.int64()),
                     "digest": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                     "bands": pa.array([bands(s, count).view(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64())),
                 })
@@ -98,7 +99,7 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     kind = dict(docs.dtypes)["doc_id"]
     rows = docs.select("*", F.xxhash64("text").alias("text_hash"), F.monotonically_increasing_id().alias("row"))
     return staged(rows.mapInArrow(
-        run, f"row long, doc_id {kind}, text_hash long, n long, digest binary, bands array<long>"
+        run, f"row long, doc_id {kind}, text_hash long, n long, kin long, digest binary, bands array<long>"
     ), "shingle-bands")
 
 
@@ -159,9 +160,10 @@ def near_copies(
     classes = staged(
         sets.where("n > 0").groupBy("digest").agg(F.min("row").alias("node"), least.alias("least")), "shingle-classes"
     )
+    # Texts with the same least shingle hash are kin: a set of near copies has few such hashes.
     nodes = staged(
         sets.join(classes.select(F.col("node").alias("row")), "row", "left_semi").select(
-            F.col("row").alias("node"), "doc_id", "text_hash", "n", "bands", F.get("bands", F.lit(0)).alias("kin")
+            F.col("row").alias("node"), "doc_id", "text_hash", "n", "kin", "bands"
         ), "nodes")
     parts = nodes.groupBy("kin").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).cast("long").alias("parts"))
     parts = staged(parts.where("parts > 1"), "large-kin")
