@@ -145,7 +145,8 @@ def _scores(texts: pa.Table, entries: pa.Table, order: int, total: int, distinct
     for text in _lowered(texts["text"]):
         counts = np.array([count(w) for w in text.split()] + [count(b"")])
         base = np.log10((counts + 0.5) / (total + 0.5 * (distinct + 1))).sum()
-        score = values[CONTEXTS][np.searchsorted(keys[CONTEXTS], contexts(text, order))].sum()
+        # Sorted, neighbouring look-ups fall close together in the table.
+        score = values[CONTEXTS][np.searchsorted(keys[CONTEXTS], np.sort(contexts(text, order)))].sum()
         rows.append((len(counts), int((counts > 0).sum()), float(base), float(score)))
     made = [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
     return pa.table([texts["doc_id"], texts["held_out"], *made],
