@@ -1,6 +1,6 @@
 """Hand-worked boundary cases of the business rules, on rows built here."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -252,3 +252,39 @@ def test_haversine_known_distance(spark):
     df = spark.createDataFrame([(1.30, 103.8, 1.31, 103.8)], "a double, b double, c double, d double")
     d = df.select(haversine_m(F.col("a"), F.col("b"), F.col("c"), F.col("d")).alias("m")).collect()[0]["m"]
     assert abs(d - 1111.95) < 0.01
+
+
+def test_backfill_bus_rules(spark):
+    now, start = ts(2025, 3, 29, 10, 0), ts(2025, 3, 29, 9, 0)
+    ev = spark.createDataFrame([(f"e{i}", 1, "t", start, "x", 1.3, 103.8, "A", None) for i in range(1, 5)],
+                               SCHEMAS["calendar_events"])
+    opts = spark.createDataFrame([(f"o{i}", f"e{i}", 40, 0, 0, None, None) for i in range(1, 5)], SCHEMAS["route_options"])
+    legs = _legs(spark, [(f"o{i}", 1, "BUS", "7", 40, 3) for i in range(1, 5)])
+    stops = {1: ("B", "LIVE", "7"), 2: ("B", "PAST", "7"), 3: ("B", None, "7"), 4: (None, None, None)}
+    preds = spark.createDataFrame([(f"p{i}", f"e{i}", 40, None, "rf", None, start, "SEA", None, f"o{i}", *stops[i])
+                                   for i in range(1, 5)], SCHEMAS["predictions"])
+    arrivals = spark.createDataFrame([
+        ("B", "7", 3, None, "SEA", ts(2025, 3, 29, 8, 59)),
+        ("LIVE", "7", 15, None, "SEA", ts(2025, 3, 29, 9, 55)),  # due ten minutes from now
+        ("PAST", "7", 5, None, "SEA", ts(2025, 3, 26, 9, 0)),  # came three days ago
+        ("Z", "9", 99, None, "SEA", start + timedelta(seconds=40)),  # polled after the start
+    ], SCHEMAS["bus_arrivals"])
+    alerts = spark.createDataFrame([], SCHEMAS["train_alerts"])
+    out = outcomes.backfill_durations(preds, ev, opts, legs, arrivals, alerts, ts_lit(now)).collect()
+    assert {r["prediction_id"]: (r["actual_min"], r["actual_source"]) for r in out} == {
+        "p1": (3 + 10, "bus_live"), "p2": (40 + 3, "bus_boarding_wait"),
+        "p3": (40 + 3, "bus_boarding_wait"), "p4": (40 + 3, "bus_any_service"),
+    }
+
+
+def test_archive_adds_only_what_has_landed_since(spark, tmp_path):
+    from wayfarer.plans.jobs import archive_feed
+
+    def landed(*bodies):
+        at = ts(2025, 3, 29, 9, 0)
+        return spark.createDataFrame([("weather", 1, None, "k", at, at, 200, b) for b in bodies], SCHEMAS["payloads"])
+
+    path = f"{tmp_path}/archive"
+    for bodies in (("a", "b", "b"), ("a", "b", "b"), ("a", "b", "b", "b", "c")):
+        archive_feed(landed(*bodies), path)
+        assert sorted(r["body"] for r in spark.read.parquet(path).collect()) == sorted(bodies)

@@ -131,3 +131,18 @@ def test_trip_phase_job_replays_weekly_and_equals_batch(spark, sf001):
     job = sorted(map(tuple, jobs.trip_phases(spark, sf001).collect()))
     batch = sorted(map(tuple, tracking.trip_phases(Tables(spark, sf001).observations).collect()))
     assert job == batch
+
+
+def test_trip_phases_keep_every_tick_when_record_batches_are_small(spark, sf001):
+    from wayfarer.plans import jobs
+    from wayfarer.tables import Tables
+
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "300")
+    try:
+        rows = jobs.trip_phases(spark, sf001).select("user_id", "observed_at")
+    finally:
+        spark.conf.set(setting, before)
+    ticks = Tables(spark, sf001).observations.select("user_id", "observed_at").distinct()
+    assert rows.count() == ticks.count() and rows.exceptAll(ticks).isEmpty()

@@ -119,6 +119,7 @@ def backfill_durations(predictions: DataFrame, events: DataFrame, options: DataF
     from wayfarer.operators.itinerary import walking_minutes
 
     a = arrivals.filter(F.col("fetched_at") <= as_of)
+    alerts = alerts.filter(F.col("fetched_at") <= as_of)
     p = predictions.join(events.select("event_id", "start_time"), on="event_id", how="inner")
     need = p.filter(F.col("actual_min").isNull() & (F.col("start_time") < as_of))
     opt = options.select("option_id", "event_id", "total_duration_min")
@@ -135,13 +136,15 @@ def backfill_durations(predictions: DataFrame, events: DataFrame, options: DataF
                       F.col("transit_service_no").alias("service_no"), as_of.alias("start_time")))
     al = asof_bus_snapshots(alight, a).filter(F.col("snap_fetched_at").isNotNull()).select(
         "prediction_id", add_minutes(F.col("snap_fetched_at"), F.col("next_bus_mins")).alias("_alight_eta"))
-    # Keyless look-up: reduce all snapshots to the last one per minute, then as-of on that.
-    per_min = (a.groupBy(F.floor(F.unix_seconds("fetched_at") / 60).alias("_m"))
-               .agg(F.max_by("next_bus_mins", F.struct("fetched_at", "bus_stop_code", "service_no")).alias("_eta"))
-               .withColumn("_k", F.lit(1)))
-    left = need.select("prediction_id", "start_time", F.lit(1).alias("_k"))
-    anyeta = asof_join(left, per_min, ["_k"], "prediction_id", F.floor(F.unix_seconds("start_time") / 60),
-                       F.col("_m"), ["_eta"], bucket=1440).select("prediction_id", F.col("_r._eta").alias("_any_eta"))
+    # An arrival that is already past is no live arrival.
+    al = al.filter(F.col("_alight_eta") >= as_of)
+    # Any service: one snapshot per poll time, looked up once per distinct start time.
+    polls = (a.groupBy(F.unix_micros("fetched_at").alias("_at"))
+             .agg(F.max_by("next_bus_mins", F.struct("bus_stop_code", "service_no")).alias("_eta")).withColumn("_k", F.lit(1)))
+    starts = need.select("start_time").distinct().select("start_time", F.unix_micros("start_time").alias("_start"), F.lit(1).alias("_k"))
+    found = asof_join(starts, polls, ["_k"], "_start", F.col("_start"), F.col("_at"), ["_eta"])
+    anyeta = need.select("prediction_id", F.unix_micros("start_time").alias("_start")).join(found, on="_start", how="inner").select(
+        "prediction_id", F.col("_r._eta").alias("_any_eta"))
     rt = rail_trips(need.drop("start_time"), events, options, legs)
     dis = disruptions_during_trip(rt, alerts).select("prediction_id", "heavy_alerts")
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -737,8 +738,31 @@ def archive_landed_feeds(spark: SparkSession, root: str, archive: str | None = N
     return scanned.groupBy("feed", "date").agg(F.count("*").alias("rows"))
 
 
+def not_archived(payloads: DataFrame, path: str) -> DataFrame:
+    """Payloads that the archive doesn't hold yet.
+
+    A payload that was landed several times stays as often in the archive, so copies
+    are numbered and only those beyond the archived number are new.
+    """
+    try:
+        stored = payloads.sparkSession.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return payloads
+    mark = F.xxhash64(*payloads.columns)
+    held = stored.groupBy(mark.alias("_mark")).agg(F.count("*").alias("_held"))
+    copy = F.row_number().over(Window.partitionBy("_mark").orderBy("landed_at"))
+    rows = payloads.withColumn("_mark", mark).withColumn("_copy", copy).join(held, "_mark", "left")
+    return rows.filter(F.col("_copy") > F.coalesce("_held", F.lit(0))).select(*payloads.columns)
+
+
 def archive_feed(payloads: DataFrame, path: str, batch_id: str | None = None) -> None:
-    """Write a batch under ``feed=/date=/batch=``; a rerun of the same batch replaces only its partitions."""
+    """Write the payloads that are new to the archive under ``feed=/date=/batch=``.
+
+    A rerun adds nothing, and a later run over a grown landing table adds what has landed since.
+    """
+    payloads = not_archived(payloads, path)
     if batch_id is None:
         r = payloads.agg(F.count("*").alias("n"), F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi"),
                          F.sum(F.xxhash64(*payloads.columns).bitwiseAND(F.lit(0xFFFFFFF))).alias("h")).collect()[0]
@@ -1030,11 +1054,11 @@ def trip_phases(spark: SparkSession, root: str, period_days: int = 7) -> DataFra
     t, _ = _ctx(spark, root)
     d = work_dir(spark, "trip-phases")
     landing, out, ckpt = f"{d}/landing", f"{d}/phases", f"{d}/checkpoint"
-    tracking.land_by_period(t.observations, landing, period_days)
-    src = spark.readStream.schema(SCHEMAS["observations"]).option("maxFilesPerTrigger", 1).parquet(landing)
-    q = (tracking.trip_phases_stream(src, watermark=f"{period_days} days").writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-    q.awaitTermination()
+    for _ in tracking.land_by_period(t.observations, landing, period_days):
+        src = spark.readStream.schema(SCHEMAS["observations"]).parquet(landing)
+        phases = tracking.trip_phases_stream(src, watermark=f"{period_days} days")
+        phases.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt).trigger(
+            availableNow=True).start().awaitTermination()
     return spark.read.schema(tracking.PHASE_SCHEMA).parquet(out)
 
 
@@ -1079,7 +1103,10 @@ def live_recommendations(spark: SparkSession, root: str, as_of=None) -> DataFram
     q.awaitTermination()
     try:
         return spark.read.parquet(out_dir).drop("batch")
-    except Exception:  # no payload changed any appointment
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        # No payload changed any appointment.
         return spark.createDataFrame([], T.StructType(SCHEMAS["recommendations"].fields + [
             T.StructField("cause", T.StringType()), T.StructField("batch_id", T.IntegerType())]))
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +72,8 @@ def current_table(spark: SparkSession, base: DataFrame, log_dir: str, keys: list
     try:
         log = spark.read.schema(log_schema).parquet(log_dir)
         log = log.drop("batch_id") if "batch_id" in log.columns else log
-    except Exception:  # no micro-batch has been logged yet
-        return base
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return base  # no micro-batch has been logged yet
     return upkeep.upsert(base, log, keys, order)

@@ -16,6 +16,7 @@ stream form (``applyInPandasWithState``).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -258,20 +259,16 @@ def trip_phases(obs: DataFrame) -> DataFrame:
     return ticks.groupBy("user_id").applyInPandas(per_user, PHASE_SCHEMA)
 
 
-def land_by_period(obs: DataFrame, landing: str, days: int = 7) -> int:
-    """Write ticks into ``landing`` as one file per period of ``days`` UTC days, in period order.
+def land_by_period(obs: DataFrame, landing: str, days: int = 7) -> Iterator[int]:
+    """Write ticks into ``landing`` period by period (``days`` UTC days each), yielding after each.
 
-    Returns the number of periods.  Each period is its own write, so file
-    times follow the periods and a file-source stream with one file per
-    trigger replays the history period by period.  A task then holds at most
-    one period of one user's ticks, which the tick rate bounds.
+    A stream that runs to its end after each period replays the history in order.
+    The ticks of a period are spread over tasks by user.
     """
     period = F.floor(F.unix_seconds("observed_at") / (86400 * days))
-    periods = [r[0] for r in obs.select(period.alias("p")).distinct().orderBy("p").collect()]
-    for p in periods:
-        (obs.filter(period == p).repartition(1).sortWithinPartitions("user_id", "observed_at")
-         .write.mode("append").parquet(landing))
-    return len(periods)
+    for (p,) in obs.select(period.alias("p")).distinct().orderBy("p").collect():
+        obs.filter(period == p).repartition("user_id").write.mode("append").parquet(landing)
+        yield p
 
 
 def trip_phases_stream(tick_stream: DataFrame, watermark: str = "10 minutes") -> DataFrame:
@@ -290,10 +287,8 @@ def trip_phases_stream(tick_stream: DataFrame, watermark: str = "10 minutes") ->
             last_t = st[7]
         else:
             s, last_t = TripState(), None
-        out = []
-        for pdf in pdfs:
-            rows, s, last_t = run_ticks(uid, pdf, s, last_t)
-            out += rows
+        # A user's ticks may arrive in several chunks, each in its own order; they are sorted together.
+        out, s, last_t = run_ticks(uid, pd.concat(list(pdfs), ignore_index=True), s, last_t)
         state.update((s.phase, s.candidate, s.count, s.confirmed, s.entered_at, s.last_timed, s.checks, last_t))
         yield pd.DataFrame(out, columns=[f.name for f in PHASE_SCHEMA.fields])
 
