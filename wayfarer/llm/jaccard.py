@@ -165,6 +165,11 @@ def near_copies(
         sets.join(classes.select(F.col("node").alias("row")), "row", "left_semi").select(
             F.col("row").alias("node"), "doc_id", "text_hash", "n", "kin", "bands"
         ), "nodes")
+    # Near copies of near copies join the same kin, so that they fill few groups.
+    tokens = nodes.select("node", "kin", F.explode("bands").alias("token"))
+    least_kin = staged(tokens.groupBy("token").agg(F.min("kin").alias("least_kin")), "token-kin")
+    kin = tokens.join(least_kin, "token").groupBy("node").agg(F.min("least_kin").alias("kin"))
+    nodes = staged(nodes.drop("kin").join(kin, "node"), "kin")
     parts = nodes.groupBy("kin").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).cast("long").alias("parts"))
     parts = staged(parts.where("parts > 1"), "large-kin")
     part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
