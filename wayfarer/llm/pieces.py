@@ -17,6 +17,7 @@ import re
 from collections.abc import Iterator
 from itertools import groupby
 
+import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,14 +56,18 @@ class Codec:
 
     def __init__(self, vocabulary: dict):
         self.pieces = vocabulary["pieces"]
-        self.longest = max(map(len, self.pieces))
+        self.names = {i: p for p, (_, i) in self.pieces.items()}
+        self.matches = ahocorasick.Automaton()
+        for piece, (_, i) in self.pieces.items():
+            self.matches.add_word(piece, (len(piece), i))
+        self.matches.make_automaton()
         self.byte_ids = vocabulary["bytes"]
         self.surface = {i: p.replace(SPACE, " ").encode() for p, (_, i) in self.pieces.items()}
         self.spaced = {i for p, (_, i) in self.pieces.items() if p.startswith(SPACE)}
         self.silent = set(vocabulary["silent"])
         self.surface |= {i: bytes([b]) for b, i in self.byte_ids.items()}
         self.surface |= dict.fromkeys(self.silent, b"") | {vocabulary["unknown"]: " ⁇ ".encode()}
-        self.compatible: dict[tuple[str, str], bool] = {}
+        self.compatible: dict[tuple[int, int], bool] = {}
         self.known: dict[str, tuple[int, ...]] = {}
         # No piece has a space after another character, or a line end with anything else,
         # so a text is encoded stretch by stretch.
@@ -80,27 +85,31 @@ class Codec:
             at = min(pairs)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def fits(self, before: str, after: str) -> bool:
-        pair = before, after
-        if pair not in self.compatible:
-            if len(self.compatible) > REMEMBERED:
-                self.compatible.clear()
-            self.compatible[pair] = self.merged(before + after) == [before, after]
-        return self.compatible[pair]
-
-    def tokens(self, text: str) -> list[str]:
-        """The encoding of one stretch as strings; characters outside the vocabulary stand alone."""
-        last = [""]
-        for end in range(1, len(text) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = text[start:end]
-                if (token in self.pieces or end - start == 1) and (not start or self.fits(last[start], token)):
-                    last.append(token)
-                    break
+    def fits(self, pair: tuple[int, int]) -> bool:
+        """Whether merging the characters of two tokens gives back just these two."""
+        if len(self.compatible) > REMEMBERED:
+            self.compatible.clear()
+        names = [self.names[token] if token >= 0 else chr(~token) for token in pair]
+        fits = self.compatible[pair] = self.merged("".join(names)) == names
+        return fits
+
+    def tokens(self, text: str) -> list[int]:
+        """The ids of one stretch; a character outside the vocabulary is its inverted code point."""
+        last = [~ord(c) for c in " " + text]
+        sizes = [1] * len(last)
+        known, done = self.compatible, -1
+        for at, (size, token) in self.matches.iter(text):
+            if at == done:
+                continue
+            start = at + 1 - size
+            pair = last[start], token
+            fits = not start or known.get(pair)
+            if fits or (fits is None and self.fits(pair)):
+                last[at + 1], sizes[at + 1], done = token, size, at
         found, end = [], len(text)
         while end:
             found.append(last[end])
-            end -= len(last[end])
+            end -= sizes[end]
         return found[::-1]
 
     def ids_of(self, stretch: str) -> tuple[int, ...]:
@@ -108,10 +117,10 @@ class Codec:
         if ids is None:
             out: list[int] = []
             for token in self.tokens(stretch):
-                if token in self.pieces:
-                    out.append(self.pieces[token][1])
+                if token >= 0:
+                    out.append(token)
                 else:
-                    out += [self.byte_ids[b] for b in token.encode()]
+                    out += [self.byte_ids[b] for b in chr(~token).encode()]
             if len(self.known) > REMEMBERED:
                 self.known.clear()
             ids = self.known[stretch] = tuple(out)
