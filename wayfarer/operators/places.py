@@ -1,31 +1,25 @@
 """Places: address search terms, geocoding, weather areas, nearest stops, stop-name
 matching, next and default destinations, walking offers.
 
-Lookups against fixed city catalogues (forecast areas, bus stops) broadcast
-the catalogue only after checking its size; lookups against data that grows
-with users (addresses, search terms) are equi-joins on distinct keys, so a
-popular address costs one row, not one per appointment.
+Lookups are equi-joins on distinct keys (addresses, search terms, grid cells), so
+a popular address or place costs one row, not one per user or appointment.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from wayfarer.functions.geo import EARTH_RADIUS_M, haversine_m, within_bounds
+from wayfarer.functions.geo import haversine_m, within_bounds
 from wayfarer.functions.text import normalise_name, strip_ws
 from wayfarer.functions.timefns import LOCAL_OFFSET_S, to_utc_datetime, ts_lit
 
 POSTCODE = r"\b(\d{6})\b"
 
-# Largest stop catalogue that is broadcast; a city's catalogue is a few thousand rows.
-MAX_BROADCAST_STOPS = 200_000
-MAX_BROADCAST_AREAS = 10_000
+#: Grids of the nearest-stop search, each with cells four times as wide as the one before.
+GRIDS = 10
 
 
 # ---------------------------------------------------------------- search terms and geocoding
@@ -173,60 +167,36 @@ def searchable_stops(clean_catalog: DataFrame) -> DataFrame:
         F.col("Longitude").alias("s_lng"), "catalog_pos")
 
 
-def _brute_force_knn(stops_pdf: pd.DataFrame, k: int):
-    lat = np.radians(stops_pdf["s_lat"].to_numpy(dtype=float))
-    lng = np.radians(stops_pdf["s_lng"].to_numpy(dtype=float))
-    pos = stops_pdf["catalog_pos"].to_numpy(dtype=np.int64)
-    codes = stops_pdf["bus_stop_code"].to_numpy(dtype=object)
-
-    def run(batches):
-        for b in batches:
-            out = []
-            for uid, plat, plng in zip(b["user_id"], b["p_lat"], b["p_lng"]):
-                p1, l1 = np.radians(plat), np.radians(plng)
-                a = np.sin((lat - p1) / 2) ** 2 + np.cos(p1) * np.cos(lat) * np.sin((lng - l1) / 2) ** 2
-                d = 2 * EARTH_RADIUS_M * np.arctan2(np.sqrt(a), np.sqrt(1 - a))
-                order = np.lexsort((pos, np.round(d, 3)))[:k]
-                for r, i in enumerate(order):
-                    out.append((uid, r + 1, codes[i], float(d[i])))
-            yield pd.DataFrame(out, columns=["user_id", "rank", "bus_stop_code", "distance_m"])
-    return run
-
-
-def nearest_stops(points: DataFrame, stops: DataFrame, k: int = 5, cell_deg: float = 0.01) -> DataFrame:
-    """The k nearest stops of every point (user_id, p_lat, p_lng), exactly.
-
-    Pass 1 is an equi-join of each point's 3x3 block of grid cells with the
-    stops of those cells.  Its answer is accepted only when it has k stops and
-    the k-th lies closer than any point outside the block can be; the other
-    points are searched exhaustively against the size-checked catalogue.
-    Distances equal to the millimetre tie and go to the smaller catalog_pos.
+def nearest_stops(points: DataFrame, stops: DataFrame, k: int = 5, cell_deg: float = 0.0025) -> DataFrame:
+    """The k nearest stops of every point (user_id, p_lat, p_lng), exactly, for any number of stops.
+
+    Stops are entered in grids of growing cells, each in its own cell and the eight around
+    it. The finest cell of a point with k entries proves that k stops are near; the cell one
+    grid up, four times as wide, then has every stop that can be nearer (up to 50 degrees of
+    latitude). The widest grid spans the globe and serves points with fewer than k stops.
+    Points shared by many users are searched once. Distances equal to the millimetre tie
+    and go to the smaller catalog_pos.
     """
-    n_stops = stops.count()
-    if n_stops > MAX_BROADCAST_STOPS:
-        raise ValueError(f"stop catalogue of {n_stops} rows exceeds the broadcast bound {MAX_BROADCAST_STOPS}")
-    cell = F.lit(cell_deg)
-    st = stops.select("*", F.floor(F.col("s_lat") / cell).alias("ci"), F.floor(F.col("s_lng") / cell).alias("cj"))
-    offs = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
-    pt = points.select("user_id", "p_lat", "p_lng", F.explode(offs).alias("o"))
-    pt = pt.select("user_id", "p_lat", "p_lng", (F.floor(F.col("p_lat") / cell) + F.col("o.a")).alias("ci"),
-                   (F.floor(F.col("p_lng") / cell) + F.col("o.b")).alias("cj"))
-    cand = pt.join(F.broadcast(st), on=["ci", "cj"], how="inner")
-    cand = cand.withColumn("distance_m", haversine_m(F.col("p_lat"), F.col("p_lng"), F.col("s_lat"), F.col("s_lng")))
-    w = Window.partitionBy("user_id").orderBy(F.round("distance_m", 3), "catalog_pos")
-    ranked = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    # Anything outside the block differs by at least one cell in latitude or longitude.
-    bound_m = EARTH_RADIUS_M * np.radians(cell_deg) * np.cos(np.radians(2.0)) * 0.999
-    ok_users = (ranked.groupBy("user_id").agg(F.count("*").alias("_n"), F.max("distance_m").alias("_dk"))
-                .filter((F.col("_n") >= min(k, n_stops)) & (F.col("_dk") < bound_m)).select("user_id"))
-    grid = ranked.join(ok_users, on="user_id", how="left_semi").select(
-        "user_id", F.col("rank").cast("int").alias("rank"), "bus_stop_code", "distance_m")
-    rest = points.join(ok_users, on="user_id", how="left_anti").select("user_id", "p_lat", "p_lng")
-    stops_pdf = stops.select("bus_stop_code", "s_lat", "s_lng", "catalog_pos").toPandas()
-    schema = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("rank", T.IntegerType()),
-                           T.StructField("bus_stop_code", T.StringType()), T.StructField("distance_m", T.DoubleType())])
-    exact = rest.mapInPandas(_brute_force_knn(stops_pdf, k), schema)
-    return grid.unionByName(exact)
+    grids = range(GRIDS)
+
+    def cells(lat: str, lng: str) -> dict[str, Column]:
+        width = F.lit(cell_deg) * F.pow(F.lit(4.0), F.col("grid"))
+        return {"ci": F.floor(F.col(lat) / width), "cj": F.floor(F.col(lng) / width)}
+
+    steps = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
+    near = stops.select("*", F.explode(F.array(*map(F.lit, grids))).alias("grid")).withColumns(cells("s_lat", "s_lng"))
+    near = near.withColumn("step", F.explode(steps)).withColumns(
+        {"ci": F.col("ci") + F.col("step.i"), "cj": F.col("cj") + F.col("step.j")}).drop("step")
+    enough = near.groupBy("grid", "ci", "cj").agg(F.count("*").alias("n")).filter(F.col("n") >= k)
+    spots = points.select("p_lat", "p_lng").distinct()
+    proven = spots.select("*", F.explode(F.array(*map(F.lit, grids[:-1]))).alias("grid")).withColumns(cells("p_lat", "p_lng"))
+    proven = proven.join(enough, ["grid", "ci", "cj"]).groupBy("p_lat", "p_lng").agg((F.min("grid") + 1).alias("grid"))
+    spots = spots.join(proven, ["p_lat", "p_lng"], "left").fillna(grids[-1], ["grid"]).withColumns(cells("p_lat", "p_lng"))
+    found = spots.join(near, ["grid", "ci", "cj"]).withColumn(
+        "distance_m", haversine_m(F.col("p_lat"), F.col("p_lng"), F.col("s_lat"), F.col("s_lng")))
+    w = Window.partitionBy("p_lat", "p_lng").orderBy(F.round("distance_m", 3), "catalog_pos")
+    found = found.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return points.join(found, ["p_lat", "p_lng"]).select("user_id", "rank", "bus_stop_code", "distance_m")
 
 
 def first_live_stop(candidates: DataFrame, responses: DataFrame) -> DataFrame:

@@ -166,12 +166,12 @@ def alternatives_by_arrival(spark: SparkSession, root: str, as_of=None, k: int |
                                              _by_service(t, now), k)
 
 
-def route_notes(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Ordered human notes for each alternative of each next appointment."""
+def route_notes(spark: SparkSession, root: str, as_of=None, k: int | None = None) -> DataFrame:
+    """Ordered human notes for each alternative of each next appointment, or for its ``k`` earliest."""
     t, now = _ctx(spark, root, as_of)
     by_service = _by_service(t, now)
     alts = recommend.alternatives_by_arrival(_best(t, now), _enriched(t, now, future_only=True), t.route_legs,
-                                             by_service, 3)
+                                             by_service, k)
     dis = recommend.route_disruptions(t.route_legs, ranking.active_alerts(t.train_alerts, now))
     return recommend.route_notes(alts, t.route_legs, by_service, dis)
 
@@ -635,10 +635,10 @@ def _models_exist(spark: SparkSession, d: str) -> bool:
     return all(fs.exists(P(f"{d}/{m}/metadata")) for m in (models.DURATION_MODEL, models.CROWD_MODEL))
 
 
-def _score(spark: SparkSession, t: Tables, now, d: str) -> DataFrame:
+def _score(spark: SparkSession, t: Tables, now, d: str, recs: DataFrame | None = None) -> DataFrame:
     inputs = _scoring_inputs(t, now)
     dur = models.predict_minutes(models.load(f"{d}/{models.DURATION_MODEL}"), mlf.duration_features(inputs))
-    recs = _recommendation_rows(t, now).select("event_id", "leave_by")
+    recs = (_recommendation_rows(t, now) if recs is None else recs).select("event_id", "leave_by")
     crowd = models.predict_crowd(models.load(f"{d}/{models.CROWD_MODEL}"), mlf.crowd_features(inputs, recs))
     base = inputs.select("option_id", "event_id", "boarding_stop_code", "alighting_stop_code", "transit_service_no")
     j = base.join(dur, on="option_id").join(crowd, on="option_id")
@@ -698,24 +698,27 @@ def _feed_counts(t: Tables, now, clock) -> dict:
 EMPTY_MESSAGES = {"calendar": "no events", "routes": "no itineraries", "weather": "no items"}
 
 
+def _audited(spark: SparkSession, source: str, work) -> DataFrame:
+    """The audit row of one stage; ``work`` does it and returns its number of rows.
+
+    An error is recorded, so that the next stage still runs. Feeds that always carry
+    something are in error when they bring no rows.
+    """
+    with Timer() as tm:
+        try:
+            n, problem = int(work()), None
+        except Exception as exc:
+            n, problem = 0, f"{type(exc).__name__}: {exc}"
+    if problem is None and n == 0:
+        problem = EMPTY_MESSAGES.get(source)
+    return audit_row(spark, source, n, tm.ms, "error" if problem else "success", problem)
+
+
 def audit_feed_runs(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
     """One audit row per feed for the batch fetched by ``as_of``; a failing feed does not stop the others."""
     t, now = _ctx(spark, root, as_of)
     wh = _wh(spark, warehouse)
-    rows = []
-    for source, count in _feed_counts(t, now, ts_lit(as_of)).items():
-        with Timer() as tm:
-            try:
-                n, err = int(count()), None
-            except Exception as exc:  # a broken feed is reported, the next one still runs
-                n, err = 0, f"{type(exc).__name__}: {str(exc)[:200]}"
-        if err is not None:
-            status, msg = "error", err
-        elif n == 0 and source in EMPTY_MESSAGES:
-            status, msg = "error", EMPTY_MESSAGES[source]
-        else:
-            status, msg = "success", None
-        rows.append(audit_row(spark, source, n, tm.ms, status, msg))
+    rows = [_audited(spark, source, count) for source, count in _feed_counts(t, now, ts_lit(as_of)).items()]
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
@@ -899,12 +902,11 @@ def commute_batch_run(spark: SparkSession, root: str, as_of=None, warehouse: str
     stage = []
 
     def run(source, fn):
-        with Timer() as tm:
-            try:
-                n, status, msg = fn(), "success", None
-            except Exception as exc:  # one failing feed must not stop the others
-                n, status, msg = 0, "error", f"{type(exc).__name__}: {str(exc)[:200]}"
-        stage.append(audit_row(spark, source, n, tm.ms, status, msg))
+        stage.append(_audited(spark, source, fn))
+
+    def current(name, otherwise):
+        """A table as the run left it, or as it was stored when no stage has written it."""
+        return wh.read(name) if wh.exists(name) else otherwise
 
     def calendar():
         new, stored = _calendar_upsert(t, now, clock)
@@ -913,7 +915,20 @@ def commute_batch_run(spark: SparkSession, root: str, as_of=None, warehouse: str
         return new.count()
 
     run("calendar", calendar)
-    t1 = t.replaced(calendar_events=wh.read("calendar_events")) if wh.exists("calendar_events") else t
+    t0 = t.replaced(calendar_events=current("calendar_events", t.calendar_events))
+
+    def default_commutes():
+        resolved = places.geocode(places.user_addresses(t0.users), feeds.geocode_answers(t0.payloads, now))
+        trips = places.default_destinations(t0.users, places.next_events(t0.calendar_events, now), resolved,
+                                            _origins(t0, now), as_of)
+        areas = places.assign_weather_areas(trips, feeds.weather_areas(t0.payloads, now))
+        trips = trips.join(areas.select("event_id", "nearest_weather_area"), "event_id", "left")
+        new = wh.write("default_commutes", trips.withColumn("ingested_at", now))
+        wh.write("calendar_events", upkeep.upsert(t0.calendar_events, new, ["event_id"]))
+        return new.count()
+
+    run("default_commutes", default_commutes)
+    t1 = t.replaced(calendar_events=current("calendar_events", t.calendar_events))
 
     def routes():
         new = feeds.load_route_options(t1.payloads, clock)
@@ -968,8 +983,7 @@ def commute_batch_run(spark: SparkSession, root: str, as_of=None, warehouse: str
         return stale.count()
 
     run("purge", purge)
-    t3 = t2.replaced(calendar_events=wh.read("calendar_events"), route_options=wh.read("route_options"),
-                     route_legs=wh.read("route_legs"))
+    t3 = t2.replaced(**{n: current(n, getattr(t2, n)) for n in ("calendar_events", "route_options", "route_legs")})
 
     def recommend_stage():
         rows = wh.write("recommendations_batch", _recommendation_rows(t3, now))
@@ -1062,53 +1076,137 @@ def trip_phases(spark: SparkSession, root: str, period_days: int = 7) -> DataFra
     return spark.read.schema(tracking.PHASE_SCHEMA).parquet(out)
 
 
-def live_recommendations(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Recommendations recomputed only for appointments whose routes or weather changed.
+def _route_marks(options: DataFrame, legs: DataFrame) -> DataFrame:
+    """One value per appointment for what its options and legs say, whenever they were fetched."""
+    steps = legs.groupBy("option_id").agg(
+        F.sort_array(F.collect_list(F.xxhash64(*[c for c in legs.columns if c != "fetched_at"]))).alias("_legs"))
+    said = F.xxhash64(*[c for c in options.columns if c != "fetched_at"], "_legs")
+    return options.join(steps, "option_id", "left").groupBy("event_id").agg(F.sort_array(F.collect_list(said)).alias("mark"))
+
+
+def _refresh(spark: SparkSession, t: Tables, batch: DataFrame, now, model_dir: str, state: str, batch_id: int) -> bool:
+    """Apply one micro-batch of route and weather payloads to the state that the previous one left.
 
-    Route and weather payloads are streamed in landing order; each micro-batch
-    names the changed appointments, their new itineraries replace the stored
-    ones, and only those appointments are re-ranked and re-recommended.
-    Returns every recommendation row written, with its micro-batch and cause.
+    The state holds what differs from the stored tables: routes and predictions of refreshed
+    appointments, and the newest forecast of each area. Each micro-batch writes its own version
+    from the previous version, so a repeated micro-batch gives the same result. Returns
+    whether any appointment was recomputed.
+    """
+    def before(name: str) -> DataFrame:
+        if batch_id:
+            return spark.read.parquet(f"{state}/{name}/{batch_id - 1}")
+        return spark.createDataFrame([], SCHEMAS[name])
+
+    def after(name: str, df: DataFrame) -> DataFrame:
+        path = f"{state}/{name}/{batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    def routes_of(ids: DataFrame, options: DataFrame, legs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        stored = t.route_options.join(ids, "event_id", "left_semi").join(options, "event_id", "left_anti")
+        newer = options.join(ids, "event_id", "left_semi")
+        return stored.unionByName(newer), t.route_legs.join(stored, "option_id", "left_semi").unionByName(
+            legs.join(newer, "option_id", "left_semi"))
+
+    old_options, old_legs = before("route_options"), before("route_legs")
+    new_options, new_legs = feeds.load_route_options(batch, now), feeds.load_route_legs(batch, now)
+    # A payload that landed late does not undo a newer one.
+    known = old_options.groupBy("event_id").agg(F.max("fetched_at").alias("_known"))
+    new_options = new_options.join(known, "event_id", "left").filter(
+        F.col("_known").isNull() | (F.col("fetched_at") >= F.col("_known"))).drop("_known")
+    refreshed = after("refreshed", new_options.select("event_id").distinct())
+    replaced = old_options.join(refreshed, "event_id", "left_semi")
+    options = after("route_options", upkeep.replace_children(old_options, new_options, "event_id", refreshed))
+    legs = after("route_legs", old_legs.join(replaced, "option_id", "left_anti").unionByName(
+        new_legs.join(options.join(refreshed, "event_id", "left_semi"), "option_id", "left_semi").select(*old_legs.columns)))
+    was = _route_marks(*routes_of(refreshed, old_options, old_legs)).withColumnRenamed("mark", "_was")
+    by_route = _route_marks(*routes_of(refreshed, options, legs)).join(was, "event_id", "left").filter(
+        ~F.col("mark").eqNullSafe(F.col("_was"))).select("event_id", F.lit("routes").alias("cause"))
+
+    forecasts = before("weather_forecast") if batch_id else t.weather_forecast
+    old_weather = ranking.latest_forecast_per_area(forecasts, now)
+    landed = feeds.load_weather(batch, now).select(*old_weather.columns)
+    weather = after("weather_forecast", ranking.latest_forecast_per_area(old_weather.unionByName(landed), now))
+    told = old_weather.select("area", "forecast", "is_rainy", F.lit(True).alias("_told"))
+    areas = weather.join(told, ["area", "forecast", "is_rainy"], "left_anti").select(F.col("area").alias("nearest_weather_area"))
+    by_weather = ranking.future_events(t.calendar_events, now).join(areas, "nearest_weather_area", "left_semi").select(
+        "event_id", F.lit("weather").alias("cause"))
+    changed = after("changed", by_route.unionByName(by_weather).groupBy("event_id").agg(F.min("cause").alias("cause")))
+
+    old_predictions = before("predictions")
+    if changed.isEmpty():
+        after("predictions", old_predictions)
+        return False
+    options, legs = routes_of(changed, options, legs)
+    predictions = t.predictions.join(changed, "event_id", "left_semi").join(
+        old_predictions, "event_id", "left_anti").unionByName(old_predictions.join(changed, "event_id", "left_semi"))
+    t = t.replaced(
+        calendar_events=t.calendar_events.join(changed, "event_id", "left_semi"), weather_forecast=weather,
+        route_options=after("changed_options", options), route_legs=after("changed_legs", legs))
+    routes = _enriched(t, now)
+    recs = after("recommendations", recommend.recommendations(
+        ranking.best_routes(ranking.with_reason(routes), now, "all"), t.route_legs,
+        recommend.rain_walk_warnings(routes, t.route_legs),
+        recommend.route_disruptions(t.route_legs, ranking.active_alerts(t.train_alerts, now)), now,
+    ).join(changed, "event_id").withColumn("batch_id", F.lit(batch_id)))
+    scored = after("scored", _score(spark, t, now, model_dir, recs))
+    predictions = after("scored_predictions", upkeep.merge_columns(predictions, scored, ["prediction_id"], PREDICT_COLUMNS))
+    minutes = outcomes.backfill_durations(
+        predictions, t.calendar_events, t.route_options, t.route_legs, t.bus_arrivals, t.train_alerts, now)
+    crowds = outcomes.backfill_crowds(predictions, t.calendar_events, t.bus_arrivals, now)
+    for rows, column in ((minutes, "actual_min"), (crowds, "actual_crowd")):
+        predictions = upkeep.merge_columns(
+            predictions, rows.select("prediction_id", column), ["prediction_id"], [column], insert=False)
+    after("predictions", old_predictions.join(changed, "event_id", "left_anti").unionByName(predictions))
+    return True
+
+
+def live_recommendations(spark: SparkSession, root: str, as_of=None, model_dir: str | None = None,
+                         warehouse: str | None = None, waves: int = 4) -> DataFrame:
+    """Recommendations, scores and backfills recomputed where routes or weather changed.
+
+    Route and weather payloads fetched by ``as_of`` land in waves, and a stream restarted from
+    its checkpoint takes each wave. An appointment is recomputed when its itineraries say
+    something new, or when the forecast of its area changed before it started; payloads that
+    repeat what is known do nothing. Later waves build on earlier ones. The scores and
+    backfilled outcomes go into the warehouse's ``predictions``. With no ``model_dir`` both
+    models are trained first.
+
+    Returns every recommendation made, with its micro-batch and cause, how many of the
+    appointment's options have a prediction, and how many of those a known outcome.
     """
     t, now = _ctx(spark, root, as_of)
+    if model_dir is None:
+        model_dir = _model_dir(spark, None)
+        train_duration_model(spark, root, as_of, model_dir)
+        train_crowd_model(spark, root, as_of, model_dir)
     d = work_dir(spark, "live")
-    landing, out_dir, ckpt = f"{d}/landing", f"{d}/recommendations", f"{d}/checkpoint"
-    for w in sfeeds.landing_waves(t.payloads.filter(F.col("feed").isin("routes", "weather")), 4):
-        sfeeds.land(w, landing)
-    src = spark.readStream.schema(SCHEMAS["payloads"]).option("maxFilesPerTrigger", 1).parquet(landing)
+    state = f"{d}/state"
+    done = []
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        changed = (batch.filter(F.col("feed").isin("routes", "weather") & (F.col("http_status") == 200)
-                                & F.col("event_id").isNotNull())
-                   .groupBy("event_id").agg(F.when(F.bool_or(F.col("feed") == "routes"), F.lit("routes"))
-                                            .otherwise(F.lit("weather")).alias("cause")))
-        new_opts = feeds.load_route_options(batch)
-        refreshed = new_opts.select("event_id").distinct()
-        opts = upkeep.replace_children(t.route_options, new_opts, "event_id", refreshed)
-        new_legs = feeds.load_route_legs(batch)
-        stale = t.route_options.join(refreshed, on="event_id", how="left_semi").select("option_id").unionByName(
-            new_legs.select("option_id")).distinct()
-        legs = t.route_legs.join(stale, on="option_id", how="left_anti").unionByName(new_legs.select(*t.route_legs.columns))
-        events = t.calendar_events.join(changed, on="event_id", how="left_semi")
-        t2 = t.replaced(route_options=opts.join(changed, on="event_id", how="left_semi"), route_legs=legs,
-                        calendar_events=events)
-        rows = recommend.recommendations(
-            ranking.best_routes(ranking.with_reason(_enriched(t2, now)), now, "all"), t2.route_legs,
-            recommend.rain_walk_warnings(_enriched(t2, now), t2.route_legs),
-            recommend.route_disruptions(t2.route_legs, ranking.active_alerts(t2.train_alerts, now)), now)
-        (rows.join(changed, on="event_id", how="inner").withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}"))
-
-    q = src.writeStream.foreachBatch(sink).option("checkpointLocation", ckpt).trigger(availableNow=True).start()
-    q.awaitTermination()
-    try:
-        return spark.read.parquet(out_dir).drop("batch")
-    except AnalysisException as e:
-        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        # No payload changed any appointment.
-        return spark.createDataFrame([], T.StructType(SCHEMAS["recommendations"].fields + [
-            T.StructField("cause", T.StringType()), T.StructField("batch_id", T.IntegerType())]))
+        if _refresh(spark, t, batch, now, model_dir, state, batch_id):
+            done.append(batch_id)
+
+    wanted = t.payloads.filter(F.col("feed").isin("routes", "weather") & (F.col("fetched_at") <= now))
+    for wave in sfeeds.landing_waves(wanted, waves):
+        sfeeds.land(wave, f"{d}/landing")
+        src = spark.readStream.schema(SCHEMAS["payloads"]).parquet(f"{d}/landing")
+        src.writeStream.foreachBatch(sink).option("checkpointLocation", f"{d}/checkpoint").trigger(
+            availableNow=True).start().awaitTermination()
+    schema = T.StructType(SCHEMAS["recommendations"].fields + [
+        T.StructField("cause", T.StringType()), T.StructField("batch_id", T.IntegerType())])
+    out = spark.createDataFrame([], schema).withColumns({"n_predicted": F.lit(0).cast("long"), "n_known": F.lit(0).cast("long")})
+    for batch_id in done:
+        counts = spark.read.parquet(f"{state}/predictions/{batch_id}").groupBy("event_id").agg(
+            F.count("predicted_min").alias("n_predicted"), F.count("actual_min").alias("n_known"))
+        rows = spark.read.parquet(f"{state}/recommendations/{batch_id}").join(counts, "event_id", "left")
+        out = out.unionByName(rows.fillna(0, ["n_predicted", "n_known"]))
+    if done:
+        fresh = spark.read.parquet(f"{state}/predictions/{done[-1]}")
+        kept = t.predictions.join(fresh.select("prediction_id"), "prediction_id", "left_anti")
+        _wh(spark, warehouse).write("predictions", kept.unionByName(fresh))
+    return out
 
 
 # ---------------------------------------------------------------- profiles

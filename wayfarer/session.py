@@ -43,12 +43,14 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Only when the session has none (single-machine tests) is a fresh private
-    folder created and registered.
+    A session on one machine that has none gets a fresh private folder. On a cluster
+    that would be out of the executors' reach, so there the setting is required.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="wayfarer-ckpt-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

@@ -80,7 +80,9 @@ class Warehouse:
         cols = [c for c in columns if c != part_col] + [part_col]
         live = f"{self.root}/{name}/live"
         if not self._fs.exists(self._Path(f"{live}/_SUCCESS")):
-            base = seed.select(*cols) if seed is not None else updates.select(*cols).limit(0)
+            base = updates.select(*cols).limit(0)
+            if seed is not None:
+                base = upsert(seed.select(*cols), base, keys + [part_col])
             base.write.mode("errorifexists").partitionBy(part_col).parquet(live)
         touched = [r[0] for r in updates.select(part_col).distinct().collect()]
         if not touched:
