@@ -25,7 +25,6 @@ from wayfarer.sources import feeds
 from wayfarer.streaming import feeds as sfeeds
 from wayfarer.streaming import tracking
 from wayfarer.sources.warehouse import Timer, Warehouse, audit_row
-from wayfarer.operators.upkeep import conform_schema
 from wayfarer.tables import PRIMARY_KEYS, SCHEMAS, Tables, table_path
 
 
@@ -972,7 +971,7 @@ def commute_batch_run(spark: SparkSession, root: str, as_of=None, warehouse: str
     for n in ["bus_arrivals", "weather_forecast"]:
         live = f"{wh.root}/{n}_by_date/live"
         if wh._fs.exists(wh._Path(f"{live}/_SUCCESS")):
-            fresh[n] = conform_schema(spark.read.parquet(live), SCHEMAS[n])
+            fresh[n] = spark.read.schema(SCHEMAS[n]).parquet(live)
     t2 = t1.replaced(**fresh)
 
     def purge():

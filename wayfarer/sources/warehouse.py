@@ -79,6 +79,8 @@ class Warehouse:
 
         cols = [c for c in columns if c != part_col] + [part_col]
         live = f"{self.root}/{name}/live"
+        # A table without rows has no file to take the schema from.
+        table = self.spark.read.schema(updates.select(*cols).schema)
         if not self._fs.exists(self._Path(f"{live}/_SUCCESS")):
             base = updates.select(*cols).limit(0)
             if seed is not None:
@@ -86,14 +88,14 @@ class Warehouse:
             base.write.mode("errorifexists").partitionBy(part_col).parquet(live)
         touched = [r[0] for r in updates.select(part_col).distinct().collect()]
         if not touched:
-            return self.spark.read.parquet(live)
-        current = self.spark.read.parquet(live).filter(F.col(part_col).isin(touched)).select(*cols)
+            return table.parquet(live)
+        current = table.parquet(live).filter(F.col(part_col).isin(touched)).select(*cols)
         merged = upsert(current, updates, keys + [part_col], order)
         staging = f"{self.root}/{name}/staging-{uuid.uuid4().hex[:12]}"
         merged.write.mode("errorifexists").partitionBy(part_col).parquet(staging)
         (self.spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part_col).parquet(live))
-        return self.spark.read.parquet(live)
+        return table.parquet(live)
 
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(f"{self.root}/{name}/log")
