@@ -115,6 +115,17 @@ def test_licenses(spark):
     assert got[1]["labels"] == ["cc-by-nc", "mpl-2"] and got[2]["labels"] == [] and got[2]["n_words"] == 0
 
 
+def test_licenses_are_found_in_every_wording(spark):
+    texts = {
+        "Released under GPL v3": "gpl-3", "Distributed under the 3-clause BSD.": "bsd-3-clause",
+        "available under CC0 1.0": "cc0", "published under the terms of the AGPL v3": "agpl-3",
+        "governed by the Expat": "mit", "This work is covered by zlib/libpng": "zlib", "Released under pressure": "",
+    }
+    rows = spark.createDataFrame([(text, text) for text in texts], "doc_id string, text string")
+    got = {r["doc_id"]: ",".join(r["labels"]) for r in licenses.scan(rows, {"cc-by-nc": "cc by nc"}).collect()}
+    assert got == texts
+
+
 def test_scores_form_a_distribution_and_prefer_known_text(spark):
     rows = [(i, PROSE * 3, False) for i in range(5)] + [(5, PROSE, True), (6, PROSE[::-1], True), (7, None, True)]
     rows = spark.createDataFrame(rows, "doc_id long, text string, held boolean")

@@ -65,7 +65,8 @@ LICENSES = (
     License("lgpl-3", "lgpl", r"(?:gnu )?lgpl ?(?:version )?(?:v ?)?3(?: 0)?"),
     License("lgpl-3", "lesser", r"(?:gnu )?lesser general public license (?:version |v )?3(?: 0)?"),
     License("lppl-1.3c", "latex", r"latex project public license"),
-    License("mit", "mit", r"(?:mit|mit x11|expat)"),
+    License("mit", "expat", r"expat"),
+    License("mit", "mit", r"mit(?: x11)?"),
     License("mpl-1.1", "mozilla", r"mozilla public license (?:version |v )?1 1"),
     License("mpl-2", "mozilla", r"mozilla public license(?: (?:version |v )?2 0)?"),
     License("ms-pl", "microsoft", r"microsoft public license"),
@@ -77,15 +78,20 @@ LICENSES = (
     License("zlib", "zlib", r"zlib(?: libpng)?"),
 )
 
-#: Ways of naming a licence, from the surest to the weakest, with the confidence each gives.
+#: Ways of naming a licence, from the surest to the weakest: the pattern, words without which
+#: it can't match, and the confidence it gives.
 WORDINGS = (
-    (r"spdx license identifier {}", 1.0),
-    (r"(?:re)?(?:licensed|released|distributed|published) under (?:the )?(?:terms of )?(?:the )?{}(?: license)?", 1.0),
-    (r"(?:available|provided|covered|governed) (?:under|by) (?:the )?(?:terms of )?(?:the )?{}(?: license)?", 0.9),
-    (r"(?:under|subject to) (?:the )?(?:terms of )?(?:the )?{} license", 0.9),
-    (r"licen[cs]e (?:is )?(?:the )?{}", 0.8),
-    (r"{} licen[cs]ed?", 0.7),
+    (r"spdx license identifier {}", r"licen[cs]e", 1.0),
+    (r"(?:re)?(?:licensed|released|distributed|published) under (?:the )?(?:terms of )?(?:the )?{}(?: license)?",
+     r"(?:licensed|released|distributed|published) under", 1.0),
+    (r"(?:available|provided|covered|governed) (?:under|by) (?:the )?(?:terms of )?(?:the )?{}(?: license)?",
+     r"(?:available|provided|covered|governed) (?:under|by)", 0.9),
+    (r"(?:under|subject to) (?:the )?(?:terms of )?(?:the )?{} license", r"licen[cs]e", 0.9),
+    (r"licen[cs]e (?:is )?(?:the )?{}", r"licen[cs]e", 0.8),
+    (r"{} licen[cs]ed?", r"licen[cs]e", 0.7),
 )
+#: What every text with a licence statement contains.
+STATED = "(?i)" + "|".join(dict.fromkeys(stem for _, stem, _ in WORDINGS))
 
 
 def flat_words(text: Column) -> Column:
@@ -113,7 +119,7 @@ def _signatures() -> Column:
             F.lit(x.label).alias("label"), F.lit(x.keyword).alias("keyword"),
             F.lit(_whole(wording.format(x.name))).alias("pattern"), F.lit(sure).alias("sure"),
         )
-        for wording, sure in WORDINGS
+        for wording, _, sure in WORDINGS
         for x in LICENSES
     ]
     return F.array(*rules)
@@ -160,12 +166,10 @@ def scan(docs: DataFrame, phrases: dict[str, str], id_col: str = "doc_id", text_
     ``first_word`` and ``last_word`` are the word numbers (from 0) of the first and last.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), flat_words(F.col(text_col)).alias("flat"))
-    gate = F.regexp_like("flat", F.lit("(?i)licen[cs]e|cc by|" + "|".join(phrases.values())))
-    none = F.array().cast("array<struct<start:int,end:int,label:string>>")
     rows = rows.select(
         "*",
-        F.when(gate, phrase_places(F.col("flat"), phrases)).otherwise(none).alias("places"),
-        F.when(gate, detections(F.col("flat"))).alias("found"),
+        phrase_places(F.col("flat"), phrases).alias("places"),
+        F.when(F.regexp_like("flat", F.lit(STATED)), detections(F.col("flat"))).alias("found"),
     )
 
     def word_number(place: Column) -> Column:
