@@ -70,11 +70,66 @@ LABELLED = """
 25 0.0 30 40 0 1
 60 0.0 4 80 0 1
 90 0.1 60 3 0 1
+300 0.0 0 20 0 1
+300 0.0 40 9 0 1
+300 0.0 0 0 0 1
+120 0.0 3 12 0 1
+60 0.0 20 26 0 1
+40 0.0 2 3 0 1
+30 0.0 90 16 0 1
+20 0.0 300 0 0 1
+13 0.0 2 4 0 1
+13 0.0 60 20 0 1
 18 0.0 0 70 0 1
 16 0.0 0 0 0 1
+5 0.0 0 20 0 1
+8 0.0 3 13 0 1
+12 0.0 12 25 0 1
 7 0.0 40 60 0 1
 4 0.0 55 70 0 1
 3 0.0 90 35 0 1
+3 0.0 40 0 0 1
+9 0.0 13 4 0 1
+12 0.0 30 12 0 1
+12 0.0 12 12 0 1
+11 0.0 3 6 0 1
+12 0.0 0 0 0 1
+8 0.0 0 12 0 1
+7 0.0 6 2 0 1
+7 0.0 1 9 0 1
+7 0.0 0 0 0 1
+5 0.0 7 0 0 1
+3 0.0 0 7 0 1
+6 0.0 2 8 0 1
+6 0.0 0 6 0 0
+4 0.0 6 6 0 0
+5 0.0 6 0 0 0
+2 0.0 6 3 0 0
+6 0.0 0 0 0 0
+5 0.0 60 20 -1 0
+8 0.0 3 40 -1 0
+6 0.0 90 0 -1 0
+30 0.0 0 60 -1 0
+200 0.0 60 60 -1 0
+16 0.0 4 12 -1 0
+40 0.45 30 30 0 1
+25 0.4 0 8 0 1
+70 0.5 60 12 0 1
+10 0.5 40 30 0 1
+2 1.0 40 3 0 0
+4 1.0 0 60 0 0
+3 1.0 80 70 0 0
+8 0.8 60 0 0 0
+12 0.9 5 30 0 0
+25 1.0 0 90 0 0
+60 0.9 40 40 0 0
+30 0.7 3 3 0 0
+40 1.0 30 60 1 1
+30 0.9 2 4 1 1
+6 1.0 20 0 1 1
+3 1.0 1 30 1 1
+20 1.0 0 0 1 1
+2 0.0 1 0 1 1
 """
 
 
@@ -148,7 +203,7 @@ def features(blocks: list[Block]) -> np.ndarray:
     return np.array([[b.words, b.linked, words[i], words[i + 2], b.surroundings] for i, b in enumerate(blocks)], float)
 
 
-def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 5) -> tuple | int:
+def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 6) -> tuple | int:
     """A decision tree by least Gini impurity: (feature, threshold, at most, above), or a label."""
     if depth == 0 or labels.min() == labels.max():
         return int(2 * labels.sum() > len(labels))
