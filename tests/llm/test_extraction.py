@@ -19,3 +19,25 @@ def test_articles_without_marker_elements_are_whole(lengths):
         page += "<div><a href=/a>More about words from other pages</a></div><div>Printed today</div><div>Contact</div>"
         assert extraction.main_text(page, TREE).split("\n")[: len(article)] == article
         assert "More about" not in extraction.main_text(page, TREE)
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="content-sidebar-wrap"><main class="content"><p>{}</p></main><div class="sidebar">Other</div></div>',
+    '<div class="site has-sidebar"><div><p>{}</p></div></div>',
+    '<article class="post category-social"><p>{}</p></article>',
+    '<div class="page-banner"><article><p>{}</p></article></div>',
+    '<form id="search"><main><p>{}</p></main></form>',
+    '<div class="entry"><div class="entry-header"><h1>{}</h1></div><div class="entry-tags">Other</div></div>',
+])
+def test_wrappers_named_after_furniture_keep_their_article(page):
+    assert extraction.main_text(page.format(words(30)), TREE) == words(30)
+
+
+@pytest.mark.parametrize("page", [
+    '<section id="comments"><article class="comment-body"><p>{}</p></article></section>',
+    '<div class="related-posts"><article><p>{}</p></article></div>',
+    '<div class="site-footer-wrap"><p>{}</p></div>',
+    '<aside><article><p>{}</p></article></aside>',
+])
+def test_articles_of_companions_stay_out(page):
+    assert extraction.main_text(page.format(words(30)), TREE) == ""

@@ -28,6 +28,7 @@ MARKUP = re.compile(
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small "
              "span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that are page furniture with all they hold, except a main element.
 FURNITURE = set("nav aside footer form menu dialog fieldset address".split())
 #: Words in a class, id or role that mark page furniture, and words that mark an article.
 FURNITURE_HINTS = set(
@@ -36,6 +37,10 @@ FURNITURE_HINTS = set(
     "promotion related replies reply search share sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget".split()
 )
 ARTICLE_HINTS = set("article content main post story entry".split())
+#: Furniture that may hold articles of its own, such as comments and teasers of other pages.
+COMPANIONS = set("ad ads advert adverts advertisement comment comments promo promotion related replies reply sidebar sponsor sponsored widget".split())
+#: Words that turn a compound name into a statement about a page or its topic: has-sidebar, category-social.
+ABOUT = set("has have with without no not is supports category tag topic type format layout".split())
 HINTS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WHITE = re.compile(r"\s+")
 
@@ -140,14 +145,38 @@ class Block(NamedTuple):
     surroundings: int
 
 
+def _hints(attributes: str) -> tuple[set[str], set[str]]:
+    """Words in an element's names that mark it as furniture, and those that mark it as an article."""
+    furniture, article = set(), set()
+    for name in " ".join("".join(m.groups("")) for m in HINTS.finditer(attributes)).lower().split():
+        parts = re.findall("[a-z]+", name)
+        marks = FURNITURE_HINTS.intersection(parts)
+        if not marks:
+            article |= ARTICLE_HINTS.intersection(parts)
+        # post-comments are comments, but content-sidebar-wrap holds both and entry-header has the title.
+        elif not ABOUT.intersection(parts) and (
+            not ARTICLE_HINTS.intersection(parts) or (parts[-1] in FURNITURE_HINTS and parts[-1] != "header")
+        ):
+            furniture |= marks
+    return furniture, article
+
+
 def _surroundings(tag: str, attributes: str, outer: int) -> int:
-    """Whether an element is furniture (-1), an article (1) or neither (0), given what holds it."""
-    if outer < 0 or tag in FURNITURE or (tag == "header" and not outer):
-        return -1
-    hints = {w for m in HINTS.finditer(attributes) for w in re.split(r"[^a-z]+", "".join(m.groups("")).lower())}
-    if hints & FURNITURE_HINTS and tag not in ("html", "body", "main"):
+    """Whether an element is furniture (below 0), an article (1) or neither (0), given what holds it.
+
+    A main element ends any furniture around it. An article ends that of a generic
+    wrapper (-1), but not that of companions and furniture elements (-2).
+    """
+    if tag == "main":
+        return 1
+    furniture, article = _hints(attributes)
+    if tag in ("html", "body"):
+        furniture = set()
+    if outer < -1 or tag in FURNITURE or (tag == "header" and not outer) or furniture & COMPANIONS:
+        return -2
+    if furniture or (outer < 0 and tag != "article"):
         return -1
-    return 1 if outer or tag in ("article", "main") or (hints & ARTICLE_HINTS and tag != "body") else 0
+    return 1 if outer > 0 or tag == "article" or (article and tag != "body") else 0
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -200,7 +229,7 @@ def text_blocks(page: str) -> list[Block]:
 def features(blocks: list[Block]) -> np.ndarray:
     """One row per block: words, link density, words before, words after, surroundings."""
     words = [0, *(b.words for b in blocks), 0]
-    return np.array([[b.words, b.linked, words[i], words[i + 2], b.surroundings] for i, b in enumerate(blocks)], float)
+    return np.array([[b.words, b.linked, words[i], words[i + 2], max(b.surroundings, -1)] for i, b in enumerate(blocks)], float)
 
 
 def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 6) -> tuple | int:
