@@ -41,3 +41,15 @@ def test_wrappers_named_after_furniture_keep_their_article(page):
 ])
 def test_articles_of_companions_stay_out(page):
     assert extraction.main_text(page.format(words(30)), TREE) == ""
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>Title</title><meta charset=utf-8><style>p {{}}</style><body><p>{}</p></body></html>",
+    "<head><title>Title</title><p>{}</p>",
+    '<svg class="icon" viewBox="0 0 1 1"/><p>{}</p><svg><text>Drawn</text></svg>',
+    "<math/><p>{}</p>",
+    "<button><p>{}</p><button>Send</button>",
+    "<svg><path d='M0 0'/><title>Icon</title></svg><p>{}</p><script>let x = 1",
+])
+def test_unseen_elements_without_end_tag_leave_the_page_whole(page):
+    assert extraction.main_text(page.format(words(30)), TREE) == words(30)

@@ -18,11 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Elements whose content is never text of the page.
-UNSEEN = "script|style|noscript|template|svg|math|iframe|object|canvas|head|title|select|textarea|button"
+#: Elements whose content is never text of the page. Without an end tag they last to its end.
+UNSEEN = "script|style|noscript|template|iframe|title|textarea"
+#: Elements that are not seen up to their end tag. Without one, only the tag itself is left out.
+CLOSED = "svg|math|object|canvas|select|button"
+ATTRIBUTES = r"""(?:[^<>"']++|"[^"]*+"|'[^']*+')*+"""
 #: A comment, an element that is not seen, or a tag with its attributes.
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b[^>]*+>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+>",
+    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    rf"|<(?:svg|math)\b{ATTRIBUTES}(?<=/)>|<({CLOSED})\b[^>]*+>(?:(?:[^<]++|<(?!/?\2\b))*+</\2\s*+>)?"
+    rf"|<(/?)([a-z][a-z0-9:-]*)({ATTRIBUTES})>|<[!?/][^>]*+>",
     re.S | re.I,
 )
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small "
@@ -207,19 +212,19 @@ def text_blocks(page: str) -> list[Block]:
     for found in MARKUP.finditer(page):
         add(page[at : found.start()])
         at = found.end()
-        tag = (found[3] or "").lower()
+        tag = (found[4] or "").lower()
         if tag == "a":
-            link = not found[2]
+            link = not found[3]
         elif tag == "br" or tag == "img":
             parts.append(" ")
         elif tag and tag not in INLINE:
             close()
-            if found[2]:
+            if found[3]:
                 if any(name == tag for name, _ in open_tags):
                     while open_tags.pop()[0] != tag:
                         pass
-            elif tag not in VOID and tag not in ("p", "li", "td", "tr", "th", "dt", "dd", "option") and not found[4].endswith("/"):
-                open_tags.append((tag, _surroundings(tag, found[4], open_tags[-1][1] if open_tags else 0)))
+            elif tag not in VOID and tag not in ("p", "li", "td", "tr", "th", "dt", "dd", "option") and not found[5].endswith("/"):
+                open_tags.append((tag, _surroundings(tag, found[5], open_tags[-1][1] if open_tags else 0)))
             link = False
     add(page[at:])
     close()
