@@ -126,6 +126,14 @@ def test_licenses_are_found_in_every_wording(spark):
     assert got == texts
 
 
+def test_every_license_statement_has_its_own_place(spark):
+    rows = spark.createDataFrame([(1, "LGPL v3 license or GPL v3 license, é GPL v3 license")], "doc_id long, text string")
+    got = licenses.scan(rows, {"cc-by-nc": "cc by nc"}).first()
+    assert got["labels"] == ["gpl-3", "lgpl-3"]
+    assert [(s["start"], s["end"], s["label"]) for s in got["statements"]] == [
+        (0, 15, "lgpl-3"), (19, 33, "gpl-3"), (36, 50, "gpl-3")]
+
+
 def test_scores_form_a_distribution_and_prefer_known_text(spark):
     rows = [(i, PROSE * 3, False) for i in range(5)] + [(5, PROSE, True), (6, PROSE[::-1], True), (7, None, True)]
     rows = spark.createDataFrame(rows, "doc_id long, text string, held boolean")

@@ -48,7 +48,7 @@ def keep_chosen(docs: DataFrame, report: DataFrame, chosen: Column, id_col: str,
     return kept.select("input.*")
 
 
-def match_spans(text: Column, pattern: str, keep=None) -> Column:
+def match_spans(text: Column, pattern: str | Column, keep=None) -> Column:
     """Start and end (exclusive, in code points) of every leftmost non-overlapping match.
 
     ``keep`` takes a matched string and tells whether its span is returned. Texts

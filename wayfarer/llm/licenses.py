@@ -135,12 +135,10 @@ def detections(flat: Column) -> Column:
     rules = F.filter(_signatures(), lambda r: F.contains(lowered, r["keyword"]) & F.regexp_like(flat, r["pattern"]))
 
     def spans(rule: Column) -> Column:
-        hits = F.regexp_extract_all(flat, rule["pattern"], F.lit(0))
-        # A statement's place is that of its first occurrence; later ones have the same words.
         return F.transform(
-            F.array_distinct(hits),
-            lambda hit: F.struct(
-                F.instr(flat, hit).alias("start"), (-F.length(hit)).alias("shorter"), (-rule["sure"]).alias("doubt"),
+            match_spans(flat, rule["pattern"]),
+            lambda s: F.struct(
+                s["start"].alias("start"), (s["start"] - s["end"]).alias("shorter"), (-rule["sure"]).alias("doubt"),
                 rule["label"].alias("label"),
             ),
         )
