@@ -3,7 +3,8 @@
 Known forms are found by pattern. Any other long token is tested for looking
 random: its encoding is inferred, and chi-squared, runs and serial-correlation
 statistics over that alphabet are computed. The chi-squared statistic is held
-against what ordinary words would give at the token's length, and a false-discovery
+against what ordinary words would give at the token's length. Ordinary tokens in
+hexadecimal symbols are numbers, so these are judged by their share of letters. A false-discovery
 rate is controlled over the whole corpus within bands of equal length, so that many
 short tokens don't hide or inflate the long ones. Null texts count as empty; every row
 is scanned, repeated ones too.
@@ -11,6 +12,7 @@ is scanned, repeated ones too.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,6 +41,8 @@ ENCODINGS = {
 }
 #: How far letter frequencies of words lie from uniform: sum of (p - 1/k)^2 * k is about k * 0.065 - 1.
 WORD_REPEAT_RATE = 0.065
+#: Share of the letters a to f in ordinary tokens of hexadecimal symbols, which are mostly decimal numbers.
+NUMBER_LETTERS = 0.03
 
 
 def normal_tail(z: Column) -> Column:
@@ -47,10 +51,19 @@ def normal_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(-(1.5976 * z + 0.07056 * z * z * z)))
 
 
+def _p_number(digits: Column, letters: Column) -> Column:
+    """Bound on the chance that a number has hexadecimal symbols as likely to be random.
+
+    A likelihood ratio of r in favour of random symbols has a chance of 1/r at most.
+    """
+    ratio = letters * math.log(6 / 16 / NUMBER_LETTERS) + digits * math.log(10 / 16 / (1 - NUMBER_LETTERS))
+    return F.exp(-F.least(F.greatest(ratio, F.lit(0.0)), F.lit(100.0)))
+
+
 def randomness(token: Column) -> Column:
-    """Encoding, and how a token's symbols compare with random ones and with words.
+    """Encoding, and how a token's symbols compare with random ones and with ordinary tokens.
 
-    ``p_word`` is the chance that a word-like token of this length is as uniform;
+    ``p_word`` is the chance that an ordinary token of this length looks as random;
     ``runs_z`` and ``serial_z`` are about standard normal for random tokens.
     """
     body = F.rtrim(token, F.lit("="))
@@ -73,6 +86,10 @@ def randomness(token: Column) -> Column:
         chi2 = squares * k / n - n
         far = k * WORD_REPEAT_RATE - 1
         p_word = normal_tail((chi2 - (k - 1 + n * far)) / F.sqrt(2 * (k - 1) + 4 * n * far))
+        letters = F.size(F.filter(v, lambda a: a > 9)).cast("double")
+        # Repeated patterns such as DEADBEEF are no numbers, but far from uniform.
+        uneven = chi2 - (k - 1) > 3.5 * F.sqrt(2 * (k - 1))
+        p_word = F.when(k > 16, p_word).when(uneven, 1.0).otherwise(_p_number(n - letters, letters))
         middle = (k - 1) / 2
         high = F.size(F.filter(v, lambda a: a > middle)).cast("double")
         pairs = F.zip_with(F.slice(v, F.lit(1), F.size(v) - 1), F.slice(v, F.lit(2), F.size(v) - 1),
