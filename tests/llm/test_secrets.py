@@ -20,3 +20,8 @@ def test_random_hexadecimal_tokens_are_found_among_numbers(spark):
     assert sum(map(bool, got[: len(keys)])) >= 0.97 * len(keys)
     assert sum(map(bool, got[len(keys) : len(keys) + len(short)])) >= 0.8 * len(short)
     assert not any(got[len(keys) + len(short) :])
+
+
+def test_keys_in_paths_are_tested_apart(spark):
+    key = "qJ8vX2mZ7LrT4nPw9KdYs3HbQ6"
+    assert found(spark, [f"\u00e9 https://example.org/my-team/{key}/edit_page", "see /usr/share/my-team/some_long_file-name"]) == [[key], []]

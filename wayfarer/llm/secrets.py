@@ -29,6 +29,8 @@ KNOWN = {
 }
 #: Tokens worth testing: long runs of encoding characters.
 TOKEN = r"[A-Za-z0-9+/_-]{20,}={0,2}"
+#: No encoding has '+' or '/' together with '-' or '_'. Such a token is a path or several tokens, tested part by part.
+PART = r"[A-Za-z0-9+]{20,}={0,2}"
 #: Encodings from the narrowest alphabet to the widest; a token has the first that fits.
 ENCODINGS = {
     "hex": "0123456789abcdef",
@@ -60,6 +62,20 @@ def _p_number(digits: Column, letters: Column) -> Column:
     return F.exp(-F.least(F.greatest(ratio, F.lit(0.0)), F.lit(100.0)))
 
 
+def candidates(text: Column) -> Column:
+    """Places of the tokens worth testing: an array of (start, end, hit)."""
+
+    def parts(t: Column) -> Column:
+        inner = F.transform(
+            match_spans(t["hit"], PART),
+            lambda s: F.struct((t["start"] + s["start"]).alias("start"), (t["start"] + s["end"]).alias("end"), s["hit"].alias("hit")),
+        )
+        mixed = F.regexp_like(t["hit"], F.lit("[+/]")) & F.regexp_like(t["hit"], F.lit("[-_]"))
+        return F.when(mixed, inner).otherwise(F.array(t))
+
+    return F.flatten(F.transform(match_spans(text, TOKEN), parts))
+
+
 def randomness(token: Column) -> Column:
     """Encoding, and how a token's symbols compare with random ones and with ordinary tokens.
 
@@ -117,7 +133,7 @@ def find_secrets(
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     known = [match_spans(F.col("text"), pattern, keep).alias(kind) for kind, (pattern, keep) in KNOWN.items()]
-    rows = rows.select("doc_id", *known, match_spans(F.col("text"), TOKEN).alias("tokens"))
+    rows = rows.select("doc_id", *known, candidates(F.col("text")).alias("tokens"))
     taken = F.concat(*KNOWN)
     loose = F.filter("tokens", lambda t: ~F.exists(taken, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     rows = rows.withColumn(
