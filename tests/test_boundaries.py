@@ -288,3 +288,17 @@ def test_archive_adds_only_what_has_landed_since(spark, tmp_path):
     for bodies in (("a", "b", "b"), ("a", "b", "b"), ("a", "b", "b", "b", "c")):
         archive_feed(landed(*bodies), path)
         assert sorted(r["body"] for r in spark.read.parquet(path).collect()) == sorted(bodies)
+
+
+def test_any_service_look_up_is_spread_over_each_day(spark, monkeypatch):
+    buckets, join = [], outcomes.asof_join
+
+    def watched(left, right, keys, *args, **options):
+        if keys == ["_k"]:
+            buckets.append(options.get("bucket", outcomes.DAY_US))
+        return join(left, right, keys, *args, **options)
+
+    monkeypatch.setattr(outcomes, "asof_join", watched)
+    names = ("predictions", "calendar_events", "route_options", "route_legs", "bus_arrivals", "train_alerts")
+    outcomes.backfill_durations(*[spark.createDataFrame([], SCHEMAS[n]) for n in names], ts_lit(ts(2025, 3, 30)))
+    assert len(buckets) == 1 and buckets[0] <= outcomes.DAY_US / 100

@@ -16,6 +16,8 @@ from wayfarer.operators.itinerary import first_leg
 from wayfarer.operators.snapshots import DAY_US, asof_join, nearest_minute_join
 
 SNAP_COLS = ["fetched_at", "next_bus_mins", "next_bus2_mins", "load"]
+#: Look-ups over all services have no key to spread them, so they are spread by ten minutes of time.
+ANY_SERVICE_BUCKET_US = 600_000_000
 
 
 def boarding_trips(predictions: DataFrame, events: DataFrame) -> DataFrame:
@@ -142,7 +144,8 @@ def backfill_durations(predictions: DataFrame, events: DataFrame, options: DataF
     polls = (a.groupBy(F.unix_micros("fetched_at").alias("_at"))
              .agg(F.max_by("next_bus_mins", F.struct("bus_stop_code", "service_no")).alias("_eta")).withColumn("_k", F.lit(1)))
     starts = need.select("start_time").distinct().select("start_time", F.unix_micros("start_time").alias("_start"), F.lit(1).alias("_k"))
-    found = asof_join(starts, polls, ["_k"], "_start", F.col("_start"), F.col("_at"), ["_eta"])
+    found = asof_join(starts, polls, ["_k"], "_start", F.col("_start"), F.col("_at"), ["_eta"],
+                      bucket=ANY_SERVICE_BUCKET_US)
     anyeta = need.select("prediction_id", F.unix_micros("start_time").alias("_start")).join(found, on="_start", how="inner").select(
         "prediction_id", F.col("_r._eta").alias("_any_eta"))
     rt = rail_trips(need.drop("start_time"), events, options, legs)
