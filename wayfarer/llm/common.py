@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +38,15 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def portions(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """The rows of record batches in portions of about ``most`` bytes of text, or one longer text."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // most)) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
+            yield batch.slice(start, end - start)
+
+
 def keep_chosen(docs: DataFrame, report: DataFrame, chosen: Column, id_col: str, mark: Column, mark_col: str) -> DataFrame:
     """The whole rows of documents that a report chose.
 

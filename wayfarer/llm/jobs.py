@@ -8,7 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.llm import extraction, identity, jaccard, licenses, mixing, pieces, quality, scoring, secrets, sharding
+from wayfarer.llm import (
+    extraction, filter_audit, fingerprints, identity, jaccard, licenses, mixing, pieces, quality, resampling, scoring, secrets,
+    sharding,
+)
 
 SHARDS = 40
 #: Licence phrases that always count, by label.
@@ -113,3 +116,20 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return extraction.extract(spark.read.parquet(f"{root}/pages.parquet"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters keep, remove and lose per language, step by step in every order."""
+    return filter_audit.audit(_documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"))
+
+
+def target_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn to look like the benchmark's texts, with every document's score."""
+    rows = resampling.resample(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return rows.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in at most three bits from another of the group."""
+    rows = fingerprints.near_copies(_documents(spark, root))
+    return rows.select("doc_id", F.lower(F.lpad(F.hex("mark"), 16, "0")).alias("fingerprint"), "component_id")
