@@ -10,7 +10,8 @@ import pandas as pd
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "wayfarer" / "plans" / "sql"
 TABLES = ["users", "calendar_events", "route_options", "route_legs", "bus_stops", "bus_arrivals", "train_alerts",
-          "weather_forecast", "predictions", "payloads", "observations", "pipeline_runs"]
+          "weather_forecast", "predictions", "payloads", "observations", "pipeline_runs",
+          "alighting_polls"]
 
 
 def duck(root: str, sql: str) -> pd.DataFrame:

@@ -243,7 +243,8 @@ def test_backfill_rail_and_walk_rules(spark):
                                    for i in range(1, 5)], SCHEMAS["predictions"])
     alerts = spark.createDataFrame([("a", "EW", "heavy delay", "HEAVY", ts(2025, 3, 29, 9, 10))], SCHEMAS["train_alerts"])
     arr = spark.createDataFrame([], SCHEMAS["bus_arrivals"])
-    out = outcomes.backfill_durations(preds, ev, opts, legs, arr, alerts, ts_lit(ts(2025, 3, 30)))
+    out = outcomes.backfill_durations(preds, ev, opts, legs, arr, alerts, spark.createDataFrame([], SCHEMAS["alighting_polls"]),
+                                      ts_lit(ts(2025, 3, 30)))
     got = {r["prediction_id"]: r["actual_min"] for r in out.collect()}
     assert got == {"p1": 44, "p2": 47, "p3": 60, "p4": 40}
 
@@ -260,17 +261,23 @@ def test_backfill_bus_rules(spark):
                                SCHEMAS["calendar_events"])
     opts = spark.createDataFrame([(f"o{i}", f"e{i}", 40, 0, 0, None, None) for i in range(1, 5)], SCHEMAS["route_options"])
     legs = _legs(spark, [(f"o{i}", 1, "BUS", "7", 40, 3) for i in range(1, 5)])
-    stops = {1: ("B", "LIVE", "7"), 2: ("B", "PAST", "7"), 3: ("B", None, "7"), 4: (None, None, None)}
+    stops = {1: ("B", "LIVE", "7"), 2: ("B", "BAD", "7"), 3: ("B", None, "7"), 4: (None, None, None)}
     preds = spark.createDataFrame([(f"p{i}", f"e{i}", 40, None, "rf", None, start, "SEA", None, f"o{i}", *stops[i])
                                    for i in range(1, 5)], SCHEMAS["predictions"])
     arrivals = spark.createDataFrame([
         ("B", "7", 3, None, "SEA", ts(2025, 3, 29, 8, 59)),
-        ("LIVE", "7", 15, None, "SEA", ts(2025, 3, 29, 9, 55)),  # due ten minutes from now
-        ("PAST", "7", 5, None, "SEA", ts(2025, 3, 26, 9, 0)),  # came three days ago
         ("Z", "9", 99, None, "SEA", start + timedelta(seconds=40)),  # polled after the start
     ], SCHEMAS["bus_arrivals"])
     alerts = spark.createDataFrame([], SCHEMAS["train_alerts"])
-    out = outcomes.backfill_durations(preds, ev, opts, legs, arrivals, alerts, ts_lit(now)).collect()
+    minute = lambda m: start + timedelta(minutes=m)
+    polls = [
+        ("LIVE", "7", minute(-5), 200, minute(2)), ("LIVE", "7", minute(3), 500, minute(4)),
+        ("LIVE", "7", minute(4), 200, None), ("LIVE", "7", minute(5), 200, minute(1)), ("LIVE", "8", minute(6), 200, minute(7)),
+        ("LIVE", "7", minute(20), 200, minute(30) + timedelta(seconds=59)), ("LIVE", "7", minute(25), 200, minute(26)),
+        ("BAD", "7", minute(10), 404, minute(12)), ("BAD", "7", minute(61), 200, minute(70)),  # after now
+    ]
+    polls = spark.createDataFrame(polls + polls[5:6], SCHEMAS["alighting_polls"])
+    out = outcomes.backfill_durations(preds, ev, opts, legs, arrivals, alerts, polls, ts_lit(now)).collect()
     assert {r["prediction_id"]: (r["actual_min"], r["actual_source"]) for r in out} == {
         "p1": (3 + 10, "bus_live"), "p2": (40 + 3, "bus_boarding_wait"),
         "p3": (40 + 3, "bus_boarding_wait"), "p4": (40 + 3, "bus_any_service"),
@@ -299,6 +306,6 @@ def test_any_service_look_up_is_spread_over_each_day(spark, monkeypatch):
         return join(left, right, keys, *args, **options)
 
     monkeypatch.setattr(outcomes, "asof_join", watched)
-    names = ("predictions", "calendar_events", "route_options", "route_legs", "bus_arrivals", "train_alerts")
+    names = ("predictions", "calendar_events", "route_options", "route_legs", "bus_arrivals", "train_alerts", "alighting_polls")
     outcomes.backfill_durations(*[spark.createDataFrame([], SCHEMAS[n]) for n in names], ts_lit(ts(2025, 3, 30)))
     assert len(buckets) == 1 and buckets[0] <= outcomes.DAY_US / 100

@@ -22,20 +22,21 @@ CROWD_MODEL = "crowd_rf"
 MODEL_VERSION = "rf_v1"
 
 
-def _vectors(df: DataFrame) -> DataFrame:
+def vectors(df: DataFrame) -> DataFrame:
+    """Rows with their ``features`` as the vector that the models read."""
     return df.withColumn("fv", array_to_vector(F.col("features")))
 
 
 def fit_duration_model(rows: DataFrame, trees: int = 100, depth: int = 10, seed: int = 42) -> PipelineModel:
     rf = RandomForestRegressor(featuresCol="fv", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed,
                                featureSubsetStrategy="all")
-    return Pipeline(stages=[rf]).fit(_vectors(rows))
+    return Pipeline(stages=[rf]).fit(vectors(rows))
 
 
 def fit_crowd_model(rows: DataFrame, trees: int = 100, depth: int = 10, seed: int = 42) -> PipelineModel:
     rf = RandomForestClassifier(featuresCol="fv", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed,
                                 featureSubsetStrategy="sqrt")
-    return Pipeline(stages=[rf]).fit(_vectors(rows))
+    return Pipeline(stages=[rf]).fit(vectors(rows))
 
 
 def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -49,7 +50,7 @@ def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 def crowd_training_report(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Per class: training rows and the share the model assigns back to the class."""
-    pred = model.transform(_vectors(rows))
+    pred = model.transform(vectors(rows))
     names = F.element_at(F.array(*[F.lit(c) for c in CROWD_LABELS]), F.col("label").cast("int") + 1)
     g = pred.groupBy(names.alias("crowd")).agg(
         F.count("*").alias("train_rows"),
@@ -66,12 +67,12 @@ def load(path: str) -> PipelineModel:
 
 
 def predict_minutes(model: PipelineModel, features: DataFrame) -> DataFrame:
-    out = model.transform(_vectors(features))
+    out = model.transform(vectors(features))
     return out.select("option_id", F.greatest(F.lit(0), F.bround(F.col("prediction"))).cast("int").alias("predicted_min"))
 
 
 def predict_crowd(model: PipelineModel, features: DataFrame) -> DataFrame:
-    out = model.transform(_vectors(features))
+    out = model.transform(vectors(features))
     code = F.element_at(F.array(*[F.lit(c) for c in CROWD_LABELS]), F.col("prediction").cast("int") + 1)
     return out.select("option_id", code.alias("predicted_crowd"))
 

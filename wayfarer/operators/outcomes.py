@@ -106,12 +106,32 @@ def backfill_crowds(predictions: DataFrame, events: DataFrame, arrivals: DataFra
                     filled.alias("filled"))
 
 
+def live_alightings(trips: DataFrame, polls: DataFrame, recent_hours: int = 3) -> DataFrame:
+    """Whole minutes until a trip's bus reached its alighting stop, as told by a live request.
+
+    The first usable request after the trip's start counts, if made within ``recent_hours``.
+    Failed requests, answers without an arrival and arrivals that were past already are skipped.
+    """
+    usable = polls.filter((F.col("http_status") == 200) & (F.col("estimated_arrival") >= F.col("polled_at")))
+    asked = trips.filter(F.col("alighting_stop_code").isNotNull() & F.col("transit_service_no").isNotNull()).select(
+        "prediction_id", F.col("alighting_stop_code").alias("bus_stop_code"), F.col("transit_service_no").alias("service_no"),
+        "start_time")
+    found = asof_join(asked, usable, ["bus_stop_code", "service_no"], "prediction_id", F.unix_micros("start_time"),
+                      F.unix_micros("polled_at"), ["polled_at", "estimated_arrival"], "forward",
+                      [F.unix_micros("estimated_arrival")])
+    found = asked.select("prediction_id", "start_time").join(found, "prediction_id").filter(
+        F.col("_r.polled_at") <= add_minutes(F.col("start_time"), F.lit(60 * recent_hours)))
+    away = (F.unix_micros("_r.estimated_arrival") - F.unix_micros("_r.polled_at")) / 60_000_000
+    return found.select("prediction_id", F.floor(away).cast("int").alias("minutes_away"))
+
+
 def backfill_durations(predictions: DataFrame, events: DataFrame, options: DataFrame, legs: DataFrame,
-                       arrivals: DataFrame, alerts: DataFrame, as_of: Column, recent_hours: int = 3) -> DataFrame:
+                       arrivals: DataFrame, alerts: DataFrame, polls: DataFrame, as_of: Column,
+                       recent_hours: int = 3) -> DataFrame:
     """Fill null actual_min of past appointments by the first transit mode of the option.
 
-    BUS within ``recent_hours`` with an alighting-stop ETA: boarding wait (default 5)
-    + minutes from ``as_of`` to that ETA + walking minutes.  BUS with boarding stop
+    BUS with a live answer for the alighting stop (see :func:`live_alightings`): boarding wait
+    (default 5) + minutes from the request to the bus's arrival + walking minutes.  BUS with boarding stop
     and service: planned + boarding wait (default 0).  Other BUS: the event's
     shortest plan + the ETA of the last snapshot of any service at or before the
     start.  Rail: planned + 20 when a heavy alert hit the line during the trip,
@@ -133,18 +153,12 @@ def backfill_durations(predictions: DataFrame, events: DataFrame, options: DataF
 
     trips = boarding_trips(need.drop("start_time"), events)
     wait = nearest_bus_snapshots(trips, a).select("prediction_id", F.col("next_bus_mins").alias("_board_wait"))
-    alight = (need.filter(F.col("alighting_stop_code").isNotNull() & F.col("transit_service_no").isNotNull())
-              .select("prediction_id", F.col("alighting_stop_code").alias("bus_stop_code"),
-                      F.col("transit_service_no").alias("service_no"), as_of.alias("start_time")))
-    al = asof_bus_snapshots(alight, a).filter(F.col("snap_fetched_at").isNotNull()).select(
-        "prediction_id", add_minutes(F.col("snap_fetched_at"), F.col("next_bus_mins")).alias("_alight_eta"))
-    # An arrival that is already past is no live arrival.
-    al = al.filter(F.col("_alight_eta") >= as_of)
+    al = live_alightings(need, polls.filter(F.col("polled_at") <= as_of), recent_hours)
     # Any service: one snapshot per poll time, looked up once per distinct start time.
-    polls = (a.groupBy(F.unix_micros("fetched_at").alias("_at"))
+    any_bus = (a.groupBy(F.unix_micros("fetched_at").alias("_at"))
              .agg(F.max_by("next_bus_mins", F.struct("bus_stop_code", "service_no")).alias("_eta")).withColumn("_k", F.lit(1)))
     starts = need.select("start_time").distinct().select("start_time", F.unix_micros("start_time").alias("_start"), F.lit(1).alias("_k"))
-    found = asof_join(starts, polls, ["_k"], "_start", F.col("_start"), F.col("_at"), ["_eta"],
+    found = asof_join(starts, any_bus, ["_k"], "_start", F.col("_start"), F.col("_at"), ["_eta"],
                       bucket=ANY_SERVICE_BUCKET_US)
     anyeta = need.select("prediction_id", F.unix_micros("start_time").alias("_start")).join(found, on="_start", how="inner").select(
         "prediction_id", F.col("_r._eta").alias("_any_eta"))
@@ -155,11 +169,9 @@ def backfill_durations(predictions: DataFrame, events: DataFrame, options: DataF
          .join(anyeta, on="prediction_id", how="left").join(dis, on="prediction_id", how="left"))
     planned = F.col("total_duration_min")
     is_bus = F.col("_mode") == "BUS"
-    recent = F.col("start_time") >= add_minutes(as_of, F.lit(-60 * recent_hours))
-    mins_to_eta = F.greatest(F.lit(0), F.floor((F.unix_seconds("_alight_eta") - F.unix_seconds(as_of)) / 60))
     rules = [
-        (is_bus & recent & F.col("_alight_eta").isNotNull(),
-         F.coalesce(F.col("_board_wait"), F.lit(5)) + mins_to_eta + F.coalesce(F.col("walk_min"), F.lit(0)), "bus_live"),
+        (is_bus & F.col("minutes_away").isNotNull(),
+         F.coalesce(F.col("_board_wait"), F.lit(5)) + F.col("minutes_away") + F.coalesce(F.col("walk_min"), F.lit(0)), "bus_live"),
         (is_bus & F.col("boarding_stop_code").isNotNull() & F.col("transit_service_no").isNotNull(),
          planned + F.coalesce(F.col("_board_wait"), F.lit(0)), "bus_boarding_wait"),
         (is_bus, F.coalesce(F.col("_shortest"), F.lit(0)) + F.coalesce(F.col("_any_eta"), F.lit(0)), "bus_any_service"),

@@ -58,7 +58,7 @@ def latest_weather_by_event(events: DataFrame, weather: DataFrame, as_of: Column
     """Every event with its area's newest forecast; no area or no forecast reads as dry."""
     w = latest_forecast_per_area(weather, as_of)
     e = events.select("event_id", F.col("nearest_weather_area").alias("area"))
-    j = e.join(F.broadcast(w), on="area", how="left")
+    j = e.join(w, on="area", how="left")
     return j.select("event_id", "area", "forecast", F.coalesce("is_rainy", F.lit(False)).alias("is_rainy"),
                     "valid_start", "fetched_at")
 
@@ -71,10 +71,14 @@ def enriched_routes(options: DataFrame, events: DataFrame, weather: DataFrame, a
     j = opt.join(ev, on="event_id", how="inner")
     wx = latest_forecast_per_area(weather, as_of).select(F.col("area").alias("nearest_weather_area"),
                                                           F.col("is_rainy").alias("_rainy"))
-    j = j.join(F.broadcast(wx), on="nearest_weather_area", how="left")
+    j = j.join(wx, on="nearest_weather_area", how="left")
     j = j.withColumn("is_rainy", F.coalesce("_rainy", F.lit(False)))
-    j = j.withColumn("alert_msg", network_alert_message(alerts, as_of))
-    j = j.withColumn("leave_by", add_minutes(F.col("start_time"), -(F.col("total_duration_min") + BUFFER_MIN)))
+    return ranked(j.withColumn("alert_msg", network_alert_message(alerts, as_of)))
+
+
+def ranked(routes: DataFrame) -> DataFrame:
+    """Options that know their event's start, rain and alert, with departure times and their rank in the event."""
+    j = routes.withColumn("leave_by", add_minutes(F.col("start_time"), -(F.col("total_duration_min") + BUFFER_MIN)))
     j = j.withColumn("estimated_arrival", add_minutes(F.col("start_time"), F.lit(-BUFFER_MIN)))
     penalty = F.when(F.col("is_rainy") & (F.col("walk_distance_m") > WET_WALK_M), 1).otherwise(0)
     w = Window.partitionBy("event_id").orderBy(penalty, F.col("total_duration_min").asc_nulls_last(), "option_id")

@@ -66,9 +66,8 @@ def route_disruptions(legs: DataFrame, active: DataFrame) -> DataFrame:
     """Active alerts whose affected_line equals a non-empty rail service of the option."""
     lines = (legs.filter(F.col("mode").isin("MRT", "LRT") & (F.col("service_no") != ""))
              .select("option_id", F.col("service_no").alias("affected_line")).distinct())
-    # The active alerts are a 30-minute slice of one feed, so broadcasting them is bounded by the poll rate.
     a = active.select("alert_id", "affected_line", "message", "fetched_at")
-    j = lines.join(F.broadcast(a), on="affected_line", how="inner")
+    j = lines.join(a, on="affected_line", how="inner")
     w = Window.partitionBy("option_id").orderBy(F.col("fetched_at").desc(), F.col("alert_id").desc())
     return j.withColumn("alert_pos", F.row_number().over(w)).select(
         "option_id", "alert_id", "affected_line", "message", "fetched_at", "alert_pos")
@@ -121,6 +120,31 @@ def recommendations(best: DataFrame, legs: DataFrame, warnings: DataFrame, disru
         as_of.alias("created_at"))
 
 
+def briefing(users: DataFrame, best: DataFrame, otherwise: DataFrame, recs: DataFrame, live: DataFrame,
+             predictions: DataFrame, as_of: Column) -> DataFrame:
+    """One row per user: the trip ahead and the minutes until leaving for it.
+
+    The trip is the user's ``best`` route, else their row in ``otherwise``. ``state`` is
+    ``leave_later`` or ``overdue``, ``no_route`` for a trip without a route and ``no_trip``
+    without a trip. Minutes are whole, truncated toward zero.
+    """
+    told = predictions.filter(F.col("option_id").isNotNull()).groupBy("option_id").agg(
+        F.max_by(F.struct("predicted_min", "predicted_crowd"), F.struct("predicted_at", "prediction_id")).alias("_told"))
+    route = best.select("user_id", "event_id", "option_id", "start_time", "location_raw")
+    route = route.join(recs, "event_id").join(live.select("event_id", "next_mins", "load"), "event_id", "left")
+    route = route.join(told, "option_id", "left")
+    trip = ["event_id", "start_time", "location_raw"]
+    rest = otherwise.join(route, "user_id", "left_anti").select("user_id", F.struct(*trip).alias("_trip"))
+    j = users.select("user_id").join(route, "user_id", "left").join(rest, "user_id", "left")
+    minutes = ((F.unix_micros("leave_by") - F.unix_micros(as_of)) / 60_000_000).cast("int")
+    state = (F.when(minutes > 0, "leave_later").when(F.col("option_id").isNotNull(), "overdue")
+             .when(F.col("_trip").isNotNull(), "no_route").otherwise("no_trip"))
+    return j.select(
+        "user_id", state.alias("state"), *[F.coalesce(c, f"_trip.{c}").alias(c) for c in trip], "option_id", "recommended_mode",
+        "total_duration_min", "leave_by", minutes.alias("minutes_to_leave"), "next_mins", "load", "weather_warning",
+        "disruption_warning", "reason", "_told.predicted_min", "_told.predicted_crowd")
+
+
 def route_notes(alternatives: DataFrame, legs: DataFrame, by_service: DataFrame, disruptions: DataFrame) -> DataFrame:
     """Ordered notes per alternative option.
 

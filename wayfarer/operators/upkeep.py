@@ -13,17 +13,42 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wayfarer.functions.text import strip_ws
+
+#: Text that is taken as a number or a time. Casts alone accept more, such as 1d or a bare 12:30.
+NUMBER_TEXT = r"^([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)$"
+TIME_TEXT = r"^\d{4}-\d{2}-\d{2}"
+
+
+def converted(value: Column, have: T.DataType, want: T.DataType) -> Column:
+    """A value in another type; null where that type can't express it.
+
+    White space around text is ignored. A number is only changed into an equal one.
+    """
+    if have == want:
+        return value
+    if isinstance(have, T.StringType) and isinstance(want, (T.NumericType, T.TimestampType)):
+        text = strip_ws(value)
+        if isinstance(want, T.TimestampType):
+            return F.when(text.rlike(TIME_TEXT), text).try_cast(want)
+        have = T.DecimalType(38, 9) if isinstance(want, (T.IntegralType, T.DecimalType)) else T.DoubleType()
+        value = F.when(text.rlike(NUMBER_TEXT), text).try_cast(have)
+    cast = value.try_cast(want)
+    if isinstance(have, T.NumericType) and isinstance(want, (T.IntegralType, T.DecimalType)):
+        return F.when(cast == value, cast)
+    return cast
+
 
 def conform_schema(df: DataFrame, schema: T.StructType, defaults: dict[str, Column] | None = None) -> DataFrame:
     """Project ``df`` onto ``schema``: missing columns become typed nulls (or a default),
-    present ones are cast; extra columns are dropped.  Older table versions that
+    present ones are converted; extra columns are dropped.  Older table versions that
     lack later nullable columns therefore read as the current version."""
     defaults = defaults or {}
     have = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for f in schema.fields:
         if f.name in have:
-            c = F.col(f.name) if have[f.name] == f.dataType else F.col(f.name).try_cast(f.dataType)
+            c = converted(F.col(f.name), have[f.name], f.dataType)
             if f.name in defaults:
                 c = F.coalesce(c, defaults[f.name])
         else:
@@ -32,6 +57,34 @@ def conform_schema(df: DataFrame, schema: T.StructType, defaults: dict[str, Colu
     return df.select(*cols)
 
 
+def conformance(df: DataFrame, schema: T.StructType, defaults: dict[str, Column] | None = None) -> DataFrame:
+    """What :func:`conform_schema` does to each column of a table, counted in one aggregation.
+
+    ``rejected`` counts values that the new type can't express, ``defaulted`` nulls that
+    got a default and ``nulls`` those left. ``lowest`` and ``highest`` are the new column's
+    extremes, times in seconds since 1970; text and booleans have none.
+    """
+    have, found = {f.name: f.dataType for f in df.schema.fields}, []
+    for f in schema.fields:
+        default = (defaults or {}).get(f.name, F.lit(None)).cast(f.dataType)
+        old = F.col(f.name) if f.name in have else F.lit(None)
+        value = converted(old, have[f.name], f.dataType) if f.name in have else old.cast(f.dataType)
+        final = F.coalesce(value, default)
+        number = F.lit(None).cast("double")
+        if isinstance(f.dataType, T.TimestampType):
+            number = F.unix_micros(final) / 1_000_000
+        elif isinstance(f.dataType, T.NumericType):
+            number = final.cast("double")
+        number = F.when(~F.isnan(number), number)
+        change = "added" if f.name not in have else "kept" if have[f.name] == f.dataType else "cast"
+        found.append(F.struct(
+            F.lit(f.name).alias("column_name"), F.lit(change).alias("change"), F.count(F.lit(1)).alias("rows"),
+            F.count_if(old.isNotNull() & value.isNull()).alias("rejected"),
+            F.count_if(value.isNull() & final.isNotNull()).alias("defaulted"),
+            F.count_if(final.isNull()).alias("nulls"), F.min(number).alias("lowest"), F.max(number).alias("highest")))
+    return df.agg(F.array(*found).alias("columns")).select(F.inline("columns"))
+
+
 def newest_per_key(df: DataFrame, keys: list[str], order_by: list[Column]) -> DataFrame:
     """One row per key: the row that sorts first by ``order_by`` (newest first).
 

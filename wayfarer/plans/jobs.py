@@ -9,6 +9,7 @@ feed rows fetched later are invisible, so history can be replayed.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -177,7 +178,7 @@ def route_notes(spark: SparkSession, root: str, as_of=None, k: int | None = None
 
 def _recommendation_rows(t: Tables, now) -> DataFrame:
     best = _best(t, now)
-    warnings = recommend.rain_walk_warnings(_enriched(t, now, future_only=True), t.route_legs)
+    warnings = recommend.rain_walk_warnings(best, t.route_legs)
     dis = recommend.route_disruptions(t.route_legs, ranking.active_alerts(t.train_alerts, now))
     return recommend.recommendations(best, t.route_legs, warnings, dis, now)
 
@@ -197,6 +198,22 @@ def build_recommendations(spark: SparkSession, root: str, as_of=None, warehouse:
     return rows
 
 
+def traveller_briefing(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Where each traveller goes next and how long until leaving, with route, departure, warnings and prediction.
+
+    Without a planned route the next appointment is told, and without one the default commute.
+    """
+    t, now = _ctx(spark, root, as_of)
+    best = _best(t, now)
+    upcoming = places.next_events(t.calendar_events, now)
+    resolved = places.geocode(places.user_addresses(t.users), feeds.geocode_answers(t.payloads, now))
+    default = places.default_destinations(t.users, upcoming, resolved, _origins(t, now), as_of)
+    return recommend.briefing(
+        t.users, best.join(t.calendar_events.select("event_id", "location_raw"), "event_id"), upcoming.unionByName(default),
+        _recommendation_rows(t, now), recommend.live_departures(best, t.route_legs, _by_service(t, now), now),
+        t.predictions.filter(F.col("predicted_at") <= now), now)
+
+
 def recommendation_documents(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """One nested document per appointment with routes: header, recommended route, alternatives."""
     t, now = _ctx(spark, root, as_of)
@@ -492,7 +509,7 @@ def backfill_durations(spark: SparkSession, root: str, as_of=None, warehouse: st
     t, now = _ctx(spark, root, as_of)
     wh = _wh(spark, warehouse)
     out = wh.write("duration_backfill", outcomes.backfill_durations(
-        t.predictions, t.calendar_events, t.route_options, t.route_legs, t.bus_arrivals, t.train_alerts, now))
+        t.predictions, t.calendar_events, t.route_options, t.route_legs, t.bus_arrivals, t.train_alerts, t.alighting_polls, now))
     wh.write("predictions", upkeep.merge_columns(t.predictions, out.select("prediction_id", "actual_min"),
                                                  ["prediction_id"], ["actual_min"], insert=False))
     return out
@@ -736,27 +753,34 @@ def archive_landed_feeds(spark: SparkSession, root: str, archive: str | None = N
     path = archive or work_dir(spark, "archive")
     archive_feed(t.payloads, path)
     archive_feed(t.payloads, path)
-    scanned = spark.read.parquet(path)
-    return scanned.groupBy("feed", "date").agg(F.count("*").alias("rows"))
+    return archived(spark, path).groupBy("feed", "date").agg(F.count("*").alias("rows"))
+
+
+def archived(spark: SparkSession, path: str) -> DataFrame:
+    """The payloads of an archive, with the UTC ``date`` and the ``batch`` they are stored under."""
+    schema = T.StructType(SCHEMAS["payloads"].fields + [
+        T.StructField("date", T.DateType()), T.StructField("batch", T.StringType())])
+    return spark.read.schema(schema).parquet(path)
 
 
 def not_archived(payloads: DataFrame, path: str) -> DataFrame:
     """Payloads that the archive doesn't hold yet.
 
-    A payload that was landed several times stays as often in the archive, so copies
-    are numbered and only those beyond the archived number are new.
+    A payload that was landed several times stays as often in the archive. Only the
+    archive's days that the payloads belong to are read.
     """
     try:
-        stored = payloads.sparkSession.read.parquet(path)
+        stored = archived(payloads.sparkSession, path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
         return payloads
-    mark = F.xxhash64(*payloads.columns)
-    held = stored.groupBy(mark.alias("_mark")).agg(F.count("*").alias("_held"))
-    copy = F.row_number().over(Window.partitionBy("_mark").orderBy("landed_at"))
-    rows = payloads.withColumn("_mark", mark).withColumn("_copy", copy).join(held, "_mark", "left")
-    return rows.filter(F.col("_copy") > F.coalesce("_held", F.lit(0))).select(*payloads.columns)
+    days = [r[0] for r in payloads.select(utc_date(F.col("fetched_at"))).distinct().collect()]
+    stored = stored.filter(F.col("date").isNull() | F.col("date").isin(days))
+    columns = payloads.columns
+    both = payloads.withColumn("_more", F.lit(1)).unionByName(stored.select(*columns, F.lit(-1).alias("_more")))
+    more = both.groupBy(*columns).agg(F.sum("_more").alias("_more")).filter("_more > 0")
+    return more.select(*columns, F.explode(F.sequence(F.lit(1), "_more"))).select(*columns)
 
 
 def archive_feed(payloads: DataFrame, path: str, batch_id: str | None = None) -> None:
@@ -805,39 +829,39 @@ def key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Columns whose missing values default to the time of the run.
-DEFAULT_TIMESTAMPS = {
-    "calendar_events": ["ingested_at"],
-    "route_options": ["fetched_at"],
-    "route_legs": ["fetched_at"],
-    "predictions": ["predicted_at"],
-    "pipeline_runs": ["ran_at"],
-}
-CONFORMED = ["calendar_events", "route_options", "route_legs", "weather_forecast", "bus_arrivals", "train_alerts",
-             "predictions", "pipeline_runs"]
+DEFAULT_TIMESTAMPS = {"calendar_events": "ingested_at", "predictions": "predicted_at", "pipeline_runs": "ran_at"}
+# Stored tables and the schema each is brought to; the old ones were written by an earlier version.
+CONFORMED = {name: name for name in (
+    "calendar_events", "route_options", "route_legs", "weather_forecast", "bus_arrivals", "train_alerts", "predictions",
+    "pipeline_runs")} | {"calendar_events_old": "calendar_events", "predictions_old": "predictions"}
 
 
 def conform_schemas(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
-    """Rewrite stored tables in the current schemas: add missing nullable columns, cast,
-    and fill default timestamps; report what changed per table."""
+    """Stored tables rewritten in the current schemas, and what that did to every column.
+
+    Missing columns are added, others cast, and missing timestamps filled with ``as_of``.
+    Values that the current type can't express become null and are counted as rejected.
+    """
     ensure_utc(spark)
-    now = ts_lit(as_of)
-    wh = _wh(spark, warehouse)
-    out = []
-    for name in CONFORMED:
-        raw = spark.read.parquet(table_path(root, name))
-        schema = SCHEMAS[name]
-        have = {f.name: f.dataType for f in raw.schema.fields}
-        added = [f.name for f in schema.fields if f.name not in have]
-        cast = [f.name for f in schema.fields if f.name in have and have[f.name] != f.dataType]
-        fills = [c for c in DEFAULT_TIMESTAMPS.get(name, [])]
-        conformed = upkeep.conform_schema(raw, schema, {c: now for c in fills})
-        written = wh.write(name, conformed)
-        filled = (raw.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in fills if c in have]).collect()[0].asDict()
-                  if any(c in have for c in fills) else {})
-        n_filled = int(sum(filled.values())) + (written.count() * len([c for c in fills if c not in have]))
-        out.append((name, written.count(), added, cast, n_filled))
-    return spark.createDataFrame(out, "table_name string, rows long, columns_added array<string>, "
-                                      "columns_cast array<string>, timestamps_filled long")
+    wh, reports = _wh(spark, warehouse), []
+    for name, current in CONFORMED.items():
+        stored = spark.read.parquet(table_path(root, name))
+        defaults = {DEFAULT_TIMESTAMPS[current]: ts_lit(as_of)} if current in DEFAULT_TIMESTAMPS else {}
+        wh.write(name, upkeep.conform_schema(stored, SCHEMAS[current], defaults))
+        reports.append(upkeep.conformance(stored, SCHEMAS[current], defaults).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def quarantine_payloads(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Landed payloads checked before ingest: how many of each feed and day are usable, and why others aren't.
+
+    Failed and unreadable answers go unchanged, with their verdict, to the warehouse's
+    ``quarantined_payloads``.
+    """
+    t, _ = _ctx(spark, root)
+    checked = t.payloads.withColumn("verdict", feeds.payload_verdict())
+    _wh(spark, warehouse).write("quarantined_payloads", checked.filter(F.col("verdict").isin("http_error", "unreadable")))
+    return feeds.verdict_counts(checked)
 
 
 # ---------------------------------------------------------------- end-to-end runs
@@ -859,7 +883,7 @@ def _learn(spark: SparkSession, t: Tables, now, as_of, wh: Warehouse, model_dir:
     t = t.replaced(predictions=preds)
     with Timer() as tm:
         bd = wh.write("duration_backfill", outcomes.backfill_durations(
-            t.predictions, t.calendar_events, t.route_options, t.route_legs, t.bus_arrivals, t.train_alerts, now))
+            t.predictions, t.calendar_events, t.route_options, t.route_legs, t.bus_arrivals, t.train_alerts, t.alighting_polls, now))
         preds = wh.write("predictions", upkeep.merge_columns(t.predictions, bd.select("prediction_id", "actual_min"),
                                                              ["prediction_id"], ["actual_min"], insert=False))
         t = t.replaced(predictions=preds)
@@ -1151,7 +1175,7 @@ def _refresh(spark: SparkSession, t: Tables, batch: DataFrame, now, model_dir: s
     scored = after("scored", _score(spark, t, now, model_dir, recs))
     predictions = after("scored_predictions", upkeep.merge_columns(predictions, scored, ["prediction_id"], PREDICT_COLUMNS))
     minutes = outcomes.backfill_durations(
-        predictions, t.calendar_events, t.route_options, t.route_legs, t.bus_arrivals, t.train_alerts, now)
+        predictions, t.calendar_events, t.route_options, t.route_legs, t.bus_arrivals, t.train_alerts, t.alighting_polls, now)
     crowds = outcomes.backfill_crowds(predictions, t.calendar_events, t.bus_arrivals, now)
     for rows, column in ((minutes, "actual_min"), (crowds, "actual_crowd")):
         predictions = upkeep.merge_columns(

@@ -49,6 +49,43 @@ def answered(payloads: DataFrame, feed: str, as_of: Column | None = None, status
     return p
 
 
+#: Where the list that a feed delivers stands in its answers; other feeds have none.
+LISTS = {"calendar": "$.items", "weather": "$.items", "geocode": "$.results", "routes": "$.plan.itineraries",
+         "bus_arrivals": "$.Services", "recovery": "$.records", "steps": "$"}
+
+
+def payload_verdict() -> Column:
+    """Why a payload can't be used: ``http_error``, ``unreadable`` or ``empty``, else ``accepted``."""
+    body = F.col("body")
+    # Parsing stops after the first value. Text that can stand both in an array and in an object is one value.
+    whole = parsable(F.concat(F.lit("["), body, F.lit("]"))) & parsable(F.concat(F.lit('{"value":'), body, F.lit("}")))
+    empty = F.lit(False)
+    for feed, path in LISTS.items():
+        items = F.try_variant_get(F.try_parse_json(body), path, "array<variant>")
+        empty = F.when(F.col("feed") == feed, F.coalesce(F.size(items), F.lit(0)) < 1).otherwise(empty)
+    return (F.when(~F.col("http_status").eqNullSafe(200), "http_error").when(~whole, "unreadable")
+            .when(empty, "empty").otherwise("accepted"))
+
+
+def verdict_counts(checked: DataFrame) -> DataFrame:
+    """Payloads and travellers per feed, UTC date and verdict.
+
+    Of equal accepted payloads one stays accepted and the others are repeats. Rows are
+    compared by a digest, so that long bodies are not shuffled.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int")).alias("date")
+    digest = F.sha2(F.to_json(F.struct(*[c for c in checked.columns if c != "verdict"])), 256)
+    usable = F.col("verdict") == "accepted"
+    rows = checked.select("feed", day, "user_id", "verdict", F.when(usable, digest).alias("digest")).groupBy(
+        "feed", "date", "user_id", "verdict", "digest").agg(F.count("*").alias("n"))
+    split = F.when(usable, F.array(
+        F.struct(F.lit("accepted").alias("verdict"), F.lit(1).cast("long").alias("n")),
+        F.struct(F.lit("repeat").alias("verdict"), (F.col("n") - 1).alias("n")))
+    ).otherwise(F.array(F.struct("verdict", "n")))
+    return rows.select("feed", "date", "user_id", F.inline(split)).filter("n > 0").groupBy("feed", "date", "verdict").agg(
+        F.sum("n").alias("payloads"), F.count_distinct("user_id").alias("travellers"))
+
+
 def newest(df: DataFrame, keys: list[str], extra: list[str] | None = None) -> DataFrame:
     """One row per key: newest fetched_at, then newest landed_at (map-side combined)."""
     cols = [c for c in df.columns if c not in keys]

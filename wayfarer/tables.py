@@ -59,6 +59,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("feed", S), ("user_id", L), ("event_id", S), ("request_key", S), ("fetched_at", TS),
         ("landed_at", TS), ("http_status", I), ("body", S),
     ),
+    "alighting_polls": _schema(
+        ("bus_stop_code", S), ("service_no", S), ("polled_at", TS), ("http_status", I), ("estimated_arrival", TS),
+    ),
     "observations": _schema(
         ("user_id", L), ("observed_at", TS), ("event_id", S), ("dest_lat", D), ("dest_lng", D),
         ("leave_by", TS), ("start_time", TS), ("estimated_arrival", TS),
