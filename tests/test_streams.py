@@ -146,3 +146,34 @@ def test_trip_phases_keep_every_tick_when_record_batches_are_small(spark, sf001)
         spark.conf.set(setting, before)
     ticks = Tables(spark, sf001).observations.select("user_id", "observed_at").distinct()
     assert rows.count() == ticks.count() and rows.exceptAll(ticks).isEmpty()
+
+
+def test_changes_and_confirmations_take_late_ticks_in_order_across_a_restart(spark):
+    """Made-up ticks of one user per minute, landed up to eight minutes late, some of them twice."""
+    import random
+
+    deal, rows = random.Random(2), []
+    for user in range(4):
+        for minute in range(120):
+            stay = minute // deal.choice((7, 7, 9))
+            place = (f"e{stay % 3}", 1.3 + stay % 2 / 100, 103.8) if stay % 4 else (None, None, None)
+            rows.append((user, T0 + timedelta(minutes=minute, microseconds=user), *place, None, None, None))
+    obs = spark.createDataFrame(rows, SCHEMAS["observations"])
+    arriving = sorted(rows + rows[::9], key=lambda r: r[1] + timedelta(minutes=deal.uniform(0, 8)))
+    arriving.append((None, T0 + timedelta(days=1), *[None] * 6))
+    for follow, batch in ((tracking.event_changes_stream, tracking.event_changes), (tracking.stable_events_stream, tracking.stable_events)):
+        d = tempfile.mkdtemp(prefix="wayfarer-follow-test-")
+        for part in range(0, len(arriving), 90):
+            spark.createDataFrame(arriving[part : part + 90], SCHEMAS["observations"]).coalesce(1).write.mode("append").parquet(f"{d}/in")
+            if part % 180 == 0 and part + 90 < len(arriving):
+                continue
+            made = follow(spark.readStream.schema(SCHEMAS["observations"]).option("maxFilesPerTrigger", 1).parquet(f"{d}/in"))
+            made.writeStream.format("parquet").option("path", f"{d}/out").option("checkpointLocation", f"{d}/checkpoint").trigger(
+                availableNow=True).start().awaitTermination()
+        want = sorted(map(str, batch(obs).collect()))
+        assert len(want) > 5 and sorted(map(str, spark.read.schema(made.schema).parquet(f"{d}/out").collect())) == want
+
+
+def test_a_history_without_ticks_gives_no_rows(spark, tmp_path):
+    none = spark.createDataFrame([], SCHEMAS["observations"])
+    assert tracking.replay(none, str(tmp_path), tracking.event_changes_stream).isEmpty()

@@ -1072,13 +1072,14 @@ def stream_train_alerts(spark: SparkSession, root: str) -> DataFrame:
 def event_changes(spark: SparkSession, root: str) -> DataFrame:
     """A change row whenever a tracked user's appointment key appears, changes or disappears."""
     t, _ = _ctx(spark, root)
-    return tracking.event_changes(t.observations)
+    return tracking.replay(t.observations, work_dir(spark, "event-changes"), tracking.event_changes_stream)
 
 
 def stable_events(spark: SparkSession, root: str, checks: int = 5) -> DataFrame:
     """Appointments confirmed on their sixth consecutive check."""
     t, _ = _ctx(spark, root)
-    return tracking.stable_events(t.observations, checks)
+    return tracking.replay(t.observations, work_dir(spark, "stable-events"),
+                           lambda ticks: tracking.stable_events_stream(ticks, checks))
 
 
 def trip_phases(spark: SparkSession, root: str, period_days: int = 7) -> DataFrame:
@@ -1089,14 +1090,9 @@ def trip_phases(spark: SparkSession, root: str, period_days: int = 7) -> DataFra
     no task holds more than one period of one user's ticks.
     """
     t, _ = _ctx(spark, root)
-    d = work_dir(spark, "trip-phases")
-    landing, out, ckpt = f"{d}/landing", f"{d}/phases", f"{d}/checkpoint"
-    for _ in tracking.land_by_period(t.observations, landing, period_days):
-        src = spark.readStream.schema(SCHEMAS["observations"]).parquet(landing)
-        phases = tracking.trip_phases_stream(src, watermark=f"{period_days} days")
-        phases.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt).trigger(
-            availableNow=True).start().awaitTermination()
-    return spark.read.schema(tracking.PHASE_SCHEMA).parquet(out)
+    return tracking.replay(
+        t.observations, work_dir(spark, "trip-phases"),
+        lambda ticks: tracking.trip_phases_stream(ticks, watermark=f"{period_days} days"), period_days, close=False)
 
 
 def _route_marks(options: DataFrame, legs: DataFrame) -> DataFrame:

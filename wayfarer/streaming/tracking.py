@@ -295,3 +295,117 @@ def trip_phases_stream(tick_stream: DataFrame, watermark: str = "10 minutes") ->
     ticks = tick_stream.withWatermark("observed_at", watermark).dropDuplicatesWithinWatermark(["user_id", "observed_at"])
     return ticks.groupBy("user_id").applyInPandasWithState(fn, PHASE_SCHEMA, STATE_SCHEMA, "append",
                                                            GroupStateTimeout.NoTimeout)
+
+
+# ---------------------------------------------------------------- changes and confirmations as streams
+
+
+CHANGE_SCHEMA = ("user_id long, observed_at timestamp, change string, event_id string, dest_lat double, dest_lng double, "
+                 "prev_event_id string")
+STABLE_SCHEMA = "user_id long, confirmed_at timestamp, event_id string, dest_lat double, dest_lng double"
+#: A user's last key, how many ticks have had it in a row, and the ticks that wait for the watermark.
+FOLLOW_STATE = ("event string, lat double, lng double, run long, "
+                "at array<long>, events array<string>, lats array<double>, lngs array<double>")
+
+
+def _change(user_id: int, at: int, key: tuple, last: tuple, run: int) -> tuple | None:
+    """The row for a tick whose key differs from the one before."""
+    if key == last:
+        return None
+    change = "changed" if key[0] and last[0] else "appeared" if key[0] else "disappeared"
+    return user_id, at, change, *key, last[0]
+
+
+def _confirmation(checks: int):
+    """Rows for the ticks that confirm a key, ``checks`` ticks after its first."""
+    return lambda user_id, at, key, last, run: (user_id, at, *key) if key[0] and run == checks + 1 else None
+
+
+def _followed(ticks: DataFrame, delay: str, schema: str, report) -> DataFrame:
+    """Rows that ``report`` makes of each user's ticks in the order of their times.
+
+    Ticks may arrive in any order within ``delay``: they wait in the user's state until
+    the watermark has passed them. Repeated ticks count once. ``report`` gets the tick's key,
+    the key before it and how many ticks in a row have had the key.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    names = [part.split()[0] for part in schema.split(", ")]
+    missing = lambda values: [None if v is None or v != v else v for v in values]
+
+    def fn(user, pdfs, state):
+        *last, run, at, events, lats, lngs = state.get if state.exists else (None, None, None, 0, [], [], [], [])
+        last, waiting = tuple(last), dict(zip(at, zip(events, lats, lngs)))
+        for pdf in pdfs:
+            for tick, *key in zip(pdf["at"].tolist(), *(missing(pdf[c].tolist()) for c in ("event_id", "lat", "lng"))):
+                waiting.setdefault(tick, tuple(key))
+        passed, rows = state.getCurrentWatermarkMs() * 1000, []
+        for tick in sorted(t for t in waiting if t <= passed):
+            key = waiting.pop(tick)
+            key = key if key[0] is not None else (None, None, None)
+            run = run + 1 if key == last else 1
+            row, last = report(user[0], tick, key, last, run), key
+            if row:
+                rows.append(row)
+        left = sorted(waiting)
+        state.update((*last, run, left, *([waiting[t][i] for t in left] for i in range(3))))
+        if left:
+            state.setTimeoutTimestamp(max(left[0] // 1000, passed // 1000) + 1)
+        if rows:
+            made = pd.DataFrame(rows, columns=names)
+            made[names[1]] = pd.to_datetime(made[names[1]], unit="us", utc=True)
+            yield made
+
+    keyed = ticks.withWatermark("observed_at", delay).select(
+        "user_id", "observed_at", F.unix_micros("observed_at").alias("at"), "event_id",
+        F.round("dest_lat", 4).alias("lat"), F.round("dest_lng", 4).alias("lng"))
+    return keyed.groupBy("user_id").applyInPandasWithState(fn, schema, FOLLOW_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def event_changes_stream(ticks: DataFrame, delay: str = "10 minutes") -> DataFrame:
+    """Streaming form of :func:`event_changes`."""
+    return _followed(ticks, delay, CHANGE_SCHEMA, _change)
+
+
+def stable_events_stream(ticks: DataFrame, checks: int = CONFIRM_CHECKS, delay: str = "10 minutes") -> DataFrame:
+    """Streaming form of :func:`stable_events`."""
+    return _followed(ticks, delay, STABLE_SCHEMA, _confirmation(checks))
+
+
+def _start(made: DataFrame, folder: str):
+    """A query that writes ``made`` and runs no batches without new files, as the next period's batch does their work."""
+    spark, setting = made.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        return made.writeStream.format("parquet").option("path", f"{folder}/rows").option(
+            "checkpointLocation", f"{folder}/checkpoint").start()
+    finally:
+        spark.conf.set(setting, before)
+
+
+def replay(obs: DataFrame, folder: str, follow, days: int = 7, close: bool = True) -> DataFrame:
+    """The rows that a stream makes of a history of ticks, landed period by period.
+
+    ``follow`` turns the stream of ticks into the stream that is written. One query runs
+    throughout. With ``close``, two last ticks without a user follow: the first lets the
+    watermark pass all others, and the second brings the batch that takes them.
+    """
+    spark, landing, rows = obs.sparkSession, f"{folder}/landing", f"{folder}/rows"
+    for path in (landing, rows):
+        path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    made = follow(spark.readStream.schema(obs.schema).parquet(landing))
+    query = _start(made, folder)
+    try:
+        for _ in land_by_period(obs, landing, days):
+            query.processAllAvailable()
+        nobody = [F.lit(None).cast(f.dataType).alias(f.name) for f in obs.schema if f.name != "observed_at"]
+        last = obs.agg(F.max("observed_at").alias("observed_at")).filter("observed_at is not null")
+        for later in (1, 2) if close else ():
+            end = F.col("observed_at") + F.expr(f"interval {later * (days + 1)} days")
+            last.select(end.alias("observed_at"), *nobody).write.mode("append").parquet(landing)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    return spark.read.schema(made.schema).parquet(rows)
