@@ -134,6 +134,7 @@ def bucket_gains(corpus: DataFrame, target: DataFrame, buckets: int) -> DataFram
         target.select("bucket", F.lit(0).alias("s"), F.col("n").alias("t"))).unionByName(
         corpus.sparkSession.range(buckets).select(F.col("id").alias("bucket"), F.lit(0).alias("s"), F.lit(0).alias("t")))
     counts = both.groupBy("bucket").agg(F.sum("s").cast("double").alias("s"), F.sum("t").cast("double").alias("t"))
+    counts = staged(counts, "bucket-counts")
     totals = counts.agg(F.sum("s").alias("S"), F.sum("t").alias("T")).first()
     ratio = (F.col("t") + 1) * (totals["S"] + buckets) / ((F.col("s") + 1) * (totals["T"] + buckets))
     return counts.select("bucket", F.floor(1000 * F.log(ratio)).alias("gain"))
