@@ -177,3 +177,30 @@ def test_changes_and_confirmations_take_late_ticks_in_order_across_a_restart(spa
 def test_a_history_without_ticks_gives_no_rows(spark, tmp_path):
     none = spark.createDataFrame([], SCHEMAS["observations"])
     assert tracking.replay(none, str(tmp_path), tracking.event_changes_stream).isEmpty()
+
+
+def test_itinerary_stream_replaces_whole_sets_in_any_landing_order(spark, tmp_path):
+    """Made-up answers: newer ones with fewer routes, late old ones, failures, empty ones and repeats."""
+    from wayfarer.plans import jobs
+
+    def answer(event, fetched, landed, minutes, status=200, body=None):
+        routes = [{"duration": m * 60, "legs": [{"mode": "WALK", "duration": 60}] * (m % 3)} for m in minutes]
+        body = body or json.dumps({"plan": {"itineraries": routes}})
+        return "routes", 1, event, event, T0 + timedelta(minutes=fetched), T0 + timedelta(minutes=landed), status, body
+
+    payloads = [
+        answer("a", 5, 6, [10, 11, 12]), answer("a", 9, 90, [20]), answer("a", 7, 95, [30, 31]), answer("a", 50, 96, []),
+        answer("a", 51, 97, [40], 500), answer("a", 52, 98, [], body='{"plan": {"itin'),
+        answer("b", 1, 99, [13, 14]), answer("b", 1, 2, [15]), answer("b", 1, 99, [13, 14]),
+        answer("c", 1, 3, []), answer(None, 1, 4, [50]), answer("d", 1, 5, [16]), answer("d", 1, 5, [17]),
+    ]
+    old = T0 + timedelta(days=9)
+    stored = [(f"{e}_ROUTE_{n}", e, 99, 0, 0, None, old) for e, n in (("a", 1), ("a", 4), ("c", 1))]
+    legs = [(f"{o[0]}_LEG_{i}", o[0], i, "BUS", "7", "f", "t", 4, 9, 1, old) for o in stored for i in (1, 2)]
+    rows = {"payloads": payloads, "route_options": stored, "route_legs": legs}
+    for name in rows:
+        spark.createDataFrame(rows[name], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = {r["option_id"]: (r["total_duration_min"], r["legs"], r["leg_min"])
+           for r in jobs.stream_itineraries(spark, str(tmp_path), f"{tmp_path}/warehouse").collect()}
+    assert got == {"a_ROUTE_1": (20, 2, 2), "b_ROUTE_1": (13, 1, 1), "b_ROUTE_2": (14, 2, 2), "c_ROUTE_1": (99, 2, 8),
+                   "d_ROUTE_1": (16, 1, 1)}  # equal times: the larger body as text

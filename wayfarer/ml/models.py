@@ -49,13 +49,14 @@ def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 
 def crowd_training_report(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Per class: training rows and the share the model assigns back to the class."""
+    """Per class: training rows and the share the model assigns back to the class, null without rows."""
     pred = model.transform(vectors(rows))
     names = F.element_at(F.array(*[F.lit(c) for c in CROWD_LABELS]), F.col("label").cast("int") + 1)
     g = pred.groupBy(names.alias("crowd")).agg(
         F.count("*").alias("train_rows"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("train_recall"))
-    return g
+    classes = rows.sparkSession.createDataFrame([(c,) for c in CROWD_LABELS], "crowd string")
+    return classes.join(g, "crowd", "left").fillna(0, ["train_rows"])
 
 
 def save(model: PipelineModel, path: str) -> None:

@@ -306,17 +306,28 @@ def ingest_route_legs(spark: SparkSession, root: str, as_of=None, warehouse: str
     return wh.write("route_legs", legs)
 
 
+def _upsert_arrivals(wh: Warehouse, t: Tables, clock) -> tuple[DataFrame, DataFrame]:
+    """The landed arrivals, and the warehouse's history with them."""
+    day = utc_date(F.col("fetched_at"))
+    new = wh.write("bus_arrivals_batch", feeds.load_bus_arrivals(t.payloads, clock).withColumn("date", day))
+    return new, wh.upsert_partitioned(
+        "bus_arrivals_by_date", new, ["bus_stop_code", "service_no", "fetched_at"], [F.col("landed_at")],
+        SCHEMAS["bus_arrivals"].fieldNames(), seed=t.bus_arrivals.withColumn("date", day))
+
+
 def ingest_bus_arrivals(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
-    """Landed arrival polls upserted into the arrival history, one row per key."""
+    """Landed arrival polls upserted into the arrival history, one row per key.
+
+    The warehouse keeps the history by UTC date. It starts from the stored table; after
+    that a batch rewrites only the days that it touches.
+    """
     t, _ = _ctx(spark, root, as_of)
     wh = _wh(spark, warehouse)
     with Timer() as tm:
-        new = feeds.load_bus_arrivals(t.payloads, _opt_lit(as_of))
-        out = wh.write("bus_arrivals", upkeep.upsert(t.bus_arrivals, new, ["bus_stop_code", "service_no", "fetched_at"],
-                                                     [F.col("landed_at")]))
+        new, out = _upsert_arrivals(wh, t, _opt_lit(as_of))
         n = new.select("bus_stop_code", "service_no", "fetched_at").distinct().count()
     wh.append("pipeline_runs", audit_row(spark, "bus_arrivals", n, tm.ms, "success"))
-    return out
+    return out.select(*SCHEMAS["bus_arrivals"].fieldNames())
 
 
 def ingest_train_alerts(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
@@ -966,14 +977,7 @@ def commute_batch_run(spark: SparkSession, root: str, as_of=None, warehouse: str
         return new.count()
 
     def arrivals():
-        # The arrival history is the largest table: keep it partitioned by UTC
-        # date and rewrite only the days this batch touches.
-        new = wh.write("bus_arrivals_batch", feeds.load_bus_arrivals(t1.payloads, clock)
-                       .withColumn("date", utc_date(F.col("fetched_at"))))
-        wh.upsert_partitioned("bus_arrivals_by_date", new, ["bus_stop_code", "service_no", "fetched_at"],
-                              [F.col("landed_at")], SCHEMAS["bus_arrivals"].fieldNames(),
-                              seed=t1.bus_arrivals.withColumn("date", utc_date(F.col("fetched_at"))))
-        return new.count()
+        return _upsert_arrivals(wh, t1, clock)[0].count()
 
     def alerts():
         new = feeds.load_train_alerts(t1.payloads, clock)
@@ -1030,9 +1034,8 @@ def commute_batch_run(spark: SparkSession, root: str, as_of=None, warehouse: str
 # ---------------------------------------------------------------- streams
 
 
-def _replay_stream(spark: SparkSession, t: Tables, parse, base: DataFrame, keys, order, log_schema, purpose: str,
-                   waves: int = 4) -> DataFrame:
-    """Land the payload history in waves and keep a table current with a restarted stream.
+def _replay_landings(spark: SparkSession, payloads: DataFrame, purpose: str, run, waves: int = 4) -> str:
+    """Land the payload history in waves for a restarted stream; returns the folder of its log.
 
     The stream runs after the first half of the waves has landed, stops, and is
     started again from its checkpoint after the rest has landed; a third run
@@ -1040,15 +1043,21 @@ def _replay_stream(spark: SparkSession, t: Tables, parse, base: DataFrame, keys,
     """
     d = work_dir(spark, purpose)
     landing, log, ckpt = f"{d}/landing", f"{d}/log", f"{d}/checkpoint"
-    parts = sfeeds.landing_waves(t.payloads, waves)
+    parts = sfeeds.landing_waves(payloads, waves)
     half = max(1, waves // 2)
     for w in parts[:half]:
         sfeeds.land(w, landing)
-    sfeeds.stream_feed(spark, landing, log, ckpt, parse)
+    run(landing, log, ckpt)
     for w in parts[half:]:
         sfeeds.land(w, landing)
-    sfeeds.stream_feed(spark, landing, log, ckpt, parse)
-    sfeeds.stream_feed(spark, landing, log, ckpt, parse)
+    run(landing, log, ckpt)
+    run(landing, log, ckpt)
+    return log
+
+
+def _replay_stream(spark: SparkSession, t: Tables, parse, base: DataFrame, keys, order, log_schema, purpose: str) -> DataFrame:
+    """A table kept current by a restarted stream over the payload history."""
+    log = _replay_landings(spark, t.payloads, purpose, lambda *folders: sfeeds.stream_feed(spark, *folders, parse))
     return sfeeds.current_table(spark, base, log, keys, order, log_schema)
 
 
@@ -1069,6 +1078,21 @@ def stream_train_alerts(spark: SparkSession, root: str) -> DataFrame:
                           [F.col("pos"), F.col("fetched_at"), F.col("landed_at")], schema, "stream-alerts")
 
 
+def stream_itineraries(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Route options and legs kept current by a checkpointed stream, each option with its legs' number and minutes.
+
+    An answered event has the whole set of its newest answer, in whatever order answers landed.
+    """
+    t, _ = _ctx(spark, root)
+    wh = _wh(spark, warehouse)
+    log = _replay_landings(spark, t.payloads.filter(F.col("feed") == "routes"), "stream-itineraries",
+                           lambda *folders: sfeeds.stream_itineraries(spark, *folders))
+    options, legs = sfeeds.current_itineraries(spark, t.route_options, t.route_legs, log)
+    options, legs = wh.write("route_options", options), wh.write("route_legs", legs)
+    steps = legs.groupBy("option_id").agg(F.count("*").alias("legs"), F.sum("duration_min").alias("leg_min"))
+    return options.join(steps, "option_id", "left").fillna(0, ["legs", "leg_min"])
+
+
 def event_changes(spark: SparkSession, root: str) -> DataFrame:
     """A change row whenever a tracked user's appointment key appears, changes or disappears."""
     t, _ = _ctx(spark, root)

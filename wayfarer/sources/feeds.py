@@ -123,6 +123,13 @@ def _newest_route_payloads(payloads: DataFrame, as_of: Column | None) -> DataFra
     return newest(p, ["event_id"])
 
 
+def usable_itineraries(payloads: DataFrame) -> DataFrame:
+    """Each event's newest answer with at least one itinerary (ties: newest landing, then larger body)."""
+    offered = F.size(F.from_json("body", ROUTES_SCHEMA)["plan"]["itineraries"]) > 0
+    p = answered(payloads, "routes").filter(F.col("event_id").isNotNull() & offered)
+    return newest(p.select("event_id", "fetched_at", "landed_at", "body"), ["event_id"], ["body"])
+
+
 def route_itineraries(payloads: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Itineraries of each event's newest answered route payload: event_id, n, it, fetched_at."""
     p = _newest_route_payloads(payloads, as_of)
