@@ -6,13 +6,16 @@ before it; two tokens are compatible when merging their joined characters gives
 just these two. Filling the table from left to right takes time in proportion to the
 text, and the ids are read off it backwards.
 
-Null texts count as empty and have no ids. The model's file is read once where the job
-starts and its vocabulary sent to the executors.
+Null texts count as empty and have no ids. Repeated rows are encoded each; columns other than
+the id and the text are not read. The model's file is read once where the job starts and its
+vocabulary sent to the executors. Each Python worker keeps what it learns about the
+vocabulary for its later tasks.
 """
 
 from __future__ import annotations
 
 import codecs
+import hashlib
 import re
 from collections.abc import Iterator
 from itertools import groupby
@@ -26,7 +29,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 #: The character that stands for a space in the vocabulary.
 SPACE = "▁"
 #: Encoded stretches remembered at a time, by each Python worker.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
+#: This worker's codec, by the digest of its vocabulary.
+_codecs: dict[str, "Codec"] = {}
 
 
 def _each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -48,6 +53,7 @@ def read_vocabulary(path: str) -> dict:
         "bytes": {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)},
         "silent": [i for i in ids if model.is_control(i)],
         "unknown": model.unk_id(),
+        "digest": hashlib.sha256(model.serialized_model_proto()).hexdigest(),
     }
 
 
@@ -142,6 +148,14 @@ class Codec:
         return text[bool(runs and runs[0] and runs[0][0] in self.spaced) :]
 
 
+def codec_of(vocabulary: dict) -> Codec:
+    """The codec of a vocabulary, made once per Python worker."""
+    if vocabulary["digest"] not in _codecs:
+        _codecs.clear()
+        _codecs[vocabulary["digest"]] = Codec(vocabulary)
+    return _codecs[vocabulary["digest"]]
+
+
 def encode(docs: DataFrame, model_path: str, derive=None, schema: str = "ids array<int>",
            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Ids of every whole text, next to the document's id.
@@ -155,7 +169,7 @@ def encode(docs: DataFrame, model_path: str, derive=None, schema: str = "ids arr
     columns = to_arrow_schema(spark.createDataFrame([], schema).schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(vocabulary.value)
+        codec = codec_of(vocabulary.value)
         for batch in (whole.slice(at, 500) for whole in batches for at in range(0, len(whole), 500)):
             made = [derive(codec, codec.encode(t.as_py())) if derive else (codec.encode(t.as_py()),) for t in batch["text"]]
             arrays = [pa.array([row[i] for row in made], kind) for i, kind in enumerate(columns.types)]
@@ -170,7 +184,7 @@ def decode(encoded: DataFrame, model_path: str, ids_col: str = "ids") -> DataFra
     rows = encoded.select("doc_id", F.col(ids_col).alias("ids"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(vocabulary.value)
+        codec = codec_of(vocabulary.value)
         for batch in batches:
             texts = pa.array([codec.decode(ids.as_py() or []) for ids in batch["ids"]], pa.string())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], texts], ["doc_id", "text"])
