@@ -126,6 +126,33 @@ def test_licenses_are_found_in_every_wording(spark):
     assert got == texts
 
 
+def test_licences_are_known_by_their_own_sentences(spark):
+    """Opening sentences of common licence texts and file headers."""
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License"
+    granted = "Permission is hereby granted, free of charge, to any person obtaining a copy of "
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the conditions are met: 1."
+    fee = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    texts = {
+        gnu.format("General Public License", 3): "gpl-3", gnu.format("General Public License", 2): "gpl-2",
+        gnu.format("Lesser General Public License", "2.1"): "lgpl-2.1", gnu.format("Affero General Public License", 3): "agpl-3",
+        granted + 'this software and associated documentation files (the "Software")': "mit", granted + "the Font Software": "ofl-1.1",
+        bsd: "bsd-2-clause", bsd + " Neither the name of X may be used to endorse or promote products derived from it": "bsd-3-clause",
+        bsd + " All advertising materials mentioning features must say X. It may not be used to endorse or promote products derived from it": "bsd-4-clause",
+        fee: "0bsd", fee + ", provided that the above copyright notice appear": "isc",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "under a BSD-style license that can be found in the LICENSE file": "bsd", "the BSD 3-Clause License": "bsd-3-clause",
+        "see https://creativecommons.org/licenses/by-nc-sa/4.0/": "cc-by-nc-sa", "http://creativecommons.org/licenses/by/3.0": "cc-by",
+        "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "cc-by-nc-nd",
+        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa",
+        "SPDX-License-Identifier: MPL-2.0": "mpl-2", "SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3",
+        "the permission to use this road was granted": "",
+    }
+    rows = spark.createDataFrame([(text, text) for text in texts], "doc_id string, text string")
+    got = {r["doc_id"]: ",".join(r["labels"]) for r in licenses.scan(rows, {"cc-by-nc": "cc by nc"}).collect()}
+    assert got == texts
+
+
 def test_every_license_statement_has_its_own_place(spark):
     rows = spark.createDataFrame([(1, "LGPL v3 license or GPL v3 license, é GPL v3 license")], "doc_id long, text string")
     got = licenses.scan(rows, {"cc-by-nc": "cc by nc"}).first()

@@ -1,13 +1,17 @@
 """Licence detection with ordered signature rules.
 
-A text is reduced to its words joined by single spaces. Every licence in the table
-gives one pattern per wording, several hundred in all. A pattern runs only on texts
-that contain its keyword, and a detection inside a longer or preferred one is
-dropped. Null and empty texts have no words and no labels.
+A text is reduced to its words joined by single spaces. Signatures are of two kinds: the
+licences' own sentences, as they stand in licence texts and file headers, and ways of naming
+a licence, of which every licence in the table gives one pattern each. A pattern runs only on
+texts that contain its keyword, and a detection inside a longer or preferred one is dropped.
+
+Null and empty texts have no words and no labels. Repeated rows are scanned each; columns other
+than the id and the text are not read.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +38,7 @@ LICENSES = (
     License("apache-2", "apache", r"apache (?:software )?(?:license )?(?:version )?2(?: 0)?"),
     License("artistic-2", "artistic", r"artistic license(?: (?:version )?2(?: 0)?)?"),
     License("beerware", "beer", r"beer ?ware"),
+    License("bsd", "bsd", r"bsd(?: (?:style|type|like))?"),
     License("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd)"),
     License("bsd-3-clause", "bsd", r"(?:new bsd|revised bsd|modified bsd|bsd 3 clause|3 clause bsd)"),
     License("bsd-4-clause", "bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd)"),
@@ -43,6 +48,10 @@ LICENSES = (
     License("cc-by", "commons", r"creative commons attribution(?: \d \d)?(?: international)?"),
     License("cc-by-nc", "cc by nc", r"cc by nc(?: \d \d)?"),
     License("cc-by-nc", "commercial", r"creative commons attribution non ?commercial(?: \d \d)?(?: international)?"),
+    License("cc-by-nc-nd", "commercial",
+            r"creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?(?: \d \d)?(?: international)?"),
+    License("cc-by-nc-sa", "commercial", r"creative commons attribution non ?commercial share ?alike(?: \d \d)?(?: international)?"),
+    License("cc-by-nd", "commons", r"creative commons attribution no ?deriv(?:ative)?s?(?: works)?(?: \d \d)?(?: international)?"),
     License("cc-by-nc-nd", "cc by nc nd", r"cc by nc nd(?: \d \d)?"),
     License("cc-by-nc-sa", "cc by nc sa", r"cc by nc sa(?: \d \d)?"),
     License("cc-by-nd", "cc by nd", r"cc by nd(?: \d \d)?"),
@@ -52,6 +61,7 @@ LICENSES = (
     License("cpl-1", "common public", r"common public license(?: (?:version )?1 0)?"),
     License("ecl-2", "educational", r"educational community license(?: (?:version )?2 0)?"),
     License("epl-1", "eclipse", r"eclipse public license (?:version |v )?1(?: 0)?"),
+    License("epl-2", "epl", r"epl ?(?:v ?)?2(?: 0)?"),
     License("epl-2", "eclipse", r"eclipse public license (?:version |v )?2(?: 0)?"),
     License("eupl-1.2", "european union", r"european union public licen[cs]e(?: (?:version |v )?1 2)?"),
     License("gfdl", "documentation", r"gnu free documentation license"),
@@ -68,6 +78,7 @@ LICENSES = (
     License("mit", "expat", r"expat"),
     License("mit", "mit", r"mit(?: x11)?"),
     License("mpl-1.1", "mozilla", r"mozilla public license (?:version |v )?1 1"),
+    License("mpl-2", "mpl", r"mpl ?(?:v ?)?2(?: 0)?"),
     License("mpl-2", "mozilla", r"mozilla public license(?: (?:version |v )?2 0)?"),
     License("ms-pl", "microsoft", r"microsoft public license"),
     License("odbl-1", "database", r"open (?:data commons open )?database license"),
@@ -78,19 +89,64 @@ LICENSES = (
     License("zlib", "zlib", r"zlib(?: libpng)?"),
 )
 
+PUBLISHED = r"general public license as published by the free software foundation (?:either )?version"
+FOR_FREE = "permission is hereby granted free of charge to any person"
+BSD_TERMS = r"redistribution and use in source and binary forms with or without modification are permitted"
+
+#: Sentences of the licences themselves. A longer BSD text has the shorter one's terms and more.
+TEXTS = (
+    License("0bsd", "for any purpose with or without fee",
+            r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    License("agpl-3", "as published by the free software", f"(?:gnu )?affero {PUBLISHED} 3"),
+    License("agpl-3", "19 november 2007", r"gnu affero general public license version 3 19 november 2007"),
+    License("apache-2", "january 2004", r"apache license version 2 0 january 2004"),
+    License("bsd-2-clause", "redistribution and use in source", BSD_TERMS),
+    License("bsd-3-clause", "redistribution and use in source", BSD_TERMS + r".{0,1500}? endorse or promote products"),
+    License("bsd-4-clause", "all advertising materials",
+            BSD_TERMS + r".{0,1500}? all advertising materials mentioning .{0,900}? endorse or promote products derived"),
+    License("bsl-1", "any person or organization obtaining", f"{FOR_FREE} or organization obtaining a copy of the software"),
+    License("cc-by", "creativecommons org", r"creativecommons org licenses by"),
+    License("cc-by-nc", "creativecommons org", r"creativecommons org licenses by nc"),
+    License("cc-by-nc-nd", "creativecommons org", r"creativecommons org licenses by nc nd"),
+    License("cc-by-nc-sa", "creativecommons org", r"creativecommons org licenses by nc sa"),
+    License("cc-by-nd", "creativecommons org", r"creativecommons org licenses by nd"),
+    License("cc-by-sa", "creativecommons org", r"creativecommons org licenses by sa"),
+    License("cc0", "creativecommons org", r"creativecommons org publicdomain zero"),
+    License("cc0", "waived all copyright", r"to the extent possible under law .{1,200}? waived all copyright"),
+    License("gpl-2", "as published by the free software", f"(?:gnu )?{PUBLISHED} 2"),
+    License("gpl-2", "june 1991", r"gnu general public license version 2 june 1991"),
+    License("gpl-3", "as published by the free software", f"(?:gnu )?{PUBLISHED} 3"),
+    License("gpl-3", "29 june 2007", r"gnu general public license version 3 29 june 2007"),
+    License("isc", "for any purpose with or without fee",
+            r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
+            r" provided that the above copyright notice"),
+    License("lgpl-2", "as published by the free software", f"(?:gnu )?(?:library|lesser) {PUBLISHED} 2"),
+    License("lgpl-2.1", "as published by the free software", f"(?:gnu )?lesser {PUBLISHED} 2 1"),
+    License("lgpl-2.1", "february 1999", r"gnu lesser general public license version 2 1 february 1999"),
+    License("lgpl-3", "as published by the free software", f"(?:gnu )?lesser {PUBLISHED} 3"),
+    License("lgpl-3", "29 june 2007", r"gnu lesser general public license version 3 29 june 2007"),
+    License("mit", "free of charge to any person", f"{FOR_FREE} obtaining a copy of this software and associated documentation"),
+    License("mpl-1.1", "mozilla public license version 1 1", r"subject to the mozilla public license version 1 1"),
+    License("mpl-2", "this source code form", r"this source code form is subject to the terms of the mozilla public license v 2 0"),
+    License("ofl-1.1", "free of charge to any person", f"{FOR_FREE} obtaining a copy of the font software"),
+    License("unlicense", "free and unencumbered", r"free and unencumbered software released into the public domain"),
+    License("wtfpl", "you just do what", r"you just do what the fuck you want to"),
+    License("zlib", "without any express or implied", r"this software is provided as is without any express or implied warranty in no event will the authors"),
+)
+
 #: Ways of naming a licence, from the surest to the weakest: the pattern, words without which
 #: it can't match, and the confidence it gives.
 WORDINGS = (
     (r"spdx license identifier {}", r"licen[cs]e", 1.0),
-    (r"(?:re)?(?:licensed|released|distributed|published) under (?:the )?(?:terms of )?(?:the )?{}(?: license)?",
+    (r"(?:re)?(?:licensed|released|distributed|published) under (?:the )?(?:terms of )?(?:the |an? )?{}(?: license)?",
      r"(?:licensed|released|distributed|published) under", 1.0),
-    (r"(?:available|provided|covered|governed) (?:under|by) (?:the )?(?:terms of )?(?:the )?{}(?: license)?",
+    (r"(?:available|provided|covered|governed) (?:under|by) (?:the )?(?:terms of )?(?:the |an? )?{}(?: license)?",
      r"(?:available|provided|covered|governed) (?:under|by)", 0.9),
-    (r"(?:under|subject to) (?:the )?(?:terms of )?(?:the )?{} license", r"licen[cs]e", 0.9),
+    (r"(?:under|subject to) (?:the )?(?:terms of )?(?:the |an? )?{} license", r"licen[cs]e", 0.9),
     (r"licen[cs]e (?:is )?(?:the )?{}", r"licen[cs]e", 0.8),
     (r"{} licen[cs]ed?", r"licen[cs]e", 0.7),
 )
-#: What every text with a licence statement contains.
+#: What every text that names a licence contains.
 STATED = "(?i)" + "|".join(dict.fromkeys(stem for _, stem, _ in WORDINGS))
 
 
@@ -122,7 +178,18 @@ def _signatures() -> Column:
         for wording, _, sure in WORDINGS
         for x in LICENSES
     ]
-    return F.array(*rules)
+    texts = [
+        F.struct(F.lit(x.label).alias("label"), F.lit(x.keyword).alias("keyword"), F.lit(_whole(x.name)).alias("pattern"),
+                 F.lit(1.0).alias("sure"))
+        for x in TEXTS
+    ]
+    return F.array(*texts, *rules)
+
+
+def stated(flat: Column) -> Column:
+    """Whether a text can hold any signature at all."""
+    lowered = F.lower(flat)
+    return reduce(Column.__or__, [F.contains(lowered, F.lit(k)) for k in sorted({x.keyword for x in TEXTS})], F.regexp_like(flat, F.lit(STATED)))
 
 
 def detections(flat: Column) -> Column:
@@ -167,7 +234,7 @@ def scan(docs: DataFrame, phrases: dict[str, str], id_col: str = "doc_id", text_
     rows = rows.select(
         "*",
         phrase_places(F.col("flat"), phrases).alias("places"),
-        F.when(F.regexp_like("flat", F.lit(STATED)), detections(F.col("flat"))).alias("found"),
+        F.when(stated(F.col("flat")), detections(F.col("flat"))).alias("found"),
     )
 
     def word_number(place: Column) -> Column:
