@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from wayfarer.functions.timefns import local_date, ts_lit, utc_date
 from wayfarer.ml import features as mlf
 from wayfarer.ml import models
-from wayfarer.operators import itinerary, outcomes, places, ranking, recommend, upkeep
+from wayfarer.operators import itinerary, outcomes, outlook, places, ranking, recommend, upkeep
 from wayfarer.operators.snapshots import latest_snapshot, newest_by_service
 from wayfarer.session import ensure_utc, work_dir
 from wayfarer.sources import feeds
@@ -198,6 +198,23 @@ def build_recommendations(spark: SparkSession, root: str, as_of=None, warehouse:
     return rows
 
 
+def _best_ahead(t: Tables, now) -> DataFrame:
+    """The top-ranked route of every future appointment."""
+    return ranking.best_routes(ranking.with_reason(_enriched(t, now, future_only=True)), now, "all")
+
+
+def day_plans(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Every traveller's coming appointments in order, with route, leave time and clashing trips."""
+    t, now = _ctx(spark, root, as_of)
+    return outlook.day_plans(ranking.future_events(t.calendar_events, now), _best_ahead(t, now))
+
+
+def planned_ridership(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Travellers that the recommended trips put on each service per half hour, beside how full its buses usually are."""
+    t, now = _ctx(spark, root, as_of)
+    return outlook.planned_ridership(_best_ahead(t, now), t.route_legs, t.bus_arrivals.filter(F.col("fetched_at") <= now))
+
+
 def traveller_briefing(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Where each traveller goes next and how long until leaving, with route, departure, warnings and prediction.
 
