@@ -23,13 +23,13 @@ def test_duration_forest_beats_the_mean_and_round_trips(spark, sf001):
     train, held = _split(rows, "row_id")
     model = models.fit_duration_model(train, trees=100, depth=10)
     mean = train.agg(F.avg("label")).collect()[0][0]
-    pred = model.transform(models._vectors(held))
+    pred = model.transform(models.vectors(held))
     mae = pred.agg(F.avg(F.abs(F.col("prediction") - F.col("label")))).collect()[0][0]
     base = held.agg(F.avg(F.abs(F.col("label") - F.lit(mean)))).collect()[0][0]
     assert mae < base
     d = tempfile.mkdtemp(prefix="wayfarer-model-test-")
     models.save(model, f"{d}/m")
-    again = models.load(f"{d}/m").transform(models._vectors(held)).select("row_id", "prediction")
+    again = models.load(f"{d}/m").transform(models.vectors(held)).select("row_id", "prediction")
     a = {r[0]: r[1] for r in pred.select("row_id", "prediction").collect()}
     b = {r[0]: r[1] for r in again.collect()}
     assert a == b
@@ -43,7 +43,7 @@ def test_crowd_forest_beats_majority_share(spark, sf001):
     rows = jobs._crowd_rows(t, ts_lit(None)).cache()
     train, held = _split(rows, "prediction_id")
     model = models.fit_crowd_model(train, trees=100, depth=10)
-    acc = (model.transform(models._vectors(held))
+    acc = (model.transform(models.vectors(held))
            .agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).collect()[0][0])
     counts = held.groupBy("label").count().collect()
     majority = max(r["count"] for r in counts) / sum(r["count"] for r in counts)

@@ -2,9 +2,8 @@
 
 The plan is one sort-merge join of options to events on ``event_id`` followed
 by windows partitioned on the same key, so the window reuses the join's
-partitioning.  The latest forecast per area is a per-area aggregate (one row
-per forecast area, a fixed catalogue) and is broadcast; the network alert is
-a scalar subquery.
+partitioning.  The latest forecast per area is one row per forecast area, which
+Spark broadcasts while it is small; the network alert is a scalar subquery.
 """
 
 from __future__ import annotations
