@@ -132,3 +132,27 @@ def test_batch_run_adds_default_commutes_and_reports_empty_feeds(spark, tmp_path
     assert (audit["weather"]["status"], audit["weather"]["error_msg"]) == ("error", "no items")
     assert audit["default_commutes"]["status"] == "success"
     assert Warehouse(spark, warehouse).read("recommendations").count() == 1
+
+
+def test_kept_latest_arrivals_equal_the_history(spark, tmp_path):
+    """Batches that land out of order and correct earlier polls; services and times are made up for the test."""
+    def arrivals(landed, polled, wait):
+        services = [{"ServiceNo": s, "NextBus": {"EstimatedArrival": (NOW + timedelta(minutes=polled + wait + i)).isoformat(),
+                                                 "Load": "SEA"}} for i, s in enumerate(["10", "20"])]
+        body = json.dumps({"BusStopCode": f"0{polled % 3}", "Services": services})
+        return ("bus_arrivals", 1, None, f"0{polled % 3}", NOW + timedelta(minutes=polled), NOW + timedelta(minutes=landed), 200, body)
+
+    warehouse = str(tmp_path / "warehouse")
+    for i, batch in enumerate([[(1, 0, 3), (2, 1, 4), (6, 6, 2)], [(7, 3, 5), (8, 6, 9), (8, 7, 1)], []]):
+        root = str(tmp_path / f"tables{i}")
+        write_tables(spark, root, [arrivals(*x) for x in batch])
+        history = jobs.ingest_bus_arrivals(spark, root, warehouse=warehouse)
+    assert history.count() == 10
+    history.write.parquet(str(tmp_path / "plain/bus_arrivals.parquet"))
+    for minute in (-1, 0, 3, 6, 20):
+        clock = NOW + timedelta(minutes=minute)
+        kept = jobs.latest_bus_arrivals(spark, root, clock, warehouse)
+        plain = jobs.latest_bus_arrivals(spark, str(tmp_path / "plain"), clock)
+        assert sorted(map(tuple, kept.select(*plain.columns).collect())) == sorted(map(tuple, plain.collect()))
+        reads_history = any("bus_arrivals_by_date" in f for f in kept.inputFiles())
+        assert reads_history == (minute < 7)

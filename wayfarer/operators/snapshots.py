@@ -31,6 +31,27 @@ def latest_snapshot(df: DataFrame, keys: list[str], order: list[Column], as_of_c
     return agg.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
+def kept_latest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest row per key, to be stored and merged with each batch that lands."""
+    return latest_snapshot(rows, keys, [F.col("fetched_at")])
+
+
+def latest_as_of(history: DataFrame, keys: list[str], as_of_col: Column, kept: DataFrame | None = None) -> DataFrame:
+    """The newest row per key at a moment, from the kept newest rows where there are any.
+
+    A kept row is right for every moment since it was fetched. The history is read only if
+    some key has a newer row than the moment, and then only for such keys.
+    """
+    if kept is None:
+        return latest_snapshot(history, keys, [F.col("fetched_at")], as_of_col)
+    later = kept.filter(F.col("fetched_at") > as_of_col).select(*keys)
+    known = kept.filter(F.col("fetched_at") <= as_of_col)
+    if later.isEmpty():
+        return known
+    older = history.select(*kept.columns).join(later, keys, "left_semi")
+    return known.unionByName(latest_snapshot(older, keys, [F.col("fetched_at")], as_of_col))
+
+
 def newest_by_service(arrivals: DataFrame, as_of_col: Column) -> DataFrame:
     """Per service number, the newest snapshot at any stop (ties: smaller stop code).
 

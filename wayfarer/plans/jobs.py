@@ -20,7 +20,7 @@ from wayfarer.functions.timefns import local_date, ts_lit, utc_date
 from wayfarer.ml import features as mlf
 from wayfarer.ml import models
 from wayfarer.operators import itinerary, outcomes, outlook, places, ranking, recommend, upkeep
-from wayfarer.operators.snapshots import latest_snapshot, newest_by_service
+from wayfarer.operators.snapshots import kept_latest, latest_as_of, newest_by_service
 from wayfarer.session import ensure_utc, work_dir
 from wayfarer.sources import feeds
 from wayfarer.streaming import feeds as sfeeds
@@ -29,9 +29,14 @@ from wayfarer.sources.warehouse import Timer, Warehouse, audit_row
 from wayfarer.tables import PRIMARY_KEYS, SCHEMAS, Tables, table_path
 
 
-def _ctx(spark: SparkSession, root: str, as_of=None):
+LATEST_ARRIVALS = "latest_bus_arrivals"
+
+
+def _ctx(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None):
+    """The stored tables and the clock; with a warehouse, arrivals are those that it keeps."""
     ensure_utc(spark)
-    return Tables(spark, root), ts_lit(as_of)
+    tables = Tables(spark, root)
+    return tables.replaced(**_kept_arrivals(Warehouse(spark, warehouse)) if warehouse else {}), ts_lit(as_of)
 
 
 # ---------------------------------------------------------------- ranking
@@ -49,10 +54,14 @@ def latest_weather_by_event(spark: SparkSession, root: str, as_of=None) -> DataF
     return ranking.latest_weather_by_event(t.calendar_events, t.weather_forecast, now)
 
 
-def latest_bus_arrivals(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def _latest_arrivals(t: Tables, now) -> DataFrame:
+    return latest_as_of(t.bus_arrivals, ["bus_stop_code", "service_no"], now, t.given(LATEST_ARRIVALS))
+
+
+def latest_bus_arrivals(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
     """The newest arrival snapshot of every service at every stop."""
-    t, now = _ctx(spark, root, as_of)
-    return latest_snapshot(t.bus_arrivals, ["bus_stop_code", "service_no"], [F.col("fetched_at")], now)
+    t, now = _ctx(spark, root, as_of, warehouse)
+    return _latest_arrivals(t, now)
 
 
 def _enriched(t: Tables, now, future_only: bool = False) -> DataFrame:
@@ -126,18 +135,19 @@ def journey_steps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _by_service(t: Tables, now) -> DataFrame:
-    return newest_by_service(t.bus_arrivals, now)
+    kept = t.given(LATEST_ARRIVALS) is not None
+    return newest_by_service(_latest_arrivals(t, now) if kept else t.bus_arrivals, now)
 
 
-def live_departures(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def live_departures(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
     """Next two departures of the first transit leg of each recommended route."""
-    t, now = _ctx(spark, root, as_of)
+    t, now = _ctx(spark, root, as_of, warehouse)
     return recommend.live_departures(_best(t, now), t.route_legs, _by_service(t, now), now)
 
 
-def leave_now_arrivals(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def leave_now_arrivals(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
     """Arrival time and slack when leaving now on the recommended route."""
-    t, now = _ctx(spark, root, as_of)
+    t, now = _ctx(spark, root, as_of, warehouse)
     return recommend.leave_now_arrivals(_best(t, now), t.route_legs, _by_service(t, now), now)
 
 
@@ -215,12 +225,12 @@ def planned_ridership(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return outlook.planned_ridership(_best_ahead(t, now), t.route_legs, t.bus_arrivals.filter(F.col("fetched_at") <= now))
 
 
-def traveller_briefing(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def traveller_briefing(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
     """Where each traveller goes next and how long until leaving, with route, departure, warnings and prediction.
 
     Without a planned route the next appointment is told, and without one the default commute.
     """
-    t, now = _ctx(spark, root, as_of)
+    t, now = _ctx(spark, root, as_of, warehouse)
     best = _best(t, now)
     upcoming = places.next_events(t.calendar_events, now)
     resolved = places.geocode(places.user_addresses(t.users), feeds.geocode_answers(t.payloads, now))
@@ -324,12 +334,31 @@ def ingest_route_legs(spark: SparkSession, root: str, as_of=None, warehouse: str
 
 
 def _upsert_arrivals(wh: Warehouse, t: Tables, clock) -> tuple[DataFrame, DataFrame]:
-    """The landed arrivals, and the warehouse's history with them."""
-    day = utc_date(F.col("fetched_at"))
+    """The landed arrivals, and the warehouse's history with them.
+
+    The newest row of every stop and service is kept in a table of its own, so that jobs
+    about the present needn't read the history.
+    """
+    day, keys = utc_date(F.col("fetched_at")), PRIMARY_KEYS["bus_arrivals"]
     new = wh.write("bus_arrivals_batch", feeds.load_bus_arrivals(t.payloads, clock).withColumn("date", day))
-    return new, wh.upsert_partitioned(
-        "bus_arrivals_by_date", new, ["bus_stop_code", "service_no", "fetched_at"], [F.col("landed_at")],
+    history = wh.upsert_partitioned(
+        "bus_arrivals_by_date", new, keys, [F.col("landed_at")],
         SCHEMAS["bus_arrivals"].fieldNames(), seed=t.bus_arrivals.withColumn("date", day))
+    columns = SCHEMAS["bus_arrivals"].fieldNames()
+    if wh.exists(LATEST_ARRIVALS):
+        rows = upkeep.upsert(wh.read(LATEST_ARRIVALS), new, keys, [F.col("landed_at")])
+    else:
+        rows = history.select(*columns)
+    wh.write(LATEST_ARRIVALS, kept_latest(rows, ["bus_stop_code", "service_no"]).select(*columns))
+    return new, history
+
+
+def _kept_arrivals(wh: Warehouse) -> dict[str, DataFrame]:
+    """The arrival history and the newest rows that a warehouse keeps, by table name."""
+    if not wh.exists(LATEST_ARRIVALS):
+        return {}
+    history = wh.spark.read.schema(SCHEMAS["bus_arrivals"]).parquet(f"{wh.root}/bus_arrivals_by_date/live")
+    return {"bus_arrivals": history, LATEST_ARRIVALS: wh.read(LATEST_ARRIVALS)}
 
 
 def ingest_bus_arrivals(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
@@ -1013,11 +1042,10 @@ def commute_batch_run(spark: SparkSession, root: str, as_of=None, warehouse: str
     for source, fn in [("routes", routes), ("bus_arrivals", arrivals), ("train_alerts", alerts), ("weather", weather)]:
         run(source, fn)
     fresh = {n: wh.read(n) for n in ["route_options", "route_legs", "train_alerts"] if wh.exists(n)}
-    for n in ["bus_arrivals", "weather_forecast"]:
-        live = f"{wh.root}/{n}_by_date/live"
-        if wh._fs.exists(wh._Path(f"{live}/_SUCCESS")):
-            fresh[n] = spark.read.schema(SCHEMAS[n]).parquet(live)
-    t2 = t1.replaced(**fresh)
+    live = f"{wh.root}/weather_forecast_by_date/live"
+    if wh._fs.exists(wh._Path(f"{live}/_SUCCESS")):
+        fresh["weather_forecast"] = spark.read.schema(SCHEMAS["weather_forecast"]).parquet(live)
+    t2 = t1.replaced(**fresh, **_kept_arrivals(wh))
 
     def purge():
         stale = wh.write("stale_events", places.stale_events(t2.calendar_events, places.next_events(t2.calendar_events, now), now))

@@ -113,6 +113,10 @@ class Tables:
         """The same folder with some tables replaced, e.g. by freshly written versions."""
         return Tables(self.spark, self.root, {**self._cache, **tables})
 
+    def given(self, name: str) -> DataFrame | None:
+        """A table that was put in place of a stored one, or None."""
+        return self._cache.get(name)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name in ("spark", "root", "replaced"):
             raise AttributeError(name)
