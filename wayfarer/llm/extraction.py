@@ -3,7 +3,8 @@
 A page is cut into blocks of text. Each has its word count and link density, those of
 its neighbours, and whether the markup around it belongs to an article or to page
 furniture. A small decision tree, trained on the labelled rows below, says which blocks
-are main text. Null and empty pages have none.
+are main text. Null and empty pages have none. Repeated rows each get their text, and
+further columns are ignored.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ MARKUP = re.compile(
     rf"|<(/?)([a-z][a-z0-9:-]*)({ATTRIBUTES})>|<[!?/][^>]*+>",
     re.S | re.I,
 )
+#: Elements that end without an end tag, at the next one of their kind or with what holds them.
+ITEMS = set("p li td tr th dt dd option".split())
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small "
              "span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -49,97 +52,159 @@ ABOUT = set("has have with without no not is supports category tag topic type fo
 HINTS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WHITE = re.compile(r"\s+")
 
-#: Labelled blocks: words, share of words in links, words before, words after, surroundings
+#: Labelled blocks: words and share of them in links, both of the block before and of the one after, surroundings
 #: (-1 furniture, 0 unknown, 1 article), and whether the block is main text.
 LABELLED = """
-1 1.0 0 1 -1 0
-1 1.0 1 1 -1 0
-6 1.0 3 40 -1 0
-12 0.0 5 60 -1 0
-45 0.0 30 20 -1 0
-90 0.1 60 0 -1 0
-9 0.2 120 0 -1 0
-3 0.0 0 0 -1 0
-1 0.0 80 60 1 1
-1 0.0 0 0 1 1
-2 0.0 3 2 1 1
-8 0.0 10 90 1 1
-15 0.1 40 12 1 1
-70 0.0 8 50 1 1
-160 0.2 70 1 1 1
-5 1.0 60 40 1 1
-30 0.5 50 60 1 1
-1 1.0 1 1 0 0
-3 1.0 2 4 0 0
-5 0.8 30 2 0 0
-2 0.0 1 1 0 0
-4 0.0 2 3 0 0
-6 0.0 3 5 0 0
-20 0.9 20 20 0 0
-40 0.7 3 8 0 0
-25 0.0 30 40 0 1
-60 0.0 4 80 0 1
-90 0.1 60 3 0 1
-300 0.0 0 20 0 1
-300 0.0 40 9 0 1
-300 0.0 0 0 0 1
-120 0.0 3 12 0 1
-60 0.0 20 26 0 1
-40 0.0 2 3 0 1
-30 0.0 90 16 0 1
-20 0.0 300 0 0 1
-13 0.0 2 4 0 1
-13 0.0 60 20 0 1
-18 0.0 0 70 0 1
-16 0.0 0 0 0 1
-5 0.0 0 20 0 1
-8 0.0 3 13 0 1
-12 0.0 12 25 0 1
-7 0.0 40 60 0 1
-4 0.0 55 70 0 1
-3 0.0 90 35 0 1
-3 0.0 40 0 0 1
-9 0.0 13 4 0 1
-12 0.0 30 12 0 1
-12 0.0 12 12 0 1
-11 0.0 3 6 0 1
-12 0.0 0 0 0 1
-8 0.0 0 12 0 1
-7 0.0 6 2 0 1
-7 0.0 1 9 0 1
-7 0.0 0 0 0 1
-5 0.0 7 0 0 1
-3 0.0 0 7 0 1
-6 0.0 2 8 0 1
-6 0.0 0 6 0 0
-4 0.0 6 6 0 0
-5 0.0 6 0 0 0
-2 0.0 6 3 0 0
-6 0.0 0 0 0 0
-5 0.0 60 20 -1 0
-8 0.0 3 40 -1 0
-6 0.0 90 0 -1 0
-30 0.0 0 60 -1 0
-200 0.0 60 60 -1 0
-16 0.0 4 12 -1 0
-40 0.45 30 30 0 1
-25 0.4 0 8 0 1
-70 0.5 60 12 0 1
-10 0.5 40 30 0 1
-2 1.0 40 3 0 0
-4 1.0 0 60 0 0
-3 1.0 80 70 0 0
-8 0.8 60 0 0 0
-12 0.9 5 30 0 0
-25 1.0 0 90 0 0
-60 0.9 40 40 0 0
-30 0.7 3 3 0 0
-40 1.0 30 60 1 1
-30 0.9 2 4 1 1
-6 1.0 20 0 1 1
-3 1.0 1 30 1 1
-20 1.0 0 0 1 1
-2 0.0 1 0 1 1
+1 1.0 0 0.0 1 1.0 -1 0
+1 1.0 1 1.0 1 1.0 -1 0
+6 1.0 3 1.0 40 0.0 -1 0
+12 0.0 5 0.0 60 0.0 -1 0
+45 0.0 30 0.0 20 0.0 -1 0
+90 0.1 60 0.0 0 0.0 -1 0
+9 0.2 120 0.0 0 0.0 -1 0
+3 0.0 0 0.0 0 0.0 -1 0
+1 0.0 80 0.0 60 0.0 1 1
+1 0.0 0 0.0 0 0.0 1 1
+2 0.0 3 0.0 2 0.0 1 1
+8 0.0 10 0.0 90 0.0 1 1
+15 0.1 40 0.0 12 0.0 1 1
+70 0.0 8 0.0 50 0.0 1 1
+160 0.2 70 0.0 1 0.0 1 1
+5 1.0 60 0.0 40 0.0 1 1
+30 0.5 50 0.0 60 0.0 1 1
+1 1.0 1 1.0 1 1.0 0 0
+3 1.0 2 1.0 4 1.0 0 0
+5 0.8 30 0.0 2 1.0 0 0
+2 0.0 1 0.0 1 0.0 0 0
+4 0.0 2 0.0 3 0.0 0 0
+6 0.0 3 0.0 5 0.0 0 0
+20 0.9 20 0.0 20 0.0 0 0
+40 0.7 3 0.0 8 0.0 0 0
+25 0.0 30 0.0 40 0.0 0 1
+60 0.0 4 0.0 80 0.0 0 1
+90 0.1 60 0.0 3 0.0 0 1
+300 0.0 0 0.0 20 0.0 0 1
+300 0.0 40 0.0 9 0.0 0 1
+300 0.0 0 0.0 0 0.0 0 1
+120 0.0 3 0.0 12 0.0 0 1
+60 0.0 20 0.0 26 0.0 0 1
+40 0.0 2 0.0 3 0.0 0 1
+30 0.0 90 0.0 16 0.0 0 1
+20 0.0 300 0.0 0 0.0 0 1
+13 0.0 2 0.0 4 0.0 0 1
+13 0.0 60 0.0 20 0.0 0 1
+18 0.0 0 0.0 70 0.0 0 1
+16 0.0 0 0.0 0 0.0 0 1
+5 0.0 0 0.0 20 0.0 0 1
+8 0.0 3 0.0 13 0.0 0 1
+12 0.0 12 0.0 25 0.0 0 1
+7 0.0 40 0.0 60 0.0 0 1
+4 0.0 55 0.0 70 0.0 0 1
+3 0.0 90 0.0 35 0.0 0 1
+3 0.0 40 0.0 0 0.0 0 1
+9 0.0 13 0.0 4 0.0 0 1
+12 0.0 30 0.0 12 0.0 0 1
+12 0.0 12 0.0 12 0.0 0 1
+11 0.0 3 0.0 6 0.0 0 1
+12 0.0 0 0.0 0 0.0 0 1
+8 0.0 0 0.0 12 0.0 0 1
+7 0.0 6 0.0 2 0.0 0 1
+7 0.0 1 0.0 9 0.0 0 1
+7 0.0 0 0.0 0 0.0 0 1
+5 0.0 7 0.0 0 0.0 0 1
+3 0.0 0 0.0 7 0.0 0 1
+6 0.0 2 0.0 8 0.0 0 1
+6 0.0 0 0.0 6 0.0 0 0
+4 0.0 6 0.0 6 0.0 0 0
+5 0.0 6 0.0 0 0.0 0 0
+2 0.0 6 0.0 3 0.0 0 0
+6 0.0 0 0.0 0 0.0 0 0
+5 0.0 60 0.0 20 0.0 -1 0
+8 0.0 3 0.0 40 0.0 -1 0
+6 0.0 90 0.0 0 0.0 -1 0
+30 0.0 0 0.0 60 0.0 -1 0
+200 0.0 60 0.0 60 0.0 -1 0
+16 0.0 4 0.0 12 0.0 -1 0
+40 0.45 30 0.0 30 0.0 0 1
+25 0.4 0 0.0 8 0.0 0 1
+70 0.5 60 0.0 12 0.0 0 1
+10 0.5 40 0.0 30 0.0 0 1
+2 1.0 40 0.0 3 1.0 0 0
+4 1.0 0 0.0 60 0.0 0 0
+3 1.0 80 0.0 70 0.0 0 0
+8 0.8 60 0.0 0 0.0 0 0
+12 0.9 5 1.0 30 0.0 0 0
+25 1.0 0 0.0 90 0.0 0 0
+60 0.9 40 0.0 40 0.0 0 0
+30 0.7 3 0.0 3 0.0 0 0
+40 1.0 30 0.0 60 0.0 1 1
+30 0.9 2 1.0 4 1.0 1 1
+6 1.0 20 0.0 0 0.0 1 1
+3 1.0 1 1.0 30 0.0 1 1
+20 1.0 0 0.0 0 0.0 1 1
+2 0.0 1 0.0 0 0.0 1 1
+14 0.0 6 1.0 7 1.0 0 0
+20 0.0 8 1.0 5 1.0 0 0
+9 0.0 5 1.0 9 1.0 0 0
+25 0.0 10 1.0 8 0.9 0 0
+12 0.0 7 1.0 6 1.0 0 0
+7 0.0 9 0.9 12 1.0 0 0
+45 0.0 5 1.0 60 0.0 0 1
+20 0.0 3 1.0 40 0.0 0 1
+12 0.0 2 1.0 90 0.0 0 1
+8 0.0 4 1.0 30 0.0 0 1
+18 0.0 1 1.0 0 0.0 0 1
+30 0.0 70 0.0 6 1.0 0 1
+10 0.0 40 0.0 4 1.0 0 1
+8 0.0 25 0.0 9 1.0 0 1
+80 0.0 6 1.0 5 1.0 0 1
+45 0.0 2 1.0 3 1.0 0 1
+12 0.0 9 0.0 4 1.0 0 1
+9 0.0 4 0.0 8 1.0 0 1
+20 0.0 12 0.0 2 1.0 0 1
+15 0.0 3 0.0 9 1.0 0 1
+25 0.0 8 0.0 5 1.0 0 1
+3 0.0 40 0.0 3 1.0 0 1
+2 0.0 60 0.0 9 1.0 0 1
+5 0.0 15 0.0 2 1.0 0 1
+3 0.0 4 0.0 5 0.0 1 1
+2 0.0 2 0.0 3 0.0 1 1
+5 0.0 3 0.0 1 1.0 1 1
+4 0.0 1 0.0 6 0.0 1 1
+1 0.0 4 0.0 0 0.0 1 1
+12 0.0 6 1.0 7 1.0 1 1
+4 0.0 1 1.0 300 0.0 0 1
+5 0.0 2 1.0 27 0.0 0 1
+2 0.0 4 1.0 45 0.0 0 1
+6 0.0 1 1.0 9 0.0 0 1
+3 0.0 9 0.0 12 0.0 0 1
+5 0.0 8 0.0 2 1.0 0 1
+6 0.0 20 0.0 4 1.0 0 1
+4 0.0 30 0.0 6 1.0 0 1
+3 1.0 2 1.0 3 1.0 1 1
+4 1.0 3 1.0 2 1.0 1 1
+2 1.0 9 0.0 3 1.0 1 1
+5 1.0 3 1.0 12 0.0 1 1
+1 1.0 2 0.0 2 0.0 1 1
+8 0.9 5 1.0 6 1.0 1 1
+4 0.0 6 1.0 6 1.0 1 1
+3 0.0 9 1.0 20 0.0 1 1
+6 0.0 5 0.0 2 0.0 1 1
+6 0.0 8 0.0 3 1.0 1 1
+5 0.0 6 0.0 6 0.0 1 1
+3 0.0 3 0.0 3 0.0 1 1
+7 0.0 8 1.0 40 0.0 0 1
+14 0.0 6 1.0 25 0.0 0 1
+9 0.0 10 1.0 12 0.0 0 1
+20 0.0 7 1.0 9 0.0 0 1
+5 0.0 9 1.0 50 0.0 0 1
+6 0.0 8 0.0 6 0.0 0 1
+5 0.0 7 0.0 20 0.0 0 1
+6 0.0 9 0.0 0 0.0 0 1
+1 0.0 8 0.0 11 0.0 0 1
+2 0.0 9 0.0 8 0.0 0 1
+2 0.0 8 0.0 4 0.0 0 1
+1 0.0 10 0.0 9 0.0 0 1
 """
 
 
@@ -185,11 +250,15 @@ def _surroundings(tag: str, attributes: str, outer: int) -> int:
 
 
 def text_blocks(page: str) -> list[Block]:
-    """The non-empty text blocks of a page in order."""
+    """The non-empty text blocks of a page in order.
+
+    A link may hold several blocks. One without an end tag ends with the element that holds it.
+    """
     blocks: list[Block] = []
     parts: list[str] = []
     linked = 0
-    link = False
+    link: tuple[int, str] | None = None
+    item = ""
     open_tags: list[tuple[str, int]] = []
 
     def close() -> None:
@@ -214,30 +283,39 @@ def text_blocks(page: str) -> list[Block]:
         at = found.end()
         tag = (found[4] or "").lower()
         if tag == "a":
-            link = not found[3]
+            link = None if found[3] else (len(open_tags), item)
         elif tag == "br" or tag == "img":
             parts.append(" ")
         elif tag and tag not in INLINE:
             close()
-            if found[3]:
+            if tag in ITEMS:
+                if link and link[1] == tag:
+                    link = None
+                item = "" if found[3] else tag
+            elif found[3]:
                 if any(name == tag for name, _ in open_tags):
                     while open_tags.pop()[0] != tag:
                         pass
-            elif tag not in VOID and tag not in ("p", "li", "td", "tr", "th", "dt", "dd", "option") and not found[5].endswith("/"):
+                if link and len(open_tags) < link[0]:
+                    link = None
+                item = ""
+            elif tag not in VOID and not found[5].endswith("/"):
                 open_tags.append((tag, _surroundings(tag, found[5], open_tags[-1][1] if open_tags else 0)))
-            link = False
+                item = ""
     add(page[at:])
     close()
     return blocks
 
 
 def features(blocks: list[Block]) -> np.ndarray:
-    """One row per block: words, link density, words before, words after, surroundings."""
-    words = [0, *(b.words for b in blocks), 0]
-    return np.array([[b.words, b.linked, words[i], words[i + 2], max(b.surroundings, -1)] for i, b in enumerate(blocks)], float)
+    """One row per block: words and link density of the block, the one before and the one after, and its surroundings."""
+    sizes = [(0, 0.0), *((b.words, b.linked) for b in blocks), (0, 0.0)]
+    return np.array([
+        [*sizes[i + 1], *sizes[i], *sizes[i + 2], max(b.surroundings, -1)] for i, b in enumerate(blocks)
+    ], float)
 
 
-def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 6) -> tuple | int:
+def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 12) -> tuple | int:
     """A decision tree by least Gini impurity: (feature, threshold, at most, above), or a label."""
     if depth == 0 or labels.min() == labels.max():
         return int(2 * labels.sum() > len(labels))
