@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions, on small tables made here."""
 
 import hashlib
+import math
 import os
 import re
 from collections import Counter, defaultdict
@@ -200,3 +201,20 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     assert jaccard.near_copies(none).isEmpty() and identity.exact_copies(none).isEmpty() and mixing.mix(none).isEmpty()
     assert quality.judge(none).isEmpty() and secrets.find_secrets(none).isEmpty() and scoring.score(none, F.lit(False)).isEmpty()
+
+
+def test_scores_do_not_depend_on_blocks(spark):
+    """Texts made up for the test, with null, empty and repeated ones, cut into one block or many."""
+    texts = [None, "", "A cat sat", "a cat sat on a mat", "the dog", "a cat sat", "dogs and cats " * 40, " \t "]
+    rows = [(i, text, i % 5 == 1) for i, text in enumerate(texts * 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held boolean")
+    one, many = [{r["doc_id"]: r for r in scoring.score(docs, F.col("held"), block_bytes=size).collect()} for size in (10**9, 60)]
+    tokens = {i: (text or "").lower().split() + [None] for i, text, _ in rows}
+    counts = Counter(token for i, _, held in rows if not held for token in tokens[i])
+    total = sum(counts.values())
+    for i, _, held in rows:
+        base = sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (len(counts) + 1))) for t in tokens[i])
+        for got in (one[i], many[i]):
+            assert (got["held_out"], got["n_tokens"], got["n_known"], got["train_tokens"]) == (
+                held, len(tokens[i]), sum(counts[t] > 0 for t in tokens[i]), total)
+            assert got["base_score"] == pytest.approx(base) and got["score"] == pytest.approx(one[i]["score"])

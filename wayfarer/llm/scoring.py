@@ -171,6 +171,8 @@ def score(
     def entries_of(table: Iterator[pa.RecordBatch]) -> pa.Table:
         return pa.Table.from_batches(_entries(table, order))
 
+    # Every block has a partition of its own, so that a task's work doesn't grow with the corpus.
+    rows = rows.repartitionById(blocks, "block")
     used = staged(rows.groupBy("block").applyInArrow(entries_of, "block int, kind byte, key long, n long"), "text-entries")
     counts = staged(used.groupBy("kind", "key").agg(F.sum("n").alias("n")), "corpus-counts")
     words = counts.where(F.col("kind") == WORDS).select("kind", "key", F.col("n").cast("double").alias("value"))
@@ -179,7 +181,7 @@ def score(
     chances = byte_chances(counts.where(F.col("kind") == CONTEXTS).select("key", "n"), order)
     chances = chances.select(F.lit(CONTEXTS).cast("byte").alias("kind"), "key", F.log10("chance").alias("value"))
     values = staged(words.unionByName(chances), "corpus-values")
-    entries = used.select("block", "kind", "key").join(values, ["kind", "key"])
+    entries = used.select("block", "kind", "key").join(values, ["kind", "key"]).repartitionById(blocks, "block")
 
     def scores_of(texts: pa.Table, entries: pa.Table) -> pa.Table:
         return _scores(texts, entries, order, total, distinct)
