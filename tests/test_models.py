@@ -74,3 +74,14 @@ def test_blend_is_stable_and_counts_add_up(spark, sf001):
     cold = a.filter(F.col("source") == "cold_start").count()
     assert cold == 500 and obs > 0
     assert sorted(r["row_id"] for r in a.collect()) == sorted(r["row_id"] for r in b.collect())
+
+
+def test_training_rows_are_shared_out_over_the_cores(spark):
+    # Made-up rows that lie in a single partition, as they do when read from one file.
+    n = 2 * models.ROWS_PER_TASK
+    rows = spark.range(n, numPartitions=1).select(
+        F.col("id").cast("string").alias("row_id"), F.array((F.col("id") % 7).cast("double")).alias("features"),
+        (F.col("id") % 50).cast("double").alias("label"))
+    sizes = [r["count"] for r in models.shared_out(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 2 and sum(sizes) == n and max(sizes) < 0.6 * n
+    assert models.shared_out(rows.limit(100)).rdd.getNumPartitions() == 1

@@ -21,22 +21,37 @@ DURATION_MODEL = "duration_rf"
 CROWD_MODEL = "crowd_rf"
 MODEL_VERSION = "rf_v1"
 
+#: Rows that one task can take at every level of a forest before others should share them.
+ROWS_PER_TASK = 20_000
+
 
 def vectors(df: DataFrame) -> DataFrame:
     """Rows with their ``features`` as the vector that the models read."""
     return df.withColumn("fv", array_to_vector(F.col("features")))
 
 
+def shared_out(rows: DataFrame) -> DataFrame:
+    """Training rows dealt evenly over the cores, since a forest reads them once per level of its trees.
+
+    Stored rows come in as few tasks as they fill files, however many cores there are. More
+    tasks than cores would only add statistics to merge. Rows with like features lie together,
+    so that one after another meets the same nodes. Forests draw their samples by partition
+    and row order, which this fixes. A few rows stay as they are.
+    """
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TASK))
+    return rows.repartition(tasks, *rows.columns).sortWithinPartitions("features", *rows.columns) if tasks > 1 else rows
+
+
 def fit_duration_model(rows: DataFrame, trees: int = 100, depth: int = 10, seed: int = 42) -> PipelineModel:
     rf = RandomForestRegressor(featuresCol="fv", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed,
                                featureSubsetStrategy="all")
-    return Pipeline(stages=[rf]).fit(vectors(rows))
+    return Pipeline(stages=[rf]).fit(vectors(shared_out(rows)))
 
 
 def fit_crowd_model(rows: DataFrame, trees: int = 100, depth: int = 10, seed: int = 42) -> PipelineModel:
     rf = RandomForestClassifier(featuresCol="fv", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed,
                                 featureSubsetStrategy="sqrt")
-    return Pipeline(stages=[rf]).fit(vectors(rows))
+    return Pipeline(stages=[rf]).fit(vectors(shared_out(rows)))
 
 
 def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
