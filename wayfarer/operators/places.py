@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.geo import haversine_m, within_bounds
@@ -18,8 +18,10 @@ from wayfarer.functions.timefns import LOCAL_OFFSET_S, to_utc_datetime, ts_lit
 
 POSTCODE = r"\b(\d{6})\b"
 
-#: Grids of the nearest-stop search, each with cells four times as wide as the one before.
-GRIDS = 10
+#: Grids of the nearest-stop search, each with cells twice as wide as the one before.
+GRIDS = 20
+#: Stops that one row of a cell holds at most, as a power of two.
+STOPS_PER_ROW_BITS = 13
 
 
 # ---------------------------------------------------------------- search terms and geocoding
@@ -171,32 +173,45 @@ def nearest_stops(points: DataFrame, stops: DataFrame, k: int = 5, cell_deg: flo
     """The k nearest stops of every point (user_id, p_lat, p_lng), exactly, for any number of stops.
 
     Stops are entered in grids of growing cells, each in its own cell and the eight around
-    it. The finest cell of a point with k entries proves that k stops are near; the cell one
-    grid up, four times as wide, then has every stop that can be nearer (up to 50 degrees of
+    it. The finest cell of a point with k entries proves that k stops are near; the cell two
+    grids up, four times as wide, then has every stop that can be nearer (up to 50 degrees of
     latitude). The widest grid spans the globe and serves points with fewer than k stops.
-    Points shared by many users are searched once. Distances equal to the millimetre tie
-    and go to the smaller catalog_pos.
+    A cell keeps its stops in a few rows, and a point takes its k nearest from each as they
+    meet, so that pairs of points and stops are never held together. Points shared by many
+    users are searched once. Distances equal to the millimetre tie and go to the smaller
+    catalog_pos.
     """
     grids = range(GRIDS)
 
     def cells(lat: str, lng: str) -> dict[str, Column]:
-        width = F.lit(cell_deg) * F.pow(F.lit(4.0), F.col("grid"))
+        width = F.lit(cell_deg) * F.pow(F.lit(2.0), F.col("grid"))
         return {"ci": F.floor(F.col(lat) / width), "cj": F.floor(F.col(lng) / width)}
 
+    def away(stop: Column) -> Column:
+        metres = haversine_m(F.col("p_lat"), F.col("p_lng"), stop["s_lat"], stop["s_lng"])
+        return F.struct(F.round(metres, 3).alias("mm"), stop["catalog_pos"].alias("catalog_pos"),
+                        stop["bus_stop_code"].alias("bus_stop_code"), metres.alias("distance_m"))
+
+    def first_k(found: Column) -> Column:
+        return F.slice(F.sort_array(found), 1, k)
+
     steps = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
-    near = stops.select("*", F.explode(F.array(*map(F.lit, grids))).alias("grid")).withColumns(cells("s_lat", "s_lng"))
+    near = stops.withColumn("part", F.shiftright(F.monotonically_increasing_id(), STOPS_PER_ROW_BITS))
+    near = near.select("*", F.explode(F.array(*map(F.lit, grids))).alias("grid")).withColumns(cells("s_lat", "s_lng"))
     near = near.withColumn("step", F.explode(steps)).withColumns(
-        {"ci": F.col("ci") + F.col("step.i"), "cj": F.col("cj") + F.col("step.j")}).drop("step")
-    enough = near.groupBy("grid", "ci", "cj").agg(F.count("*").alias("n")).filter(F.col("n") >= k)
+        {"ci": F.col("ci") + F.col("step.i"), "cj": F.col("cj") + F.col("step.j")})
+    near = near.groupBy("grid", "ci", "cj", "part").agg(
+        F.collect_list(F.struct("s_lat", "s_lng", "catalog_pos", "bus_stop_code")).alias("stops"))
+    enough = near.groupBy("grid", "ci", "cj").agg(F.sum(F.size("stops")).alias("n")).filter(F.col("n") >= k)
     spots = points.select("p_lat", "p_lng").distinct()
-    proven = spots.select("*", F.explode(F.array(*map(F.lit, grids[:-1]))).alias("grid")).withColumns(cells("p_lat", "p_lng"))
-    proven = proven.join(enough, ["grid", "ci", "cj"]).groupBy("p_lat", "p_lng").agg((F.min("grid") + 1).alias("grid"))
+    proven = spots.select("*", F.explode(F.array(*map(F.lit, grids[:-2]))).alias("grid")).withColumns(cells("p_lat", "p_lng"))
+    proven = proven.join(enough, ["grid", "ci", "cj"]).groupBy("p_lat", "p_lng").agg((F.min("grid") + 2).alias("grid"))
     spots = spots.join(proven, ["p_lat", "p_lng"], "left").fillna(grids[-1], ["grid"]).withColumns(cells("p_lat", "p_lng"))
-    found = spots.join(near, ["grid", "ci", "cj"]).withColumn(
-        "distance_m", haversine_m(F.col("p_lat"), F.col("p_lng"), F.col("s_lat"), F.col("s_lng")))
-    w = Window.partitionBy("p_lat", "p_lng").orderBy(F.round("distance_m", 3), "catalog_pos")
-    found = found.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return points.join(found, ["p_lat", "p_lng"]).select("user_id", "rank", "bus_stop_code", "distance_m")
+    found = spots.join(near, ["grid", "ci", "cj"]).select("p_lat", "p_lng", first_k(F.transform("stops", away)).alias("found"))
+    found = found.groupBy("p_lat", "p_lng").agg(first_k(F.flatten(F.collect_list("found"))).alias("found"))
+    found = found.select("p_lat", "p_lng", F.posexplode("found").alias("pos", "stop"))
+    return points.join(found, ["p_lat", "p_lng"]).select(
+        "user_id", (F.col("pos") + 1).alias("rank"), "stop.bus_stop_code", "stop.distance_m")
 
 
 def first_live_stop(candidates: DataFrame, responses: DataFrame) -> DataFrame:
