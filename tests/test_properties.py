@@ -180,3 +180,13 @@ def test_partitioned_upsert_rewrites_only_touched_days(spark):
     assert got == [("k1", 1), ("k2", 20), ("k3", 3)]
     again = wh.upsert_partitioned("tbl", upd, ["k", "t"], [F.col("landed_at")], ["k", "v", "t"])
     assert sorted((r["k"], r["v"]) for r in again.collect()) == got
+
+
+def test_nearest_stops_are_found_across_the_rows_of_a_cell(spark, monkeypatch):
+    monkeypatch.setattr(places, "STOPS_PER_ROW_BITS", 1)
+    # Made-up stops on a line, one every 11 metres or so, two to a row.
+    stops = spark.createDataFrame([(f"{i:02d}", 1.3 + i / 10_000, 103.8, i) for i in range(20)],
+                                  "bus_stop_code string, s_lat double, s_lng double, catalog_pos long")
+    points = spark.createDataFrame([(1, 1.30101, 103.8)], "user_id long, p_lat double, p_lng double")
+    found = places.nearest_stops(points, stops, 5).orderBy("rank").collect()
+    assert [r["bus_stop_code"] for r in found] == ["10", "11", "09", "12", "08"]
