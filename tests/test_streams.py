@@ -204,3 +204,15 @@ def test_itinerary_stream_replaces_whole_sets_in_any_landing_order(spark, tmp_pa
            for r in jobs.stream_itineraries(spark, str(tmp_path), f"{tmp_path}/warehouse").collect()}
     assert got == {"a_ROUTE_1": (20, 2, 2), "b_ROUTE_1": (13, 1, 1), "b_ROUTE_2": (14, 2, 2), "c_ROUTE_1": (99, 2, 8),
                    "d_ROUTE_1": (16, 1, 1)}  # equal times: the larger body as text
+
+
+def test_a_backlog_of_files_is_taken_side_by_side(spark, tmp_path):
+    landing, seen = f"{tmp_path}/landing", []
+    _alert_payloads(spark).repartition(5).write.parquet(landing)
+
+    def take(df, batch_id):
+        seen.append(df.count())
+
+    assert sfeeds.take_landed(spark, landing, f"{tmp_path}/checkpoint", take) == 1
+    assert seen == [_alert_payloads(spark).count()]
+    assert sfeeds.take_landed(spark, landing, f"{tmp_path}/checkpoint", take) == 0

@@ -46,13 +46,16 @@ def land(wave: DataFrame, landing: str) -> None:
 
 
 def take_landed(spark: SparkSession, landing: str, checkpoint: str, take: Callable[[DataFrame, int], None],
-                files_per_batch: int = 1) -> int:
-    """Give ``take`` every payload file that landed since the checkpoint, in micro-batches, and stop.
+                files_per_batch: int | None = None) -> int:
+    """Give ``take`` every payload file that landed since the checkpoint, and stop.
 
-    Returns the number of micro-batches run.
+    They come as one micro-batch, whose files are read side by side, or in micro-batches
+    of ``files_per_batch`` files. Returns the number of micro-batches run.
     """
-    src = (spark.readStream.schema(SCHEMAS["payloads"]).option("maxFilesPerTrigger", files_per_batch)
-           .parquet(landing))
+    src = spark.readStream.schema(SCHEMAS["payloads"])
+    if files_per_batch:
+        src = src.option("maxFilesPerTrigger", files_per_batch)
+    src = src.parquet(landing)
     batches = []
 
     def sink(df: DataFrame, batch_id: int) -> None:
@@ -65,7 +68,7 @@ def take_landed(spark: SparkSession, landing: str, checkpoint: str, take: Callab
 
 
 def stream_feed(spark: SparkSession, landing: str, log_dir: str, checkpoint: str,
-                parse: Callable[[DataFrame], DataFrame], files_per_batch: int = 1) -> int:
+                parse: Callable[[DataFrame], DataFrame], files_per_batch: int | None = None) -> int:
     """Process every payload file now in ``landing`` (Trigger.availableNow) and stop.
 
     ``parse`` turns a micro-batch of payload rows into table rows (it must keep
@@ -86,7 +89,8 @@ def _log(spark: SparkSession, log_dir: str, name: str, schema: T.StructType) ->
     return spark.read.schema(T.StructType([*schema, T.StructField("batch_id", T.LongType())])).parquet(f"{log_dir}/{name}")
 
 
-def stream_itineraries(spark: SparkSession, landing: str, log_dir: str, checkpoint: str, files_per_batch: int = 1) -> int:
+def stream_itineraries(spark: SparkSession, landing: str, log_dir: str, checkpoint: str,
+                       files_per_batch: int | None = None) -> int:
     """Log the newest usable itinerary answer of each event in every micro-batch, with its options and legs.
 
     The order of answers is logged beside the rows, so that :func:`current_itineraries` can
