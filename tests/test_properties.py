@@ -70,6 +70,14 @@ def test_nearest_minute_matches_brute_force(spark):
         assert got[lid] == (rt.replace(tzinfo=None), d), lid
 
 
+def test_nearest_minute_sorts_snapshots_once(spark):
+    left, right = _snapshots(4)
+    L = spark.createDataFrame(left, "lid string, k string, t timestamp")
+    R = spark.createDataFrame(right, "k string, ft timestamp, v int")
+    plan = nearest_minute_join(L, R, ["k"], "lid", "t", "ft", ["ft", "v"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
+
+
 def test_nearest_stops_match_exhaustive_search(spark):
     rnd = np.random.default_rng(7)
     # Made-up stops: a dense cluster plus a sparse spread, with duplicated positions to force ties.
