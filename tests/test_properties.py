@@ -198,3 +198,12 @@ def test_nearest_stops_are_found_across_the_rows_of_a_cell(spark, monkeypatch):
     points = spark.createDataFrame([(1, 1.30101, 103.8)], "user_id long, p_lat double, p_lng double")
     found = places.nearest_stops(points, stops, 5).orderBy("rank").collect()
     assert [r["bus_stop_code"] for r in found] == ["10", "11", "09", "12", "08"]
+
+
+def test_points_are_spread_over_tasks_however_few_bytes_they_take(spark):
+    # Made-up stops and points.
+    stops = spark.createDataFrame([("1", 1.3, 103.8, 1)], "bus_stop_code string, s_lat double, s_lng double, catalog_pos long")
+    points = spark.createDataFrame([(i, 1.3 + i / 1000, 103.8) for i in range(9)], "user_id long, p_lat double, p_lng double")
+    found = places.nearest_stops(points, stops, 5)
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 9

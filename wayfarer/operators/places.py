@@ -207,6 +207,9 @@ def nearest_stops(points: DataFrame, stops: DataFrame, k: int = 5, cell_deg: flo
     proven = spots.select("*", F.explode(F.array(*map(F.lit, grids[:-2]))).alias("grid")).withColumns(cells("p_lat", "p_lng"))
     proven = proven.join(enough, ["grid", "ci", "cj"]).groupBy("p_lat", "p_lng").agg((F.min("grid") + 2).alias("grid"))
     spots = spots.join(proven, ["p_lat", "p_lng"], "left").fillna(grids[-1], ["grid"]).withColumns(cells("p_lat", "p_lng"))
+    # Few bytes of points make much work, so they are spread by number and not by size.
+    conf = points.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    spots = spots.repartition(int(conf), "grid", "ci", "cj").hint("merge")
     found = spots.join(near, ["grid", "ci", "cj"]).select("p_lat", "p_lng", first_k(F.transform("stops", away)).alias("found"))
     found = found.groupBy("p_lat", "p_lng").agg(first_k(F.flatten(F.collect_list("found"))).alias("found"))
     found = found.select("p_lat", "p_lng", F.posexplode("found").alias("pos", "stop"))
