@@ -284,6 +284,18 @@ def test_backfill_bus_rules(spark):
     }
 
 
+def test_payloads_meet_their_archived_copies_in_a_fixed_number_of_parts(spark, tmp_path):
+    from wayfarer.plans.jobs import archive_feed, not_archived
+    from wayfarer.tables import SCHEMAS
+
+    # A made-up payload.
+    rows = spark.createDataFrame([("weather", 1, None, None, datetime(2025, 3, 1), datetime(2025, 3, 1), 200, "{}")], SCHEMAS["payloads"])
+    archive_feed(rows, f"{tmp_path}/archive")
+    new = not_archived(rows, f"{tmp_path}/archive")
+    assert "REPARTITION_BY_NUM" in new._jdf.queryExecution().executedPlan().toString()
+    assert new.isEmpty()
+
+
 def test_archive_adds_only_what_has_landed_since(spark, tmp_path):
     from wayfarer.plans.jobs import archive_feed
 
