@@ -1,15 +1,18 @@
 """Forests beat constant predictors on held-out rows and survive save and load;
 cold-start crowd draws follow their priors."""
 
+import re
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from wayfarer.functions.timefns import ts_lit
 from wayfarer.ml import features as mlf
 from wayfarer.ml import models
+from wayfarer.operators import outcomes
 from wayfarer.plans import jobs
-from wayfarer.tables import Tables
+from wayfarer.tables import SCHEMAS, Tables
 
 
 def _split(df, key):
@@ -85,3 +88,49 @@ def test_training_rows_are_shared_out_over_the_cores(spark):
     sizes = [r["count"] for r in models.shared_out(rows).groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 2 and sum(sizes) == n and max(sizes) < 0.6 * n
     assert models.shared_out(rows.limit(100)).rdd.getNumPartitions() == 1
+
+
+def _trips(spark):
+    """Made-up trips of two past appointments: labelled, without outcome, and without a boarding stop."""
+    at = lambda text: datetime.fromisoformat(f"2025-03-{text}+00:00")
+    table = lambda name, rows: spark.createDataFrame(
+        [tuple(r.get(c) for c in SCHEMAS[name].fieldNames()) for r in rows], SCHEMAS[name])
+    events = table("calendar_events", [{"event_id": e, "start_time": at(s)} for e, s in (("a", "10T08:00"), ("b", "11T09:00"))])
+    options = table("route_options", [{"option_id": f"{e}1", "event_id": e, "total_duration_min": 30} for e in "ab"])
+    legs = table("route_legs", [{"leg_id": f"{e}11", "option_id": f"{e}1", "leg_sequence": 1, "mode": "BUS", "service_no": "7",
+                                 "duration_min": 30} for e in "ab"])
+    predictions = table("predictions", [
+        {"prediction_id": "p1", "event_id": "a", "option_id": "a1", "actual_min": 33, "actual_crowd": "SDA",
+         "boarding_stop_code": "s", "transit_service_no": "7"},
+        {"prediction_id": "p2", "event_id": "b", "option_id": "b1", "boarding_stop_code": "s", "transit_service_no": "7"},
+        {"prediction_id": "p3", "event_id": "b", "option_id": "b1", "actual_min": 31, "transit_service_no": "7"}])
+    arrivals = table("bus_arrivals", [
+        {"bus_stop_code": stop, "service_no": "7", "next_bus_mins": mins, "load": load, "fetched_at": at(when)}
+        for stop, mins, load, when in (("s", 4, "SEA", "10T07:50"), ("s", 9, "LSD", "11T08:58"), ("t", 2, "SDA", "11T08:59"))])
+    return events, options, legs, predictions, arrivals
+
+
+def test_training_rows_look_through_the_arrivals_once(spark, capsys):
+    events, options, _, predictions, arrivals = _trips(spark)
+    weather = spark.createDataFrame([], SCHEMAS["weather_forecast"])
+    snapshots = mlf.labelled_snapshots(predictions, events, arrivals)
+    for training_set, label in ((mlf.duration_training_set, 33.0), (mlf.crowd_training_set, 1.0)):
+        rows = training_set(predictions, events, options, arrivals, weather)
+        rows.explain()
+        assert len(re.findall(r"Scan.*\bload#", capsys.readouterr().out)) == 1
+        labels = {r["prediction_id"]: (r["features"], r["label"]) for r in rows.collect()}
+        assert labels["p1"][1] == label and 4.0 in labels["p1"][0]
+        shared = training_set(predictions, events, options, arrivals, weather, snapshots)
+        assert {r["prediction_id"]: (r["features"], r["label"]) for r in shared.collect()} == labels
+
+
+def test_backfills_share_one_look_through_the_arrivals(spark):
+    events, options, legs, predictions, arrivals = _trips(spark)
+    alerts, polls = (spark.createDataFrame([], SCHEMAS[name]) for name in ("train_alerts", "alighting_polls"))
+    now = ts_lit("2025-03-12")
+    seen = outcomes.sightings(outcomes.without_outcome(predictions, events, now), arrivals, now)
+    for given, history in ((None, arrivals), (seen, arrivals.limit(0))):
+        minutes = outcomes.backfill_durations(predictions, events, options, legs, history, alerts, polls, now, seen=given)
+        assert {r["prediction_id"]: r["actual_min"] for r in minutes.collect()} == {"p1": 33, "p2": 39, "p3": 31}
+        crowds = outcomes.backfill_crowds(predictions, events, history, now, given)
+        assert {r["prediction_id"]: r["actual_crowd"] for r in crowds.collect()} == {"p1": "SDA", "p2": "LSD", "p3": "SDA"}
