@@ -5,6 +5,8 @@ import re
 import tempfile
 from datetime import datetime
 
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from wayfarer.functions.timefns import ts_lit
@@ -90,6 +92,19 @@ def test_training_rows_are_shared_out_over_the_cores(spark):
     assert models.shared_out(rows.limit(100)).rdd.getNumPartitions() == 1
 
 
+def test_rows_keep_their_tree_nodes_between_levels_and_grow_the_same_trees(spark):
+    # Made-up rows whose label follows their features.
+    rows = spark.range(600).select(F.array((F.col("id") % 7).cast("double"), (F.col("id") % 11).cast("double")).alias("features"),
+                                   (F.col("id") % 7 % 3).cast("double").alias("label"))
+    for fit, plain in ((models.fit_duration_model, RandomForestRegressor(featureSubsetStrategy="all")),
+                       (models.fit_crowd_model, RandomForestClassifier(featureSubsetStrategy="sqrt"))):
+        forest = fit(rows, trees=5, depth=4).stages[-1]
+        assert forest.getOrDefault("cacheNodeIds")
+        plain.setParams(featuresCol="fv", labelCol="label", numTrees=5, maxDepth=4, seed=42)
+        trees = lambda model: [tree.toDebugString.split("\n", 1)[1] for tree in model.trees]
+        assert trees(forest) == trees(plain.fit(models.vectors(rows)))
+
+
 def _trips(spark):
     """Made-up trips of two past appointments: labelled, without outcome, and without a boarding stop."""
     at = lambda text: datetime.fromisoformat(f"2025-03-{text}+00:00")

@@ -2,7 +2,8 @@
 
 Training data is a DataFrame of ``features`` arrays; MLlib trains the forest
 distributed over the cluster, and only the fitted model and a few metrics
-reach the driver.
+reach the driver. Each row's node in every tree is kept from level to level,
+so that rows don't go down the trees again from the root.
 """
 
 from __future__ import annotations
@@ -44,13 +45,13 @@ def shared_out(rows: DataFrame) -> DataFrame:
 
 def fit_duration_model(rows: DataFrame, trees: int = 100, depth: int = 10, seed: int = 42) -> PipelineModel:
     rf = RandomForestRegressor(featuresCol="fv", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed,
-                               featureSubsetStrategy="all")
+                               featureSubsetStrategy="all", cacheNodeIds=True)
     return Pipeline(stages=[rf]).fit(vectors(shared_out(rows)))
 
 
 def fit_crowd_model(rows: DataFrame, trees: int = 100, depth: int = 10, seed: int = 42) -> PipelineModel:
     rf = RandomForestClassifier(featuresCol="fv", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed,
-                                featureSubsetStrategy="sqrt")
+                                featureSubsetStrategy="sqrt", cacheNodeIds=True)
     return Pipeline(stages=[rf]).fit(vectors(shared_out(rows)))
 
 
