@@ -78,6 +78,16 @@ def test_nearest_minute_sorts_snapshots_once(spark):
     assert "SortAggregate" not in plan
 
 
+def test_asof_reads_a_day_of_snapshots_once_per_row_and_not_again_for_its_ends(spark):
+    left, right = _snapshots(5)
+    L = spark.createDataFrame(left, "lid string, k string, t timestamp")
+    R = spark.createDataFrame(right, "k string, t timestamp, v int")
+    for direction in ("backward", "forward", "both"):
+        j = asof_join(L, R, ["k"], "lid", F.unix_micros("t"), F.unix_micros("t"), ["v"], direction=direction)
+        plan = j._jdf.queryExecution().executedPlan().toString()
+        assert "specifiedwindowframe" in plan and "unboundedpreceding$(), unboundedfollowing$()" not in plan
+
+
 def test_nearest_stops_match_exhaustive_search(spark):
     rnd = np.random.default_rng(7)
     # Made-up stops: a dense cluster plus a sparse spread, with duplicated positions to force ties.
